@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import markets
+from quarry.plans import films, markets
 from quarry.sources.tables import read_table
 
 
@@ -79,3 +79,69 @@ def ingest_companies(spark: SparkSession, root: str) -> DataFrame:
 
 def company_listing_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return markets.company_listing_conflicts(_t(spark, root, "companies"))
+
+
+# --- films -----------------------------------------------------------------
+
+def _mr(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    return _t(spark, root, "movies"), _t(spark, root, "ratings")
+
+
+def genre_rating_summary(spark: SparkSession, root: str) -> DataFrame:
+    return films.genre_rating_summary(*_mr(spark, root))
+
+
+def genre_weighted_rating(spark: SparkSession, root: str) -> DataFrame:
+    return films.genre_weighted_rating(*_mr(spark, root))
+
+
+def genre_rating_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return films.genre_rating_by_year(*_mr(spark, root))
+
+
+def approx_distinct_raters_per_genre(spark: SparkSession, root: str) -> DataFrame:
+    return films.approx_distinct_raters_per_genre(*_mr(spark, root))
+
+
+def approx_rating_quantiles_per_genre(spark: SparkSession, root: str) -> DataFrame:
+    return films.approx_rating_quantiles_per_genre(*_mr(spark, root))
+
+
+def movie_rating_stats(spark: SparkSession, root: str) -> DataFrame:
+    return films.movie_rating_stats(*_mr(spark, root))
+
+
+def unrated_movies(spark: SparkSession, root: str) -> DataFrame:
+    return films.unrated_movies(*_mr(spark, root))
+
+
+def movies_per_genre(spark: SparkSession, root: str) -> DataFrame:
+    return films.movies_per_genre(_t(spark, root, "movies"))
+
+
+def top_rated_movies_per_genre(spark: SparkSession, root: str) -> DataFrame:
+    return films.top_rated_movies_per_genre(*_mr(spark, root))
+
+
+def user_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    return films.user_activity_summary(_t(spark, root, "ratings"))
+
+
+def rating_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return films.rating_distribution(_t(spark, root, "ratings"))
+
+
+def monthly_rating_volume(spark: SparkSession, root: str) -> DataFrame:
+    return films.monthly_rating_volume(_t(spark, root, "ratings"))
+
+
+def movie_year_summary(spark: SparkSession, root: str) -> DataFrame:
+    return films.movie_year_summary(*_mr(spark, root))
+
+
+def genre_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    return films.genre_cooccurrence(_t(spark, root, "movies"))
+
+
+def ratings_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
+    return films.merge_latest_ratings(None, _t(spark, root, "ratings"))
