@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import films, markets
+from quarry.plans import films, games, markets
 from quarry.sources.tables import read_table
 
 
@@ -145,3 +145,50 @@ def genre_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
 
 def ratings_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
     return films.merge_latest_ratings(None, _t(spark, root, "ratings"))
+
+
+# --- games -----------------------------------------------------------------
+
+def top_game_per_genre(spark: SparkSession, root: str) -> DataFrame:
+    return games.top_game_per_genre(_t(spark, root, "games"))
+
+
+def top_game_per_team(spark: SparkSession, root: str) -> DataFrame:
+    return games.top_game_per_team(_t(spark, root, "games"))
+
+
+def top_games_per_genre_with_ties(spark: SparkSession, root: str) -> DataFrame:
+    return games.top_games_per_genre_with_ties(_t(spark, root, "games"))
+
+
+def genre_review_summary(spark: SparkSession, root: str) -> DataFrame:
+    return games.genre_review_summary(_t(spark, root, "games"))
+
+
+def team_summary(spark: SparkSession, root: str) -> DataFrame:
+    return games.team_summary(_t(spark, root, "games"))
+
+
+def game_genre_counts(spark: SparkSession, root: str) -> DataFrame:
+    return games.game_genre_counts(_t(spark, root, "games"))
+
+
+def duplicate_game_titles(spark: SparkSession, root: str) -> DataFrame:
+    return games.duplicate_game_titles(_t(spark, root, "games"))
+
+
+def game_release_year_summary(spark: SparkSession, root: str) -> DataFrame:
+    return games.game_release_year_summary(_t(spark, root, "games"))
+
+
+def game_popularity_parsed(spark: SparkSession, root: str) -> DataFrame:
+    return games.game_popularity_parsed(_t(spark, root, "games"))
+
+
+def ingest_games(spark: SparkSession, root: str) -> DataFrame:
+    typed, _quarantine = games.ingest_games(_t(spark, root, "games"))
+    return typed
+
+
+def team_collaboration_components(spark: SparkSession, root: str) -> DataFrame:
+    return games.team_collaboration_components(_t(spark, root, "games"))
