@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import films, games, markets
+from quarry.plans import films, games, markets, sentiment, tweets
+from quarry.session import scratch_path
+from quarry.streaming import tweets as stream_tweets
 from quarry.sources.tables import read_table
 
 
@@ -192,3 +194,50 @@ def ingest_games(spark: SparkSession, root: str) -> DataFrame:
 
 def team_collaboration_components(spark: SparkSession, root: str) -> DataFrame:
     return games.team_collaboration_components(_t(spark, root, "games"))
+
+
+# --- tweets ----------------------------------------------------------------
+
+def likes_per_minute_stream(spark: SparkSession, root: str) -> DataFrame:
+    return stream_tweets.likes_per_minute_final(spark, root)
+
+
+def sentiment_per_minute(spark: SparkSession, root: str) -> DataFrame:
+    return stream_tweets.sentiment_per_minute_final(spark, root)
+
+
+def likes_per_sliding_window(spark: SparkSession, root: str) -> DataFrame:
+    return stream_tweets.likes_per_sliding_window_final(spark, root)
+
+
+def likes_per_window_watermarked(spark: SparkSession, root: str) -> DataFrame:
+    return stream_tweets.likes_per_window_watermarked_final(spark, root)
+
+
+def ingest_tweets_stream(spark: SparkSession, root: str) -> DataFrame:
+    return stream_tweets.ingest_tweets_final(spark, root)
+
+
+def tweets_per_source(spark: SparkSession, root: str) -> DataFrame:
+    return tweets.tweets_per_source(_t(spark, root, "tweets"))
+
+
+def hashtag_counts_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    return tweets.hashtag_counts_per_hour(_t(spark, root, "tweets"))
+
+
+def top_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    return tweets.top_hashtags(_t(spark, root, "tweets"))
+
+
+def approx_distinct_tweets_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    return tweets.approx_distinct_tweets_per_hour(_t(spark, root, "tweets"))
+
+
+def tweet_sentiment_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Fit on tweets whose id is not a multiple of 5, save the model under the
+    checkpoint root, and predict the held-out fifth."""
+    rows = sentiment.distinct_tweets(_t(spark, root, "tweets"))
+    model = sentiment.fit_sentiment_model(sentiment.training(rows))
+    sentiment.save_model(model, scratch_path(spark, "sentiment_model"))
+    return sentiment.predict(model, sentiment.held_out(rows))
