@@ -55,33 +55,30 @@ def connected_components(
 
     for _ in range(max_rounds):
         neighbour_min = (
-            both.join(labels.withColumnRenamed("vertex", "src"), "src")
+            both.join(labels.select(F.col("vertex").alias("src"), "label"), "src")
             .groupBy(F.col("dst").alias("vertex"))
             .agg(F.min("label").alias("n_label"))
         )
-        hop = (
-            labels.join(neighbour_min, "vertex", "left")
-            .select("vertex", F.least("label", F.coalesce("n_label", "label")).alias("label"))
+        hop = labels.join(neighbour_min, "vertex", "left").select(
+            "vertex",
+            F.col("label").alias("old"),
+            F.least("label", F.coalesce("n_label", "label")).alias("label"),
         )
         jumped = (
             hop.alias("h")
-            .join(hop.alias("p"), F.col("h.label") == F.col("p.vertex"), "left")
+            .join(hop.select(F.col("vertex").alias("pv"), F.col("label").alias("pl")), F.col("h.label") == F.col("pv"), "left")
             .select(
                 F.col("h.vertex").alias("vertex"),
-                F.least(F.col("h.label"), F.coalesce(F.col("p.label"), F.col("h.label"))).alias("label"),
+                F.least(F.col("h.label"), F.coalesce(F.col("pl"), F.col("h.label"))).alias("label"),
+                F.col("h.old").alias("old"),
             )
         )
         # A reliable checkpoint each round keeps the plan flat and lets a lost
-        # executor's work be re-read instead of recomputed from round one.
+        # executor's work be re-read instead of recomputed from round one; the
+        # change test then scans the checkpointed rows only.
         jumped = jumped.checkpoint()
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "vertex")
-            .filter(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
+        changed = jumped.filter(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("vertex", "label")
         if changed == 0:
             break
     else:

@@ -105,10 +105,11 @@ class DictionaryExtractor:
         if self.max_n == 0:
             grams = F.array().cast("array<struct<pos:int,n:int,key:string>>")
         else:
-            grams = ngram_candidates(words(text_col), self.max_n)
-        exploded = docs.filter(F.col(text_col).isNotNull()).select(
-            id_col, *carry, F.explode(grams).alias("g")
-        )
+            grams = ngram_candidates(F.col("_words"), self.max_n)
+        # The words are materialised as a column first: referenced from inside
+        # the n-gram lambdas, an expression would be re-evaluated per position.
+        tokenised = docs.filter(F.col(text_col).isNotNull()).select(id_col, *carry, words(text_col).alias("_words"))
+        exploded = tokenised.select(id_col, *carry, F.explode(grams).alias("g"))
         return exploded.select(id_col, *carry, "g.pos", "g.n", "g.key").join(
             self.dictionary.select("key", "alias", "entity"), "key"
         ).drop("key")

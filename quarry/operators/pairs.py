@@ -12,9 +12,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def in_row_pairs(values: Column) -> Column:
-    """``array<struct<a, b>>`` of the pairs ``a < b`` of the distinct values."""
-    distinct = F.array_sort(F.array_distinct(F.filter(values, lambda v: v.isNotNull())))
+def sorted_distinct(values: Column) -> Column:
+    """Distinct non-null values in ascending order."""
+    return F.array_sort(F.array_distinct(F.filter(values, lambda v: v.isNotNull())))
+
+
+def in_row_pairs(distinct: Column) -> Column:
+    """``array<struct<a, b>>`` of the pairs ``a < b`` of a sorted array of
+    distinct values (see ``sorted_distinct``).  Pass a column reference, not
+    an expression, so the array is not recomputed inside the lambdas."""
     nested = F.transform(
         distinct,
         lambda a, i: F.transform(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.parsing import split_pipe
 from quarry.functions.time import utc_month_start, utc_year
-from quarry.operators.pairs import in_row_pairs
+from quarry.operators.pairs import in_row_pairs, sorted_distinct
 from quarry.operators.ranking import top_k_per_group
 
 
@@ -214,7 +214,8 @@ def movie_year_summary(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def genre_cooccurrence(movies: DataFrame) -> DataFrame:
     """Films listing each unordered pair of different genres."""
-    pairs = movies.select(F.explode(in_row_pairs(split_pipe("genres"))).alias("p"))
+    genres = movies.select(sorted_distinct(split_pipe("genres")).alias("g"))
+    pairs = genres.select(F.explode(in_row_pairs(F.col("g"))).alias("p"))
     return pairs.groupBy(F.col("p.a").alias("genre_a"), F.col("p.b").alias("genre_b")).agg(
         F.count("*").alias("n_movies")
     )

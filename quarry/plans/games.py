@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.parsing import compact_number, parse_list_literal, split_stripped_list, strip_list_chars
 from quarry.operators.graph import connected_components
+from quarry.session import ensure_spark_checkpoint_dir
 from quarry.operators.ranking import first_row_per_group, rows_at_group_max
 
 NON_ID_COLUMNS = [
@@ -181,7 +182,8 @@ def team_collaboration_components(games: DataFrame) -> DataFrame:
     the row itself, so no all-pairs expansion or per-game shuffle is needed.
     """
     teams = F.array_distinct(F.filter(parse_list_literal("team")["items"], lambda t: t.isNotNull()))
-    credited = games.select(teams.alias("teams")).filter(F.size("teams") > 0)
+    ensure_spark_checkpoint_dir(games.sparkSession)
+    credited = games.select(teams.alias("teams")).filter(F.size("teams") > 0).checkpoint()
     vertices = credited.select(F.explode("teams").alias("vertex")).distinct()
     hub = F.array_min("teams")
     edges = credited.select(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import films, games, markets, sentiment, tweets
+from quarry.plans import films, games, markets, mentions, sentiment, tweets
 from quarry.session import scratch_path
 from quarry.streaming import tweets as stream_tweets
 from quarry.sources.tables import read_table
@@ -241,3 +241,61 @@ def tweet_sentiment_classifier(spark: SparkSession, root: str) -> DataFrame:
     model = sentiment.fit_sentiment_model(sentiment.training(rows))
     sentiment.save_model(model, scratch_path(spark, "sentiment_model"))
     return sentiment.predict(model, sentiment.held_out(rows))
+
+
+# --- mentions --------------------------------------------------------------
+
+def _pa(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    return _t(spark, root, "posts"), _t(spark, root, "game_aliases")
+
+
+def extract_game_mentions(spark: SparkSession, root: str) -> DataFrame:
+    return mentions.extract_game_mentions(*_pa(spark, root))
+
+
+def most_mentioned_games(spark: SparkSession, root: str) -> DataFrame:
+    return mentions.most_mentioned_games(*_pa(spark, root))
+
+
+def mentions_per_subreddit(spark: SparkSession, root: str) -> DataFrame:
+    return mentions.mentions_per_subreddit(*_pa(spark, root))
+
+
+def alias_match_counts(spark: SparkSession, root: str) -> DataFrame:
+    return mentions.alias_match_counts(*_pa(spark, root))
+
+
+def posts_without_mentions(spark: SparkSession, root: str) -> DataFrame:
+    return mentions.posts_without_mentions(*_pa(spark, root))
+
+
+def game_co_mentions(spark: SparkSession, root: str) -> DataFrame:
+    return mentions.game_co_mentions(*_pa(spark, root))
+
+
+def game_co_mention_components(spark: SparkSession, root: str) -> DataFrame:
+    return mentions.game_co_mention_components(*_pa(spark, root))
+
+
+def mentioned_games_catalog_stats(spark: SparkSession, root: str) -> DataFrame:
+    return mentions.mentioned_games_catalog_stats(*_pa(spark, root), _t(spark, root, "games"))
+
+
+def build_chat_examples(spark: SparkSession, root: str) -> DataFrame:
+    return mentions.build_chat_examples(*_pa(spark, root))
+
+
+def mention_prompts(spark: SparkSession, root: str) -> DataFrame:
+    return mentions.mention_prompts(_t(spark, root, "posts"))
+
+
+def load_chat_messages(spark: SparkSession, root: str) -> DataFrame:
+    return mentions.load_chat_messages(_t(spark, root, "chat_examples"))
+
+
+def parse_chat_answers(spark: SparkSession, root: str) -> DataFrame:
+    return mentions.parse_chat_answers(_t(spark, root, "chat_examples"))
+
+
+def mention_extractor_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    return mentions.mention_extractor_evaluation(_t(spark, root, "chat_examples"), _t(spark, root, "game_aliases"))
