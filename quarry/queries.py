@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import films, games, markets, mentions, sentiment, tweets
+from quarry.plans import films, games, markets, mentions, model, sentiment, tweets
 from quarry.session import scratch_path
+from quarry.streaming import mentions as stream_mentions
 from quarry.streaming import tweets as stream_tweets
 from quarry.sources.tables import read_table
 
@@ -299,3 +300,26 @@ def parse_chat_answers(spark: SparkSession, root: str) -> DataFrame:
 
 def mention_extractor_evaluation(spark: SparkSession, root: str) -> DataFrame:
     return mentions.mention_extractor_evaluation(_t(spark, root, "chat_examples"), _t(spark, root, "game_aliases"))
+
+
+def stream_game_mentions(spark: SparkSession, root: str) -> DataFrame:
+    return stream_mentions.stream_game_mentions_final(spark, root)
+
+
+def mention_counts_per_hour_stream(spark: SparkSession, root: str) -> DataFrame:
+    return stream_mentions.mention_counts_per_hour_final(spark, root)
+
+
+def approx_top_mentioned_games_stream(spark: SparkSession, root: str) -> DataFrame:
+    return stream_mentions.approx_top_mentions_final(spark, root)
+
+
+def extract_game_mentions_model(spark: SparkSession, root: str) -> DataFrame:
+    """Model extraction with the offline dictionary responder standing in for
+    a hosted model; pass a real client factory to ``model.model_mentions``."""
+    posts, aliases = _pa(spark, root)
+    return model.model_mentions(posts, model.dictionary_responder_factory(aliases))
+
+
+def stream_game_mentions_model(spark: SparkSession, root: str) -> DataFrame:
+    return stream_mentions.stream_game_mentions_model_final(spark, root)
