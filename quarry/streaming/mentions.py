@@ -89,10 +89,17 @@ def start_model_mention_log(
     spark = posts.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return  # an empty batch makes no model call
         prompts = model_plans.mention_prompts(batch)
         replies = model_plans.call_model(prompts, client_factory)
         keyed_log_writer(f"{log_path}/replies")(replies, batch_id)
-        stored = spark.read.parquet(f"{log_path}/replies/batch_id={batch_id}")
+        stored = (
+            spark.read.schema(model_plans.REPLY_SCHEMA + ", batch_id bigint")
+            .parquet(f"{log_path}/replies")
+            .filter(F.col("batch_id") == batch_id)
+            .drop("batch_id")
+        )
         keyed_log_writer(f"{log_path}/mentions")(model_plans.parse_replies(stored), batch_id)
 
     return start(
