@@ -21,6 +21,7 @@ from quarry.functions.parsing import compact_number, parse_list_literal
 from quarry.operators.graph import connected_components
 from quarry.session import ensure_spark_checkpoint_dir
 from quarry.operators.matching import DictionaryExtractor
+from quarry.operators.packing import pack_in_order
 from quarry.operators.pairs import in_row_pairs
 
 # Default texts of the chat training records: the system role and the
@@ -281,3 +282,18 @@ def mention_extractor_evaluation(examples: DataFrame, aliases: DataFrame) -> Dat
         F.when(F.col("n_pred") > 0, F.col("matched") / F.col("n_pred")).alias("precision"),
         F.when(F.col("n_exp") > 0, F.col("matched") / F.col("n_exp")).alias("recall"),
     )
+
+
+def prompt_packing(posts: DataFrame, limit: int = 4000, partitions: int | None = None) -> DataFrame:
+    """Consecutive posts (in post_id order) packed into prompts of at most
+    ``limit`` code points, contents joined by newlines, so one model call can
+    serve several posts."""
+    distinct = posts.filter(F.col("content").isNotNull() & (F.col("content") != "")).dropDuplicates(["post_id"])
+    packed = pack_in_order(distinct, "post_id", "content", limit, partitions)
+    return packed.select(
+        F.col("group_id").cast("bigint").alias("group_id"),
+        F.col("n_posts").cast("int").alias("n_posts"),
+        F.col("first_id").alias("first_post_id"),
+        F.col("last_id").alias("last_post_id"),
+        "text",
+    )

@@ -323,3 +323,7 @@ def extract_game_mentions_model(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_game_mentions_model(spark: SparkSession, root: str) -> DataFrame:
     return stream_mentions.stream_game_mentions_model_final(spark, root)
+
+
+def prompt_packing(spark: SparkSession, root: str) -> DataFrame:
+    return mentions.prompt_packing(_t(spark, root, "posts"))
