@@ -297,3 +297,23 @@ def prompt_packing(posts: DataFrame, limit: int = 4000, partitions: int | None =
         F.col("last_id").alias("last_post_id"),
         "text",
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what some jobs return, used by the tests.
+
+MENTION_PROMPTS_SQL = f"""
+SELECT DISTINCT ON (post_id) post_id, '{INSTRUCTION}' || ' ' || content AS prompt
+FROM posts WHERE content IS NOT NULL AND content <> ''
+"""
+
+LOAD_CHAT_MESSAGES_SQL = """
+WITH e AS (
+  SELECT example_id, messages,
+    coalesce(list_transform(messages, lambda m: m.role) = ['system', 'user', 'assistant'], false) AS valid
+  FROM chat_examples
+), idx AS (SELECT example_id, messages, valid, generate_subscripts(messages, 1) AS i FROM e)
+SELECT example_id, CAST(i - 1 AS INTEGER) AS position, messages[i].role AS role,
+       messages[i].content AS content, valid
+FROM idx
+"""

@@ -230,3 +230,13 @@ def test_hand_rows_longest_match_and_repeats(spark):
         ("p1", 0, "star miner"), ("p1", 1, "star miner"), ("p1", 2, "kart rally"),
         ("p6", 0, "ember"), ("p6", 1, "ember protocol"), ("p6", 2, "kart"),
     ]
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_prompt_and_message_sql(spark, request, which):
+    from quarry.plans import mentions
+    from tests.oracle import assert_matches_sql
+
+    root = request.getfixturevalue(which)
+    assert_matches_sql(queries.mention_prompts(spark, root), root, mentions.MENTION_PROMPTS_SQL)
+    assert_matches_sql(queries.load_chat_messages(spark, root), root, mentions.LOAD_CHAT_MESSAGES_SQL)
