@@ -1,17 +1,17 @@
 """Tweet sentiment classifier with Spark ML.
 
 Only the tweet text informs a prediction: words (Unicode letters, digits,
-apostrophes, hashtags) are hashed into a fixed-width term-frequency vector,
-weighted by IDF, and a multinomial logistic regression is fitted.  Feature
-width is fixed, so model size does not grow with the data; fitting is
-distributed tree-aggregation over the training rows.
+apostrophes, hashtags) are hashed into a fixed-width term-count vector and a
+multinomial naive Bayes model is fitted.  Fitting is one distributed
+aggregation over the training rows, and the model size is fixed by the
+feature width (classes x features), not by the data.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, NGram, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,19 +31,14 @@ def training(tweets: DataFrame) -> DataFrame:
     return tweets.filter(F.col("tweet_id") % 5 != 0)
 
 
-def fit_sentiment_model(train: DataFrame, num_features: int = 1 << 18, reg_param: float = 0.02) -> PipelineModel:
+def fit_sentiment_model(train: DataFrame, num_features: int = 1 << 18, smoothing: float = 1.0) -> PipelineModel:
     """Fit text -> sentiment on rows with ``tweet`` and ``sentiment``."""
     train = train.filter(F.col("sentiment").isNotNull()).withColumn("tweet", F.coalesce("tweet", F.lit("")))
     labels = StringIndexer(inputCol="sentiment", outputCol="label").fit(train)
     stages = [
         RegexTokenizer(inputCol="tweet", outputCol="words", pattern=TOKEN_PATTERN, gaps=False, toLowercase=True),
-        NGram(n=2, inputCol="words", outputCol="bigrams"),
-        HashingTF(inputCol="words", outputCol="tf1", numFeatures=num_features),
-        HashingTF(inputCol="bigrams", outputCol="tf2", numFeatures=num_features),
-        IDF(inputCol="tf1", outputCol="idf1", minDocFreq=2),
-        IDF(inputCol="tf2", outputCol="idf2", minDocFreq=2),
-        VectorAssembler(inputCols=["idf1", "idf2"], outputCol="features"),
-        LogisticRegression(maxIter=60, regParam=reg_param, elasticNetParam=0.0, family="multinomial"),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=num_features),
+        NaiveBayes(smoothing=smoothing, modelType="multinomial"),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
     ]
     return Pipeline(stages=stages).fit(labels.transform(train))
