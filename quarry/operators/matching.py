@@ -7,10 +7,12 @@ emitted and the scan resumes after it; otherwise the scan moves one word on.
 
 Plan, all in built-in expressions:
 
-1. In each row, the word n-grams up to the longest alias length become
-   ``(pos, n, key)`` structs and are exploded (no shuffle).
-2. They are equi-joined to the alias dictionary, broadcast after a size
-   check; only n-grams that are aliases survive.
+1. In each row, every word position becomes a ``(pos, next)`` struct where
+   ``next`` holds the word and the few words after it (up to the longest
+   alias length), and these are exploded (no shuffle).
+2. They are equi-joined on the first word to the alias dictionary,
+   broadcast after a size check, and an alias survives only if its remaining
+   words equal the following words.
 3. The surviving candidates are gathered per document with ``collect_set``
    (partial aggregation folds repeated copies of a document map-side; a group
    holds at most one candidate per word of a single document).
@@ -26,45 +28,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import words
-from quarry.operators.ranking import broadcast_if_small
+from quarry.operators.ranking import broadcast_if_small, spread
 
 MENTION_STRUCT = "array<struct<start:int,entity:string,alias:string>>"
 
 
 def alias_dictionary(aliases: DataFrame, alias_col: str = "alias", entity_col: str = "game") -> DataFrame:
-    """``key, n_words, alias, entity`` with ``key`` the alias words joined by
-    one space.  Aliases that reduce to the same words keep the smallest alias."""
-    toks = words(alias_col)
+    """``first, rest, n_words, alias, entity``: an alias's first word, its
+    other words and their count.  Aliases that reduce to the same words keep
+    the smallest alias."""
     return (
-        aliases.select(
-            F.array_join(toks, " ").alias("key"),
-            F.size(toks).alias("n_words"),
-            F.col(alias_col).alias("alias"),
-            F.col(entity_col).alias("entity"),
-        )
-        .filter(F.col("n_words") > 0)
-        .groupBy("key", "n_words")
+        aliases.select(words(alias_col).alias("toks"), F.col(alias_col).alias("alias"), F.col(entity_col).alias("entity"))
+        .filter(F.size("toks") > 0)
+        .groupBy("toks")
         .agg(F.min(F.struct("alias", "entity")).alias("_m"))
-        .select("key", "n_words", "_m.alias", "_m.entity")
+        .select(
+            F.col("toks")[0].alias("first"),
+            F.slice("toks", 2, F.size("toks")).alias("rest"),
+            F.size("toks").alias("n_words"),
+            "_m.alias",
+            "_m.entity",
+        )
     )
 
 
-def ngram_candidates(tokens: Column, max_n: int) -> Column:
-    """``array<struct<pos, n, key>>`` of every word n-gram with 1 <= n <= max_n."""
-    size = F.size(tokens)
-
-    def grams_of(n: Column) -> Column:
-        starts = F.when(size >= n, F.sequence(F.lit(0), size - n)).otherwise(
-            F.array().cast("array<int>")
-        )
-        return F.transform(
-            starts,
-            lambda i: F.struct(
-                i.alias("pos"), n.alias("n"), F.array_join(F.slice(tokens, i + 1, n), " ").alias("key")
-            ),
-        )
-
-    return F.flatten(F.transform(F.sequence(F.lit(1), F.lit(max_n)), grams_of))
+def word_windows(tokens: Column, max_n: int) -> Column:
+    """``array<struct<pos, next>>``: each word position with the words from
+    it on, at most ``max_n`` of them.  ``tokens`` must be a column reference
+    so it is not recomputed per position."""
+    return F.transform(
+        tokens, lambda w, i: F.struct(i.alias("pos"), F.slice(tokens, i + 1, max_n).alias("next"))
+    )
 
 
 def _longest_from_left(candidates: Column) -> Column:
@@ -102,17 +96,16 @@ class DictionaryExtractor:
 
     def candidates(self, docs: DataFrame, id_col: str, text_col: str, carry: Sequence[str] = ()) -> DataFrame:
         """Every alias occurrence: ``id, carry..., pos, n, alias, entity``."""
-        if self.max_n == 0:
-            grams = F.array().cast("array<struct<pos:int,n:int,key:string>>")
-        else:
-            grams = ngram_candidates(F.col("_words"), self.max_n)
         # The words are materialised as a column first: referenced from inside
-        # the n-gram lambdas, an expression would be re-evaluated per position.
-        tokenised = docs.filter(F.col(text_col).isNotNull()).select(id_col, *carry, words(text_col).alias("_words"))
-        exploded = tokenised.select(id_col, *carry, F.explode(grams).alias("g"))
-        return exploded.select(id_col, *carry, "g.pos", "g.n", "g.key").join(
-            self.dictionary.select("key", "alias", "entity"), "key"
-        ).drop("key")
+        # the per-position lambda, an expression would be re-evaluated each time.
+        tokenised = spread(docs.filter(F.col(text_col).isNotNull())).select(
+            id_col, *carry, words(text_col).alias("_words")
+        )
+        exploded = tokenised.select(id_col, *carry, F.explode(word_windows(F.col("_words"), max(self.max_n, 1))).alias("g"))
+        at = exploded.select(id_col, *carry, F.col("g.pos").alias("pos"), F.col("g.next").alias("next"))
+        joined = at.join(self.dictionary, at["next"][0] == self.dictionary["first"])
+        matched = joined.filter(F.slice("next", 2, F.col("n_words") - 1) == F.col("rest"))
+        return matched.select(id_col, *carry, "pos", F.col("n_words").alias("n"), "alias", "entity")
 
     def mentions(
         self,
