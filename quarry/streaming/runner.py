@@ -63,3 +63,19 @@ def run_available(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def run_all(spark, queries: list[StreamingQuery], seconds: float | None = None) -> None:
+    """Run several queries side by side for ``seconds`` (or until one ends),
+    then stop them all; a failure in any of them is raised."""
+    try:
+        if seconds is None:
+            spark.streams.awaitAnyTermination()
+        else:
+            spark.streams.awaitAnyTermination(seconds)
+    finally:
+        for q in queries:
+            q.stop()
+    for q in queries:
+        if q.exception() is not None:
+            raise q.exception()
