@@ -85,7 +85,9 @@ def _delete_batch(spark, url: str, table: str, props: dict[str, str], batch_id:
         meta = conn.getMetaData()
         found = meta.getTables(None, None, table.upper(), None).next() or meta.getTables(None, None, table, None).next()
         if found:
-            stmt = conn.prepareStatement(f"DELETE FROM {table} WHERE batch_id = ?")
+            # The writer creates quoted column names, so quote the same way.
+            q = meta.getIdentifierQuoteString().strip()
+            stmt = conn.prepareStatement(f"DELETE FROM {table} WHERE {q}batch_id{q} = ?")
             stmt.setLong(1, batch_id)
             stmt.executeUpdate()
             stmt.close()
