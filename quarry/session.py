@@ -35,17 +35,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster that setting must be present, because executors can be lost
     and lineage is cut by writing to a folder every node sees.  Only a local
-    session with no setting gets a fresh private folder of its own.
+    session with no setting gets a fresh private folder of its own, which is
+    registered as the context's checkpoint folder and reused afterwards.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="quarry-ckpt-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quarry-ckpt-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -57,4 +56,4 @@ def ensure_spark_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` write under the shared root."""
     root = checkpoint_root(spark)
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root + "/rdd")
+        spark.sparkContext.setCheckpointDir(root)
