@@ -157,12 +157,20 @@ def top_hashtags(tweets: DataFrame, k: int = 10) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "hashtag", "n_tweets", "total_likes")
 
 
-def approx_distinct_tweets_per_hour(tweets: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Rows and approximate distinct tweet ids per UTC hour (HLL++)."""
+def approx_distinct_tweets_per_hour(tweets: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Rows and approximate distinct tweet ids per UTC hour.
+
+    An HLL sketch per hour (``2**lg_config_k`` buckets, about 0.4% standard
+    error at 16; small hours stay in the sketch's exact sparse modes) is
+    merged across tasks, so replays and hot hours are summarised map-side.
+    """
     return (
         timed(tweets)
         .groupBy(utc_hour_start("ts").alias("hour_start"))
-        .agg(F.count("*").alias("n_rows"), F.approx_count_distinct("tweet_id", rsd).alias("n_tweets"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("tweet_id", lg_config_k)).alias("n_tweets"),
+        )
     )
 
 

@@ -41,7 +41,7 @@ WHERE rating IS NOT NULL
 """
 
 
-@pytest.mark.parametrize("which", ["sf", "odd"])
+@pytest.mark.parametrize("which", ["sf", "odd", "sf_large"])
 def test_approx_distinct_raters_within_error(spark, request, which):
     root = request.getfixturevalue(which)
     got = {r.genre: r for r in queries.approx_distinct_raters_per_genre(spark, root).collect()}
@@ -54,7 +54,7 @@ def test_approx_distinct_raters_within_error(spark, request, which):
         assert abs(got[genre].n_raters - d) <= 0.05 * d
 
 
-@pytest.mark.parametrize("which", ["sf", "odd"])
+@pytest.mark.parametrize("which", ["sf", "odd", "sf_large"])
 def test_approx_quantiles_within_rank_error(spark, request, which):
     root = request.getfixturevalue(which)
     got = {r.genre: r for r in queries.approx_rating_quantiles_per_genre(spark, root).collect()}

@@ -47,7 +47,7 @@ def test_hourly_counts_equal_brute_force(spark, request, which):
     assert got == {k: (n[k], len(ps[k])) for k in n}
 
 
-@pytest.mark.parametrize("which", ["sf", "odd"])
+@pytest.mark.parametrize("which", ["sf", "odd", "sf_large"])
 def test_top_mentions_within_bounds(spark, request, which):
     root = request.getfixturevalue(which)
     _, found = _found(root)

@@ -34,7 +34,7 @@ def test_matches_sql(spark, request, which, name, sql):
     assert_matches_sql(getattr(queries, name)(spark, root), root, sql)
 
 
-@pytest.mark.parametrize("which", ["sf", "odd"])
+@pytest.mark.parametrize("which", ["sf", "odd", "sf_large"])
 def test_approx_distinct_tweets_within_error(spark, request, which):
     root = request.getfixturevalue(which)
     got = {r.hour_start: r for r in queries.approx_distinct_tweets_per_hour(spark, root).collect()}
