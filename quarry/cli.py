@@ -3,6 +3,9 @@
     python -m quarry JOB --input DIR --output OUT
     python -m quarry JOB --raw quotes=lines.csv --raw companies=list.tsv --output OUT
     python -m quarry likes_per_minute_stream --input DIR --output OUT --run-seconds 100
+    python -m quarry ratings_latest_upsert --input DIR --output TABLE     (merges into TABLE)
+    python -m quarry tweet_sentiment_classifier --input DIR --output OUT  (OUT/model, OUT/predictions)
+    python -m quarry score_tweets --input DIR --model OUT/model --output SCORED
 
 ``--input`` is a folder of ``<table>.parquet`` files.  ``--raw NAME=PATH``
 reads a table from its raw export instead: quote lines (nine comma fields),
@@ -23,7 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry import queries
 from quarry.operators.matching import DictionaryExtractor
+from quarry.plans import films as film_plans
 from quarry.plans import games as game_plans
+from quarry.plans import sentiment
 from quarry.plans import markets as market_plans
 from quarry.session import build_session, scratch_path
 from quarry.sinks import files
@@ -89,7 +94,7 @@ def _staged_root(spark: SparkSession, tables: _Tables, names: list[str]) -> str:
     return root
 
 
-def run_batch(spark: SparkSession, job: str, tables: _Tables, out: str) -> None:
+def run_batch(spark: SparkSession, job: str, tables: _Tables, out: str, model_path: str | None = None) -> None:
     if job == "ingest_quotes":
         typed, rejects = market_plans.ingest_quotes(tables("quotes"))
         files.write_partitioned(typed, os.path.join(out, "quotes"), "year")
@@ -100,6 +105,21 @@ def run_batch(spark: SparkSession, job: str, tables: _Tables, out: str) -> None:
         files.write_table(typed, os.path.join(out, "games"))
         files.write_table(rejects, os.path.join(out, "quarantine"))
         return
+    if job == "ratings_latest_upsert":
+        film_plans.upsert_latest_ratings(out, tables("ratings"))
+        return
+    if job == "tweet_sentiment_classifier":
+        rows = sentiment.distinct_tweets(tables("tweets"))
+        model = sentiment.fit_sentiment_model(sentiment.training(rows))
+        sentiment.save_model(model, os.path.join(out, "model"))
+        files.write_table(sentiment.predict(model, sentiment.held_out(rows)), os.path.join(out, "predictions"))
+        return
+    if job == "score_tweets":
+        if not model_path:
+            raise SystemExit("score_tweets needs --model PATH of a saved model")
+        scored = sentiment.predict(sentiment.load_model(model_path), tables("tweets"))
+        files.write_table(scored, out)
+        return
     if job == "growth_report_lines":
         df = market_plans.growth_report_lines(tables("quotes"), tables("companies"))
         files.write_lines(df, out)
@@ -171,6 +191,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master")
     parser.add_argument("--run-seconds", type=float)
     parser.add_argument("--trigger", help='processing-time trigger such as "10 seconds"')
+    parser.add_argument("--model", help="saved sentiment model for score_tweets")
     args = parser.parse_args(argv)
     spark = build_session(f"quarry-{args.job}", args.master)
     raw = dict(item.split("=", 1) for item in args.raw)
@@ -179,7 +200,7 @@ def main(argv: list[str] | None = None) -> None:
             raise SystemExit("streaming jobs watch --input")
         run_stream(spark, args.job, args.input, args.output, args.run_seconds, args.trigger)
     else:
-        run_batch(spark, args.job, _Tables(spark, args.input, raw), args.output)
+        run_batch(spark, args.job, _Tables(spark, args.input, raw), args.output, args.model)
 
 
 if __name__ == "__main__":

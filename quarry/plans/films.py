@@ -242,6 +242,17 @@ def merge_latest_ratings(current: DataFrame | None, updates: DataFrame) -> DataF
     return latest_ratings(rows)
 
 
+LATEST_RATINGS_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at timestamp"
+
+
+def upsert_latest_ratings(table_path: str, updates: DataFrame) -> int:
+    """Merge rating rows into the keyed table at ``table_path`` (a new
+    committed version each time); returns the version written."""
+    from quarry.sinks.keyed import merge_into
+
+    return merge_into(updates.sparkSession, table_path, LATEST_RATINGS_SCHEMA, updates, merge_latest_ratings)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating what each job returns, used by the tests.
 

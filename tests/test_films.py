@@ -95,3 +95,17 @@ def test_merge_latest_ratings_is_idempotent(spark):
     expect = [(1, 10, 2.5), (1, 11, 5.0), (3, 12, 4.5)]
     assert sorted((r.user_id, r.movie_id, r.rating) for r in merged.collect()) == expect
     assert sorted((r.user_id, r.movie_id, r.rating) for r in again.collect()) == expect
+
+
+def test_upsert_into_keyed_table_is_idempotent(spark, sf, tmp_out):
+    from quarry.sinks.keyed import read_current
+
+    ratings = spark.read.parquet(f"{sf}/ratings.parquet")
+    path = f"{tmp_out}/latest"
+    early, late = ratings.filter("user_id % 2 = 0"), ratings
+    assert films.upsert_latest_ratings(path, early) == 1
+    assert films.upsert_latest_ratings(path, late) == 2
+    assert films.upsert_latest_ratings(path, late) == 3
+    got = sorted(tuple(r) for r in read_current(spark, path, films.LATEST_RATINGS_SCHEMA).collect())
+    exp = sorted(tuple(r) for r in films.latest_ratings(ratings).collect())
+    assert got == exp
