@@ -33,7 +33,7 @@ from quarry.plans import markets as market_plans
 from quarry.session import build_session, scratch_path
 from quarry.sinks import files
 from quarry.sources import schemas, text
-from quarry.sources.streams import table_stream
+from quarry.sources.streams import line_stream, table_stream
 from quarry.sources.tables import read_table
 from quarry.streaming import mentions as stream_mentions
 from quarry.streaming import tweets as stream_tweets
@@ -150,11 +150,17 @@ STREAM_JOBS = {
 }
 
 
-def run_stream(spark: SparkSession, job: str, root: str, out: str, seconds: float | None, trigger: str | None) -> None:
+def run_stream(
+    spark: SparkSession, job: str, root: str, out: str, seconds: float | None, trigger: str | None, lines: bool = False
+) -> None:
     ckpt = os.path.join(out, "_checkpoints")
     trig = {"processing_time": trigger} if trigger else {}
     if job.startswith(("likes", "sentiment", "ingest_tweets")):
-        stream = table_stream(spark, root, "tweets")
+        if lines:
+            # Raw feed lines: id, time and likes are the first three fields.
+            stream = stream_tweets.tweet_rows_from_lines(line_stream(spark, "text", path=root))
+        else:
+            stream = table_stream(spark, root, "tweets")
         if job == "likes_per_window_watermarked":
             queries_ = [stream_tweets.start_watermarked(stream, os.path.join(out, "windows"), ckpt, **trig)]
         elif job == "ingest_tweets_stream":
@@ -192,13 +198,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--run-seconds", type=float)
     parser.add_argument("--trigger", help='processing-time trigger such as "10 seconds"')
     parser.add_argument("--model", help="saved sentiment model for score_tweets")
+    parser.add_argument("--lines", action="store_true", help="the tweet feed folder holds raw text lines")
     args = parser.parse_args(argv)
     spark = build_session(f"quarry-{args.job}", args.master)
     raw = dict(item.split("=", 1) for item in args.raw)
     if args.job in STREAM_JOBS:
         if not args.input:
             raise SystemExit("streaming jobs watch --input")
-        run_stream(spark, args.job, args.input, args.output, args.run_seconds, args.trigger)
+        run_stream(spark, args.job, args.input, args.output, args.run_seconds, args.trigger, args.lines)
     else:
         run_batch(spark, args.job, _Tables(spark, args.input, raw), args.output, args.model)
 

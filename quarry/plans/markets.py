@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.formatting import format_double_plain, tuple_line
 from quarry.functions.parsing import iso_date
+from quarry.functions.predicates import is_gain
 from quarry.operators.ranking import first_row_per_group, top_k_per_group
 from quarry.operators.series import period_endpoints
 
@@ -99,9 +100,7 @@ def top_growth_per_sector_year(quotes: DataFrame, companies: DataFrame) -> DataF
     """Per sector and year, the symbol whose price rose most from the year's
     first open to its last close.  Only gainers with a positive first open
     compete; ties go to the smallest symbol.  Sorted by sector, then year."""
-    ends = symbol_year_endpoints(quotes).filter(
-        (F.col("first_open") > 0) & (F.col("first_open") < F.col("last_close"))
-    )
+    ends = symbol_year_endpoints(quotes).filter(is_gain("first_open", "last_close"))
     growth = ends.select(
         "symbol", "year", ((F.col("last_close") - F.col("first_open")) / F.col("first_open") * 100.0).alias("growth_pct")
     )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.formatting import list_literal
 from quarry.functions.parsing import compact_number, parse_list_literal
+from quarry.functions.predicates import is_non_empty
 from quarry.operators.graph import connected_components
 from quarry.session import ensure_spark_checkpoint_dir
 from quarry.operators.matching import DictionaryExtractor
@@ -78,7 +79,7 @@ def alias_match_counts(posts: DataFrame, aliases: DataFrame) -> DataFrame:
 def posts_without_mentions(posts: DataFrame, aliases: DataFrame) -> DataFrame:
     """Distinct posts with non-empty content (blank kept) and no mention."""
     found = mention_rows(posts, DictionaryExtractor(aliases)).select("post_id").distinct()
-    candidates = posts.filter(F.col("content").isNotNull() & (F.col("content") != "")).select(
+    candidates = posts.filter(is_non_empty("content")).select(
         "post_id", "subreddit", F.length("content").alias("n_chars")
     )
     return candidates.join(found, "post_id", "left_anti").dropDuplicates(["post_id"])
@@ -175,7 +176,7 @@ def build_chat_examples(
 def mention_prompts(posts: DataFrame, instruction: str = INSTRUCTION) -> DataFrame:
     """One prompt per distinct post with non-empty content (blank kept)."""
     return (
-        posts.filter(F.col("content").isNotNull() & (F.col("content") != ""))
+        posts.filter(is_non_empty("content"))
         .dropDuplicates(["post_id"])
         .select("post_id", F.concat(F.lit(instruction + " "), F.col("content")).alias("prompt"))
     )
@@ -288,7 +289,7 @@ def prompt_packing(posts: DataFrame, limit: int = 4000, partitions: int | None =
     """Consecutive posts (in post_id order) packed into prompts of at most
     ``limit`` code points, contents joined by newlines, so one model call can
     serve several posts."""
-    distinct = posts.filter(F.col("content").isNotNull() & (F.col("content") != "")).dropDuplicates(["post_id"])
+    distinct = posts.filter(is_non_empty("content")).dropDuplicates(["post_id"])
     packed = pack_in_order(distinct, "post_id", "content", limit, partitions)
     return packed.select(
         F.col("group_id").cast("bigint").alias("group_id"),

@@ -7,6 +7,7 @@ copies.
 """
 
 from quarry.sinks.files import (
+    preview,
     write_delimited,
     write_json_lines,
     write_lines,
@@ -19,6 +20,7 @@ from quarry.sinks.streams import jdbc_batch_writer, keyed_log_writer, snapshot_w
 __all__ = [
     "jdbc_batch_writer",
     "keyed_log_writer",
+    "preview",
     "snapshot_writer",
     "write_delimited",
     "write_json_lines",

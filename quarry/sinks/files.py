@@ -42,3 +42,8 @@ def write_partitioned(df: DataFrame, path: str, *columns: str) -> None:
     """A Parquet table partitioned by ``columns``; each partition's files are
     written by the tasks holding its rows, so nothing is gathered."""
     df.write.mode("overwrite").partitionBy(*columns).parquet(path)
+
+
+def preview(df: DataFrame, n: int = 20, truncate: bool | int = False) -> None:
+    """Print the first ``n`` rows of a result on the console."""
+    df.show(n, truncate=truncate)

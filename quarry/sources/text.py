@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.functions.predicates import has_field_count, is_numeric_id, project_fields
 from quarry.sources import schemas
 
 
@@ -25,10 +26,6 @@ def split_fields(value: Column, sep: str, n: int) -> list[Column]:
     return [F.get(parts, i) for i in range(n)]
 
 
-def field_count(value: Column, sep: str) -> Column:
-    return F.size(F.split(value, sep))
-
-
 def typed_fields(lines: DataFrame, sep: str, schema: T.StructType) -> DataFrame:
     """Keep lines with exactly ``len(schema)`` fields and type them by position."""
     n = len(schema.fields)
@@ -39,7 +36,7 @@ def typed_fields(lines: DataFrame, sep: str, schema: T.StructType) -> DataFrame:
             cols.append(raw.alias(field.name))
         else:
             cols.append(raw.try_cast(field.dataType).alias(field.name))
-    return lines.filter(field_count(F.col("value"), sep) == n).select(*cols)
+    return lines.filter(has_field_count("value", sep, n)).select(*cols)
 
 
 def read_quote_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -93,10 +90,9 @@ def parse_tweet_lines(lines: DataFrame) -> DataFrame:
     The text after them may hold commas; lines whose first field is not all
     digits (continuation lines of multi-line tweets, headers) are dropped.
     """
-    tweet_id, created_at, likes = split_fields(F.col("value"), ",", 3)
+    fields = project_fields(lines, "value", ",", [(0, "id"), (1, "created_at"), (2, "likes")])
     return (
-        lines.select(tweet_id.alias("id"), created_at.alias("created_at"), likes.alias("likes"))
-        .filter(F.col("id").rlike("^[0-9]+$"))
+        fields.filter(is_numeric_id("id"))
         .select(
             F.col("id").try_cast("bigint").alias("tweet_id"),
             "created_at",

@@ -27,7 +27,8 @@ def start(
     """Start ``df`` into a ``foreachBatch`` writer or a file/memory sink.
 
     ``processing_time`` such as ``"10 seconds"`` fires on a timer;
-    ``available_now`` processes what is there and stops.
+    ``available_now`` processes what is there and stops.  ``fmt="console"``
+    prints each micro-batch.
     """
     w = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if name:
