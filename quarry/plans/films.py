@@ -173,15 +173,13 @@ def user_activity_summary(ratings: DataFrame) -> DataFrame:
 def rating_distribution(ratings: DataFrame) -> DataFrame:
     """Rows per star value and their share of all non-null ratings.
 
-    The grand total is a one-row aggregate joined on a constant key, so the
-    per-value counts are never funnelled through one task or the driver.
+    The grand total is a scalar subquery, evaluated once and used as a value,
+    so the per-value counts are never funnelled through one task.
     """
     r = rated(ratings)
-    counts = r.groupBy("rating").agg(F.count("*").alias("n_ratings")).withColumn("_k", F.lit(1))
-    total = r.agg(F.count("*").alias("_total")).withColumn("_k", F.lit(1))
-    return counts.join(F.broadcast(total), "_k").select(
-        "rating", "n_ratings", (F.col("n_ratings") / F.col("_total")).alias("share")
-    )
+    total = r.agg(F.count("*")).scalar()
+    counts = r.groupBy("rating").agg(F.count("*").alias("n_ratings"))
+    return counts.select("rating", "n_ratings", (F.col("n_ratings") / total).alias("share"))
 
 
 def monthly_rating_volume(ratings: DataFrame) -> DataFrame:

@@ -274,11 +274,11 @@ def mention_extractor_evaluation(examples: DataFrame, aliases: DataFrame) -> Dat
         F.sum("matched").alias("matched"),
         F.sum("n_pred").alias("n_pred"),
         F.sum("n_exp").alias("n_exp"),
-    ).withColumn("_k", F.lit(1))
-    errors = base.agg(F.count(F.when(F.col("error"), 1)).alias("n_errors")).withColumn("_k", F.lit(1))
-    return totals.join(F.broadcast(errors), "_k").select(
+    )
+    n_errors = base.agg(F.count(F.when(F.col("error"), 1))).scalar()
+    return totals.select(
         "n_examples",
-        "n_errors",
+        n_errors.alias("n_errors"),
         "n_exact",
         F.when(F.col("n_pred") > 0, F.col("matched") / F.col("n_pred")).alias("precision"),
         F.when(F.col("n_exp") > 0, F.col("matched") / F.col("n_exp")).alias("recall"),

@@ -252,11 +252,12 @@ def start_top_mentions(
 def top_from_summary(summary: DataFrame, k: int = 20, min_share: float = 0.005) -> DataFrame:
     """At most ``k`` games by estimate (counter + delta), listing only games
     whose lower bound reaches ``min_share`` of all mentions."""
-    meta = summary.filter(F.col("game").isNull()).select(F.col("delta").alias("_d"), F.col("total").alias("_n"))
-    games = summary.filter(F.col("game").isNotNull()).withColumn("_k", F.lit(1))
-    joined = games.join(F.broadcast(meta.withColumn("_k", F.lit(1))), "_k")
-    listed = joined.filter(F.col("cnt") >= F.col("_n") * F.lit(min_share)).select(
-        "game", (F.col("cnt") + F.col("_d")).cast("bigint").alias("n_mentions_est")
+    meta = summary.filter(F.col("game").isNull())
+    delta = meta.agg(F.max("delta")).scalar()
+    total = meta.agg(F.max("total")).scalar()
+    games = summary.filter(F.col("game").isNotNull())
+    listed = games.filter(F.col("cnt") >= total * F.lit(min_share)).select(
+        "game", (F.col("cnt") + delta).cast("bigint").alias("n_mentions_est")
     )
     return listed.orderBy(F.col("n_mentions_est").desc(), F.col("game")).limit(k)
 
