@@ -252,7 +252,7 @@ def upsert_latest_ratings(table_path: str, updates: DataFrame) -> int:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what each job returns, used by the tests.
+# DuckDB SQL stating what each job returns, used by the tests.
 
 GENRES_CTE = """
 mg AS (SELECT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies),

@@ -202,7 +202,7 @@ def team_collaboration_components(games: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what each job returns, used by the tests.
+# DuckDB SQL stating what each job returns, used by the tests.
 
 _POP = """CASE WHEN regexp_full_match({c}, '[0-9]+(\\.[0-9]+)?K?') THEN
   CASE WHEN {c} LIKE '%K' THEN CAST(CAST(rtrim({c}, 'K') AS DECIMAL(38,9)) * 1000 AS DOUBLE)

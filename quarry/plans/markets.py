@@ -295,7 +295,7 @@ def company_listing_conflicts(companies: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what each job returns, used by the tests.
+# DuckDB SQL stating what each job returns, used by the tests.
 
 VALID_QUOTES_CTE = """
 vq AS (

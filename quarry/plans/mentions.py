@@ -301,7 +301,7 @@ def prompt_packing(posts: DataFrame, limit: int = 4000, partitions: int | None =
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what some jobs return, used by the tests.
+# DuckDB SQL stating what some jobs return, used by the tests.
 
 MENTION_PROMPTS_SQL = f"""
 SELECT DISTINCT ON (post_id) post_id, '{INSTRUCTION}' || ' ' || content AS prompt

@@ -175,7 +175,7 @@ def approx_distinct_tweets_per_hour(tweets: DataFrame, lg_config_k: int = 16) ->
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what each job returns, used by the tests.
+# DuckDB SQL stating what each job returns, used by the tests.
 
 _TS = "try_strptime(created_at, '%Y-%m-%d %H:%M:%S%z')"
 

@@ -234,11 +234,18 @@ def start_top_mentions(
     spark = posts.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return  # nothing to merge; the newest summary stays current
         earlier = [b for b in _committed_batches(spark, summary_path) if b < batch_id]
         previous = spark.read.schema(SUMMARY_SCHEMA).parquet(f"{summary_path}/batch_{earlier[-1]}") if earlier else None
-        counts = mention_rows(batch, extractor).groupBy("game").agg(F.count("*").alias("cnt"))
-        summary = merge_summary(previous, counts, capacity)
-        summary.coalesce(1).write.mode("overwrite").parquet(f"{summary_path}/batch_{batch_id}")
+        # The batch's per-game counts are small and used by several steps of
+        # the merge, so they are cached for the length of this batch only.
+        counts = mention_rows(batch, extractor).groupBy("game").agg(F.count("*").alias("cnt")).cache()
+        try:
+            summary = merge_summary(previous, counts, capacity)
+            summary.coalesce(1).write.mode("overwrite").parquet(f"{summary_path}/batch_{batch_id}")
+        finally:
+            counts.unpersist()
 
     return start(
         distinct_post_stream(posts, dedup_delay),
