@@ -273,7 +273,7 @@ FROM rr JOIN mg USING (movie_id) GROUP BY genre
 
 GENRE_RATING_BY_YEAR_SQL = f"""
 WITH {GENRES_CTE}
-SELECT genre, CAST(year(rated_at) AS INTEGER) AS year, COUNT(*) AS n_ratings, AVG(rating) AS avg_rating
+SELECT genre, CAST(year(rated_at AT TIME ZONE 'UTC') AS INTEGER) AS year, COUNT(*) AS n_ratings, AVG(rating) AS avg_rating
 FROM rr JOIN mg USING (movie_id) GROUP BY 1, 2
 """
 
@@ -311,7 +311,8 @@ WHERE rank <= 10
 USER_ACTIVITY_SUMMARY_SQL = """
 SELECT user_id, COUNT(rating) AS n_ratings,
   COUNT(DISTINCT CASE WHEN rating IS NOT NULL THEN movie_id END) AS n_movies,
-  AVG(rating) AS mean_rating, MIN(rated_at) AS first_rated_at, MAX(rated_at) AS last_rated_at
+  AVG(rating) AS mean_rating, MIN(rated_at) AT TIME ZONE 'UTC' AS first_rated_at,
+  MAX(rated_at) AT TIME ZONE 'UTC' AS last_rated_at
 FROM ratings GROUP BY user_id
 """
 
@@ -344,6 +345,6 @@ GROUP BY 1, 2
 """
 
 RATINGS_LATEST_SQL = """
-SELECT user_id, movie_id, arg_max(rating, (rated_at, rating)) AS rating, MAX(rated_at) AS rated_at
+SELECT user_id, movie_id, arg_max(rating, (rated_at, rating)) AS rating, MAX(rated_at) AT TIME ZONE 'UTC' AS rated_at
 FROM ratings WHERE rating IS NOT NULL GROUP BY user_id, movie_id
 """

@@ -177,7 +177,8 @@ def approx_distinct_tweets_per_hour(tweets: DataFrame, lg_config_k: int = 16) ->
 # ---------------------------------------------------------------------------
 # DuckDB SQL stating what each job returns, used by the tests.
 
-_TS = "try_strptime(created_at, '%Y-%m-%d %H:%M:%S%z')"
+# Parsed with the offset, then expressed as a UTC wall-clock timestamp.
+_TS = "(try_strptime(created_at, '%Y-%m-%d %H:%M:%S%z') AT TIME ZONE 'UTC')"
 
 LIKES_PER_MINUTE_SQL = f"""
 WITH t AS (SELECT *, {_TS} AS ts FROM tweets)
