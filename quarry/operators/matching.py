@@ -91,8 +91,9 @@ class DictionaryExtractor:
 
     def __init__(self, aliases: DataFrame, alias_col: str = "alias", entity_col: str = "game"):
         prepared = alias_dictionary(aliases, alias_col, entity_col).cache()
-        self.max_n = prepared.agg(F.max("n_words")).first()[0] or 0
-        self.dictionary = broadcast_if_small(prepared)
+        stats = prepared.agg(F.count("*").alias("n"), F.max("n_words").alias("longest")).first()
+        self.max_n = stats["longest"] or 0
+        self.dictionary = broadcast_if_small(prepared, known_rows=stats["n"])
 
     def candidates(self, docs: DataFrame, id_col: str, text_col: str, carry: Sequence[str] = ()) -> DataFrame:
         """Every alias occurrence: ``id, carry..., pos, n, alias, entity``."""

@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast only after counting it: a side over
-    ``max_rows`` rows is left to the planner's shuffle join."""
-    n = df.count()
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, known_rows: int | None = None
+) -> DataFrame:
+    """Hint ``df`` for broadcast only after counting it (or given its row
+    count): a side over ``max_rows`` rows is left to the planner's shuffle
+    join."""
+    n = df.count() if known_rows is None else known_rows
     return F.broadcast(df) if n <= max_rows else df
 
 
