@@ -101,3 +101,48 @@ def test_raw_line_feed_keeps_numeric_ids(spark):
     )
     rows = stream_tweets.tweet_rows_from_lines(lines).collect()
     assert [(r.tweet_id, r.likes) for r in rows] == [(1, 4), (3, None)]
+
+
+def test_watermarked_windows_are_final_and_once(spark, sf):
+    """Each emitted window equals its batch value and appears once; windows
+    still inside the watermark delay of the newest tweet may be missing."""
+    got = [tuple(r) for r in queries.likes_per_window_watermarked(spark, sf).collect()]
+    assert len(got) == len({r[0] for r in got})
+    batch = {r[0]: tuple(r) for r in tweets.likes_per_window(spark.read.parquet(f"{sf}/tweets.parquet")).collect()}
+    for row in got:
+        exp = batch[row[0]]
+        assert row[:4] == exp[:4] and (row[4] is None) == (exp[4] is None)
+
+
+def test_watermark_drops_rows_later_than_the_delay(spark):
+    """Across two micro-batches a row older than the watermark is dropped and
+    its window is not re-emitted."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    src = tempfile.mkdtemp(prefix="quarry-feed-")
+    base = tempfile.mkdtemp(prefix="quarry-run-")
+    # made-up tweets for the test: an on-time minute, then a jump of an hour,
+    # then a row for the first minute that arrives far too late
+    def put(i, rows):
+        cols = list(zip(*rows))
+        table = pa.table({
+            "tweet_id": pa.array(cols[0], pa.int64()), "created_at": pa.array(cols[1]),
+            "likes": pa.array(cols[2], pa.int64()), "source": pa.array(["web"] * len(rows)),
+            "tweet": pa.array(["x"] * len(rows)), "sentiment": pa.array(["neutral"] * len(rows)),
+        })
+        pq.write_table(table, f"{src}/tweets-{i}.parquet")
+
+    feed = [
+        [(1, "2024-01-01 00:00:10+00:00", 1), (2, "2024-01-01 00:00:20+00:00", 2)],
+        [(3, "2024-01-01 01:00:00+00:00", 5)],
+        [(4, "2024-01-01 00:00:30+00:00", 100), (5, "2024-01-01 02:00:00+00:00", 1)],
+    ]
+    for i, rows in enumerate(feed):
+        put(i, rows)
+        q = stream_tweets.start_watermarked(
+            table_stream(spark, src, "tweets"), f"{base}/out", f"{base}/ckpt", "10 minutes", available_now=True
+        )
+        run_available(q)
+    rows = {str(r.window_start): (r.n_tweets, r.total_likes) for r in spark.read.parquet(f"{base}/out").collect()}
+    assert rows["2024-01-01 00:00:00"] == (2, 3)
