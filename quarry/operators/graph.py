@@ -73,12 +73,13 @@ def connected_components(
                 F.col("h.old").alias("old"),
             )
         )
-        # A reliable checkpoint each round keeps the plan flat and lets a lost
-        # executor's work be re-read instead of recomputed from round one; the
-        # change test then scans the checkpointed rows only.
-        jumped = jumped.checkpoint()
-        changed = jumped.filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped.select("vertex", "label")
+        # The round is persisted so that the change count and the checkpoint
+        # read it once; the reliable checkpoint keeps the plan flat and lets a
+        # lost executor's work be re-read instead of recomputed from round one.
+        cached = jumped.persist()
+        changed = cached.filter(F.col("label") != F.col("old")).count()
+        labels = cached.select("vertex", "label").checkpoint()
+        cached.unpersist()
         if changed == 0:
             break
     else:
