@@ -29,7 +29,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import parse_list_literal
-from quarry.operators.ranking import DEFAULT_BROADCAST_ROWS
 from quarry.session import ensure_spark_checkpoint_dir
 from quarry.plans.mentions import INPUT_MARKER, INSTRUCTION, SYSTEM_TEXT, mention_prompts
 
@@ -112,14 +111,15 @@ class DictionaryResponder:
         return "[" + ", ".join(quoted) + "]"
 
 
-def dictionary_responder_factory(aliases: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> Callable[[], ChatClient]:
-    """A factory shipping the alias dictionary to each task, after checking
-    that it is small enough to send to every executor."""
+def dictionary_responder_factory(aliases: DataFrame, max_rows: int = 200_000) -> Callable[[], ChatClient]:
+    """A factory building the responder in each task from a broadcast copy of
+    the alias dictionary, after checking that it is small enough to ship."""
     n = aliases.count()
     if n > max_rows:
-        raise ValueError(f"alias dictionary has {n} rows, over the {max_rows} that may be shipped to tasks")
+        raise ValueError(f"alias dictionary has {n} rows, over the {max_rows} that may be broadcast")
     rows = [(r["alias"], r["game"]) for r in aliases.select("alias", "game").collect()]
-    return lambda: DictionaryResponder(rows)
+    shared = aliases.sparkSession.sparkContext.broadcast(rows)
+    return lambda: DictionaryResponder(shared.value)
 
 
 def call_model(
