@@ -3,7 +3,6 @@ allowed error of the approximate ones."""
 
 import math
 
-import duckdb
 import pytest
 
 from quarry import queries

@@ -1,7 +1,6 @@
 """Mention jobs checked against a brute-force Python extraction."""
 
 import collections
-import json
 
 import pandas as pd
 import pytest

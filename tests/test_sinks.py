@@ -3,7 +3,6 @@ rows when a batch id is replayed (embedded Derby runs in-process)."""
 
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from quarry.sinks import files

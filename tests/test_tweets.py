@@ -2,10 +2,8 @@
 batch form of each stream, and the error bounds of approximate results."""
 
 import os
-import shutil
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
