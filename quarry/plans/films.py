@@ -196,7 +196,8 @@ TITLE_YEAR_PATTERN = r"\(([0-9]{4})\)$"
 
 def movie_year_summary(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per release year (from the title): films, rated films, mean of means."""
-    year = F.regexp_extract(F.trim("title"), TITLE_YEAR_PATTERN, 1)
+    trimmed = F.regexp_replace("title", r"^\s+|\s+$", "")
+    year = F.regexp_extract(trimmed, TITLE_YEAR_PATTERN, 1)
     films = movies.select("movie_id", year.alias("y")).filter(F.col("y") != "")
     means = per_movie(ratings).select("movie_id", (F.col("s") / F.col("n")).alias("mean"))
     return (
@@ -330,8 +331,8 @@ FROM ratings GROUP BY 1
 
 MOVIE_YEAR_SUMMARY_SQL = """
 WITH films AS (
-  SELECT movie_id, CAST(regexp_extract(trim(title), '\\(([0-9]{4})\\)$', 1) AS INTEGER) AS year
-  FROM movies WHERE regexp_matches(trim(title), '\\([0-9]{4}\\)$')
+  SELECT movie_id, CAST(regexp_extract(regexp_replace(title, '^\\s+|\\s+$', '', 'g'), '\\(([0-9]{4})\\)$', 1) AS INTEGER) AS year
+  FROM movies WHERE regexp_matches(regexp_replace(title, '^\\s+|\\s+$', '', 'g'), '\\([0-9]{4}\\)$')
 ), means AS (SELECT movie_id, AVG(rating) AS mean FROM ratings WHERE rating IS NOT NULL GROUP BY movie_id)
 SELECT year, COUNT(*) AS n_movies, COUNT(mean) AS n_rated, AVG(mean) AS avg_rating
 FROM films LEFT JOIN means USING (movie_id) GROUP BY year
