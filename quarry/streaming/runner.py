@@ -23,13 +23,31 @@ def start(
     processing_time: str | None = None,
     available_now: bool = False,
     name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start ``df`` into a ``foreachBatch`` writer or a file/memory sink.
 
     ``processing_time`` such as ``"10 seconds"`` fires on a timer;
     ``available_now`` processes what is there and stops.  ``fmt="console"``
     prints each micro-batch.
+
+    ``state_partitions`` sets how many partitions the query's stateful
+    operators use; it is read when a query first starts and then kept in its
+    checkpoint.  The default is one per core of the cluster
+    (``defaultParallelism``), not the batch shuffle setting.
     """
+    spark = df.sparkSession
+    if state_partitions is None:
+        state_partitions = spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return _start(df, checkpoint, writer, fmt, path, output_mode, processing_time, available_now, name)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def _start(df, checkpoint, writer, fmt, path, output_mode, processing_time, available_now, name) -> StreamingQuery:
     w = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
