@@ -3,6 +3,7 @@
     python -m quarry JOB --input DIR --output OUT
     python -m quarry JOB --raw quotes=lines.csv --raw companies=list.tsv --output OUT
     python -m quarry likes_per_minute_stream --input DIR --output OUT --run-seconds 100
+    python -m quarry stream_game_mentions --input DIR --output OUT --available-now   (catch up, then stop)
     python -m quarry ratings_latest_upsert --input DIR --output TABLE     (merges into TABLE)
     python -m quarry tweet_sentiment_classifier --input DIR --output OUT  (OUT/model, OUT/predictions)
     python -m quarry score_tweets --input DIR --model OUT/model --output SCORED
@@ -37,7 +38,7 @@ from quarry.sources.streams import line_stream, table_stream
 from quarry.sources.tables import read_table
 from quarry.streaming import mentions as stream_mentions
 from quarry.streaming import tweets as stream_tweets
-from quarry.streaming.runner import run_all
+from quarry.streaming.runner import run_all, run_available
 
 RAW_READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "quotes": text.read_quote_lines,
@@ -151,10 +152,20 @@ STREAM_JOBS = {
 
 
 def run_stream(
-    spark: SparkSession, job: str, root: str, out: str, seconds: float | None, trigger: str | None, lines: bool = False
+    spark: SparkSession,
+    job: str,
+    root: str,
+    out: str,
+    seconds: float | None,
+    trigger: str | None,
+    lines: bool = False,
+    available_now: bool = False,
 ) -> None:
     ckpt = os.path.join(out, "_checkpoints")
-    trig = {"processing_time": trigger} if trigger else {}
+    if available_now:
+        trig = {"available_now": True}
+    else:
+        trig = {"processing_time": trigger} if trigger else {}
     if job.startswith(("likes", "sentiment", "ingest_tweets")):
         if lines:
             # Raw feed lines: id, time and likes are the first three fields.
@@ -178,14 +189,18 @@ def run_stream(
     else:
         extractor = DictionaryExtractor(read_table(spark, root, "game_aliases"))
         posts = table_stream(spark, root, "posts")
-        kw = {"processing_time": trigger or "10 seconds"}
+        kw = {"available_now": True} if available_now else {"processing_time": trigger or "10 seconds"}
         if job == "stream_game_mentions":
             queries_ = [stream_mentions.start_mention_log(posts, extractor, os.path.join(out, "mentions"), ckpt, **kw)]
         elif job == "mention_counts_per_hour_stream":
             queries_ = [stream_mentions.start_hourly_counts(posts, extractor, os.path.join(out, "partials"), ckpt, **kw)]
         else:
             queries_ = [stream_mentions.start_top_mentions(posts, extractor, os.path.join(out, "summary"), ckpt, **kw)]
-    run_all(spark, queries_, seconds)
+    if available_now:
+        for q in queries_:
+            run_available(q)
+    else:
+        run_all(spark, queries_, seconds)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -199,13 +214,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--trigger", help='processing-time trigger such as "10 seconds"')
     parser.add_argument("--model", help="saved sentiment model for score_tweets")
     parser.add_argument("--lines", action="store_true", help="the tweet feed folder holds raw text lines")
+    parser.add_argument("--available-now", action="store_true", help="process what the folder holds, then stop")
     args = parser.parse_args(argv)
     spark = build_session(f"quarry-{args.job}", args.master)
     raw = dict(item.split("=", 1) for item in args.raw)
     if args.job in STREAM_JOBS:
         if not args.input:
             raise SystemExit("streaming jobs watch --input")
-        run_stream(spark, args.job, args.input, args.output, args.run_seconds, args.trigger, args.lines)
+        run_stream(
+            spark, args.job, args.input, args.output, args.run_seconds, args.trigger, args.lines, args.available_now
+        )
     else:
         run_batch(spark, args.job, _Tables(spark, args.input, raw), args.output, args.model)
 

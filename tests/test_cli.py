@@ -41,7 +41,13 @@ def test_raw_and_parquet_inputs_agree(spark, sf):
     assert _lines(f"{work}/a") == _lines(f"{work}/b") and _lines(f"{work}/a")
 
 
-def test_line_feed_stream_runs_and_stops(spark, sf):
+def test_timed_stream_stops(spark, sf):
+    work = tempfile.mkdtemp(prefix="quarry-cli-")
+    main(["ingest_tweets_stream", "--input", sf, "--output", f"{work}/out", "--run-seconds", "5"])
+    assert not spark.streams.active
+
+
+def test_line_feed_stream_catches_up_and_stops(spark, sf):
     work = tempfile.mkdtemp(prefix="quarry-cli-")
     feed = f"{work}/feed"
     os.makedirs(feed)
@@ -51,7 +57,7 @@ def test_line_feed_stream_runs_and_stops(spark, sf):
         f.write("2,2024-01-01 00:00:59+00:00,2,web,\"first line\n")
         f.write("second line\",positive\n")
         f.write("3,2024-01-01 00:01:00+00:00,oops,web,x,neutral\n")
-    main(["likes_per_minute_stream", "--input", feed, "--lines", "--output", f"{work}/out", "--run-seconds", "15"])
+    main(["likes_per_minute_stream", "--input", feed, "--lines", "--output", f"{work}/out", "--available-now"])
     snaps = sorted(os.listdir(f"{work}/out/snapshots"))
     last = spark.read.parquet(f"{work}/out/snapshots/{snaps[-1]}")
     rows = sorted((str(r.window_start), r.n_tweets, r.total_likes) for r in last.collect())
