@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from quarry.session import ensure_spark_checkpoint_dir
 
+EDGES_PER_PARTITION = 1_000_000
+
 
 def star_edges(groups: DataFrame, group_col: str, member_col: str) -> DataFrame:
     """Edges ``(src, dst)`` from each member to the smallest member of its group."""
@@ -46,6 +48,19 @@ def connected_components(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     ).distinct()
     both = both.checkpoint()
+    # Shuffles in the loop are sized from the graph: one partition per core
+    # at least, and one more per million edges.
+    n_edges = both.count()
+    parts = max(spark.sparkContext.defaultParallelism, -(-n_edges // EDGES_PER_PARTITION))
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        return _propagate(vertices, both, max_rounds)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def _propagate(vertices: DataFrame, both: DataFrame, max_rounds: int) -> DataFrame:
     labels = (
         vertices.select("vertex")
         .unionByName(both.select(F.col("src").alias("vertex")))
