@@ -1,0 +1 @@
+"""Structured Streaming runners and the streaming tweet and mention jobs."""
