@@ -1,9 +1,12 @@
 """Named jobs as functions of ``(spark, root)``.
 
 ``root`` is the folder holding the input tables as ``<name>.parquet``.  Each
-function reads what it needs with declared schemas and returns the result
-DataFrame without running it; writing is left to the sinks in
-``quarry.sinks`` or to the command line in ``quarry.cli``.
+function reads what it needs with declared schemas and returns the result as
+a DataFrame.  Most results are lazy plans.  Streaming jobs run over what the
+folder holds (available-now) and return their written output; iterative jobs
+(components, prompt packing) and model fitting or calling run their loops
+when called, writing intermediate results under the checkpoint folder.
+Writing final results is left to ``quarry.sinks`` or ``quarry.cli``.
 """
 
 from __future__ import annotations
