@@ -16,8 +16,10 @@ Plan, all in built-in expressions:
 3. The surviving candidates are gathered per document with ``collect_set``
    (partial aggregation folds repeated copies of a document map-side; a group
    holds at most one candidate per word of a single document).
-4. The left-to-right longest-match scan is an ``aggregate`` over the sorted
-   candidate array, and ``posexplode`` numbers the mentions from 0.
+4. The left-to-right longest-match scan runs over the sorted candidate array
+   in chunks (``aggregate`` carries the next free word position from chunk to
+   chunk, then each chunk is scanned on its own), so its cost grows linearly
+   with a document's candidates; ``posexplode`` numbers the mentions from 0.
 """
 
 from __future__ import annotations
@@ -61,12 +63,15 @@ def word_windows(tokens: Column, max_n: int) -> Column:
     )
 
 
-def _longest_from_left(candidates: Column) -> Column:
-    """Greedy scan of candidates sorted by (pos asc, length desc)."""
-    init = F.struct(
-        F.lit(0).alias("next"),
-        F.array().cast(MENTION_STRUCT).alias("out"),
-    )
+# Candidates are scanned in chunks: an outer pass carries only the next free
+# word position from chunk to chunk, and each chunk is then scanned on its
+# own, so the work grows with k * CHUNK rather than k * k.
+CHUNK = 64
+
+
+def _scan_chunk(chunk: Column, start: Column) -> Column:
+    """Greedy scan of one chunk from word position ``start``."""
+    init = F.struct(start.alias("next"), F.array().cast(MENTION_STRUCT).alias("out"))
 
     def step(acc: Column, c: Column) -> Column:
         take = F.struct(
@@ -78,7 +83,30 @@ def _longest_from_left(candidates: Column) -> Column:
         )
         return F.when(c["pos"] >= acc["next"], take).otherwise(acc)
 
-    return F.aggregate(F.array_sort(candidates), init, step)["out"]
+    return F.aggregate(chunk, init, step)
+
+
+def _longest_from_left(candidates: Column) -> Column:
+    """Greedy scan of candidates sorted by (pos asc, length desc): take a
+    candidate if it starts at or after the end of the last one taken."""
+    ordered = F.array_sort(candidates)
+    n_chunks = F.ceil(F.size(ordered) / F.lit(CHUNK)).cast("int")
+    chunks = F.transform(
+        F.sequence(F.lit(0), F.greatest(n_chunks - 1, F.lit(0))),
+        lambda i: F.slice(ordered, i * CHUNK + 1, CHUNK),
+    )
+
+    def carry(acc: Column, chunk: Column) -> Column:
+        end = F.aggregate(
+            chunk, acc["next"], lambda nxt, c: F.when(c["pos"] >= nxt, c["pos"] - c["neg_n"]).otherwise(nxt)
+        )
+        return F.struct(end.alias("next"), F.array_append(acc["starts"], acc["next"]).alias("starts"))
+
+    entry = F.aggregate(
+        chunks, F.struct(F.lit(0).alias("next"), F.array().cast("array<int>").alias("starts")), carry
+    )["starts"]
+    scanned = F.transform(chunks, lambda chunk, i: _scan_chunk(chunk, F.element_at(entry, i + 1))["out"])
+    return F.flatten(scanned)
 
 
 class DictionaryExtractor:

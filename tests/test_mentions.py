@@ -239,3 +239,29 @@ def test_prompt_and_message_sql(spark, request, which):
     root = request.getfixturevalue(which)
     assert_matches_sql(queries.mention_prompts(spark, root), root, mentions.MENTION_PROMPTS_SQL)
     assert_matches_sql(queries.load_chat_messages(spark, root), root, mentions.LOAD_CHAT_MESSAGES_SQL)
+
+
+def test_long_post_across_scan_chunks(spark):
+    """A long made-up post with hundreds of overlapping candidates, so the
+    scan crosses many chunk boundaries, matches the brute-force scan."""
+    import random
+
+    # made-up aliases and post text for the test
+    aliases = [("ember", "ember"), ("ember protocol", "ember protocol"), ("protocol x", "protocol x"),
+               ("kart", "kart"), ("kart rally 2", "kart rally 2"), ("rally", "rally"), ("x", "x")]
+    rng = random.Random(7)
+    vocab = ["ember", "protocol", "x", "kart", "rally", "2", "the", "of"]
+    text = " ".join(rng.choice(vocab) for _ in range(3000))
+    table = mentionref.dictionary(aliases)
+    exp = [(i, g) for i, (_, g) in enumerate(mentionref.extract(text, table))]
+    posts = spark.createDataFrame([("long", text)], "post_id string, content string")
+    ex = DictionaryExtractor(spark.createDataFrame(aliases, "alias string, game string"))
+    got = sorted((r.position, r.game) for r in ex.mentions(posts).collect())
+    assert len(exp) > 300 and got == exp
+
+
+def test_extraction_matches_brute_force_at_larger_scale(spark, sf_large):
+    _, _, _, found = _load(sf_large)
+    got = sorted((r.post_id, r.position, r.game) for r in queries.extract_game_mentions(spark, sf_large).collect())
+    exp = sorted((p, i, g) for p, hits in found.items() for i, (_, g) in enumerate(hits))
+    assert got == exp
