@@ -86,27 +86,49 @@ def _scan_chunk(chunk: Column, start: Column) -> Column:
     return F.aggregate(chunk, init, step)
 
 
-def _longest_from_left(candidates: Column) -> Column:
-    """Greedy scan of candidates sorted by (pos asc, length desc): take a
-    candidate if it starts at or after the end of the last one taken."""
-    ordered = F.array_sort(candidates)
+def _chunks(ordered: Column) -> Column:
+    """The sorted candidates cut into arrays of ``CHUNK``; ``ordered`` must be
+    a column reference so it is not recomputed per chunk."""
     n_chunks = F.ceil(F.size(ordered) / F.lit(CHUNK)).cast("int")
-    chunks = F.transform(
+    return F.transform(
         F.sequence(F.lit(0), F.greatest(n_chunks - 1, F.lit(0))),
         lambda i: F.slice(ordered, i * CHUNK + 1, CHUNK),
     )
 
+
+def _chunk_entries(chunks: Column) -> Column:
+    """The next free word position on entering each chunk."""
+
     def carry(acc: Column, chunk: Column) -> Column:
         end = F.aggregate(
             chunk, acc["next"], lambda nxt, c: F.when(c["pos"] >= nxt, c["pos"] - c["neg_n"]).otherwise(nxt)
         )
         return F.struct(end.alias("next"), F.array_append(acc["starts"], acc["next"]).alias("starts"))
 
-    entry = F.aggregate(
-        chunks, F.struct(F.lit(0).alias("next"), F.array().cast("array<int>").alias("starts")), carry
-    )["starts"]
-    scanned = F.transform(chunks, lambda chunk, i: _scan_chunk(chunk, F.element_at(entry, i + 1))["out"])
-    return F.flatten(scanned)
+    init = F.struct(F.lit(0).alias("next"), F.array().cast("array<int>").alias("starts"))
+    return F.aggregate(chunks, init, carry)["starts"]
+
+
+def longest_from_left(df: DataFrame, candidates: str, out: str) -> DataFrame:
+    """Add ``out``: the greedy scan of ``candidates`` (pos asc, length desc),
+    taking a candidate if it starts at or after the end of the last one taken.
+
+    Up to ``CHUNK`` candidates are scanned directly; longer arrays are scanned
+    chunk by chunk from entry positions carried by an outer pass.  Each step
+    is its own projection so that no array is recomputed inside a lambda.
+    """
+    direct = _scan_chunk(F.col("_ord"), F.lit(0))["out"]
+    chunked = F.flatten(
+        F.transform("_ch", lambda chunk, i: _scan_chunk(chunk, F.element_at(F.col("_en"), i + 1))["out"])
+    )
+    long_ = F.size("_ord") > CHUNK
+    return (
+        df.withColumn("_ord", F.array_sort(candidates))
+        .withColumn("_ch", F.when(long_, _chunks(F.col("_ord"))))
+        .withColumn("_en", F.when(long_, _chunk_entries(F.col("_ch"))))
+        .withColumn(out, F.when(long_, chunked).otherwise(direct))
+        .drop("_ord", "_ch", "_en")
+    )
 
 
 class DictionaryExtractor:
@@ -159,7 +181,7 @@ class DictionaryExtractor:
         per_doc = cands.groupBy(id_col).agg(
             F.collect_set(packed).alias("_c"), *[F.min(c).alias(c) for c in carry]
         )
-        chosen = per_doc.select(id_col, *carry, _longest_from_left(F.col("_c")).alias("_m"))
+        chosen = longest_from_left(per_doc, "_c", "_m").select(id_col, *carry, "_m")
         return chosen.select(
             id_col,
             *carry,
