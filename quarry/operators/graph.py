@@ -1,16 +1,15 @@
 """Connected components of an undirected graph given as an edge list.
 
-Min-label propagation with pointer jumping: every vertex starts labelled by
-itself; each round a vertex takes the smallest label among itself and its
-neighbours, then jumps to the label of its label.  Labels only decrease and
-always name a vertex of the same component, so at the fixed point each vertex
-carries the smallest vertex of its component.  Rounds grow with the log of the
-component diameter in practice; each round's labels are checkpointed to the
-shared checkpoint folder to cut the lineage.
+Alternating star operations: a *large* star links every larger neighbour of a
+vertex to the vertex's smallest neighbour, a *small* star does the same for
+the smaller ones.  Both keep the components and pull each component towards a
+star around its smallest vertex, in a number of rounds that grows with the
+logarithm of the component's size, also for long chains.  Every round is
+written to the shared checkpoint folder, which cuts the lineage.
 
-Callers should feed *star* edges (each member of a group linked to the
-group's smallest member) rather than all pairs of a group: the components are
-the same and the edge count stays linear in the input.
+Callers should feed *star* edges (each member of a group linked to one member)
+rather than all pairs of a group: the components are the same and the edge
+count stays linear in the input.
 """
 
 from __future__ import annotations
@@ -18,85 +17,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import ensure_spark_checkpoint_dir
+from quarry.session import scratch_path
 
-EDGES_PER_PARTITION = 1_000_000
+
+def _link_to_smallest(edges: DataFrame) -> DataFrame:
+    """For edges (src, dst): link each dst to the smallest of src and its dsts."""
+    smallest = edges.groupBy("src").agg(F.min("dst").alias("_min"))
+    return (
+        edges.join(smallest, "src")
+        .select(F.col("dst").alias("src"), F.least("_min", "src").alias("dst"))
+        .where(F.col("src") != F.col("dst"))
+    )
 
 
-def star_edges(groups: DataFrame, group_col: str, member_col: str) -> DataFrame:
-    """Edges ``(src, dst)`` from each member to the smallest member of its group."""
-    hub = groups.groupBy(group_col).agg(F.min(member_col).alias("_hub"))
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    smallest = both.groupBy("src").agg(F.min("dst").alias("_min"))
     return (
-        groups.join(hub, group_col)
-        .select(F.col(member_col).alias("src"), F.col("_hub").alias("dst"))
-        .filter(F.col("src") != F.col("dst"))
+        both.join(smallest, "src")
+        .where(F.col("dst") > F.col("src"))
+        .select(F.col("dst").alias("src"), F.least("_min", "src").alias("dst"))
         .distinct()
     )
 
 
-def connected_components(
-    vertices: DataFrame,
-    edges: DataFrame,
-    max_rounds: int = 200,
-) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
+    own = edges.groupBy("src").agg(F.min("dst").alias("dst"))
+    return _link_to_smallest(edges).unionByName(own).distinct()
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``vertex, component`` for every vertex; ``component`` is the smallest
     vertex reachable from it.  ``vertices`` has a ``vertex`` column and
-    ``edges`` has ``src`` and ``dst``."""
+    ``edges`` has ``src`` and ``dst``; vertices named only by edges are added."""
     spark = vertices.sparkSession
-    ensure_spark_checkpoint_dir(spark)
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct()
-    both = both.checkpoint()
-    # Shuffles in the loop are sized from the graph: one partition per core
-    # at least, and one more per million edges.
-    n_edges = both.count()
-    parts = max(spark.sparkContext.defaultParallelism, -(-n_edges // EDGES_PER_PARTITION))
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
-    try:
-        return _propagate(vertices, both, max_rounds)
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
-
-
-def _propagate(vertices: DataFrame, both: DataFrame, max_rounds: int) -> DataFrame:
-    labels = (
-        vertices.select("vertex")
-        .unionByName(both.select(F.col("src").alias("vertex")))
-        .distinct()
-        .withColumn("label", F.col("vertex"))
-    ).checkpoint()
-
-    for _ in range(max_rounds):
-        neighbour_min = (
-            both.join(labels.select(F.col("vertex").alias("src"), "label"), "src")
-            .groupBy(F.col("dst").alias("vertex"))
-            .agg(F.min("label").alias("n_label"))
-        )
-        hop = labels.join(neighbour_min, "vertex", "left").select(
-            "vertex",
-            F.col("label").alias("old"),
-            F.least("label", F.coalesce("n_label", "label")).alias("label"),
-        )
-        jumped = (
-            hop.alias("h")
-            .join(hop.select(F.col("vertex").alias("pv"), F.col("label").alias("pl")), F.col("h.label") == F.col("pv"), "left")
-            .select(
-                F.col("h.vertex").alias("vertex"),
-                F.least(F.col("h.label"), F.coalesce(F.col("pl"), F.col("h.label"))).alias("label"),
-                F.col("h.old").alias("old"),
-            )
-        )
-        # The round is persisted so that the change count and the checkpoint
-        # read it once; the reliable checkpoint keeps the plan flat and lets a
-        # lost executor's work be re-read instead of recomputed from round one.
-        cached = jumped.persist()
-        changed = cached.filter(F.col("label") != F.col("old")).count()
-        labels = cached.select("vertex", "label").checkpoint()
-        cached.unpersist()
-        if changed == 0:
+    src, dst = F.greatest("src", "dst"), F.least("src", "dst")
+    links = edges.select(src.alias("src"), dst.alias("dst")).where("src != dst").distinct()
+    before = None
+    while True:
+        path = scratch_path(spark, "components")
+        links.write.parquet(path)
+        links = spark.read.schema(links.schema).parquet(path)
+        state = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first())
+        if state == before or not state[0]:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return labels.select("vertex", F.col("label").alias("component"))
+        before = state
+        links = _small_star(_large_star(links))
+    every = vertices.select("vertex").unionByName(edges.select(F.explode(F.array("src", "dst")).alias("vertex"))).distinct()
+    return every.join(links.select(F.col("src").alias("vertex"), "dst"), "vertex", "left").select(
+        "vertex", F.coalesce("dst", "vertex").alias("component")
+    )
