@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontamination, languages, near_duplicates, packing, pii, search, sharding
+from quarry.llm import decontamination, languages, near_duplicates, packing, pii, repeats, search, sharding
 from quarry.sources.tables import read_table
 
 
@@ -66,3 +66,9 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Component of near duplicates that every document belongs to."""
     return near_duplicates.similar_documents(read_table(spark, root, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the runs of 35 words that also stand elsewhere."""
+    cleaned = repeats.remove_repeats(read_table(spark, root, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))

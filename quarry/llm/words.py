@@ -129,6 +129,12 @@ def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return _runs(words.hashes, starts, starts + size, WORD_BASE), starts
 
 
+def runs_of(words: Words, size: int) -> np.ndarray:
+    """Hash of `size` words from each word on, also over the end of a text; fewer at the very end."""
+    starts = np.arange(len(words.hashes))
+    return _runs(words.hashes, starts, np.minimum(starts + size, len(starts)), WORD_BASE)
+
+
 def sequence_hashes(words: Words) -> np.ndarray:
     """Hash of all words of each text, in order."""
     return _runs(words.hashes, words.first[:-1], words.first[1:], WORD_BASE)
