@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontamination, languages, near_duplicates, packing, pii, repeats, search, sharding
+from quarry.llm import archives, decontamination, languages, licences, near_duplicates, packing, pii, repeats, search, sharding
 from quarry.sources.tables import read_table
 
 
@@ -72,3 +72,13 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the runs of 35 words that also stand elsewhere."""
     cleaned = repeats.remove_repeats(read_table(spark, root, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def document_licences(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in every document."""
+    return licences.scan_licences(read_table(spark, root, "documents"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """All pages written to web archives and read back through their index."""
+    return archives.archive_pages(read_table(spark, root, "pages"))

@@ -41,3 +41,13 @@ def numbered(df: DataFrame, key: str, order: list[str], number: str, parts: int
 def utf8_size(text: Column) -> Column:
     """Bytes of a text in UTF-8; 0 for null."""
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
+
+
+def without(df: DataFrame, keys: DataFrame, key: str, broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Rows of `df` whose `key` is not among `keys`.
+
+    Up to `broadcast_rows` keys are sent to every task, which leaves the rows
+    where they are; more are joined by a shuffle.
+    """
+    keys = stored(keys.select(key), "keys")
+    return df.join(F.broadcast(keys) if keys.count() <= broadcast_rows else keys, key, "left_anti")
