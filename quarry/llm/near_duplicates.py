@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm import words
@@ -177,6 +177,21 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return near.where(common * 100 >= (F.col("_n") + F.col("_m") - common) * percent).select("src", "dst")
 
 
+def drawn_by_hash(column: str, times: int) -> list[Column]:
+    """Aggregates that each draw one value, the same for groups with much the same values."""
+    return [F.min(F.struct(F.xxhash64(column, F.lit(i)), column))[column] for i in range(times)]
+
+
+def mixed_components(members: DataFrame, tokens: DataFrame, components: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Documents with the component they are `at`, and the shingles that groups of several components share."""
+    joined = stored(components.withColumnRenamed("vertex", "doc_id"), "joined")
+    sizes = joined.groupBy("component").agg(F.count("*").alias("_size"))
+    placed = stored(members.join(joined, "doc_id").join(sizes, "component"), "placed")
+    where = tokens.select("group", "token").join(placed, "group").select("token", "group", F.struct("_size", "component").alias("at")).distinct()
+    mixed = where.groupBy("token").agg(F.min("at").alias("_low"), F.max("at").alias("_high")).where("_low != _high").select("token")
+    return placed, stored(where.join(mixed, "token"), "mixed")
+
+
 def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """`doc_id, n_shingles, component_id` of every document.
 
@@ -206,21 +221,23 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     tokens = stored(heads.select(F.col("doc_id").alias("group"), "n_shingles", rare.alias("_rare"), F.explode("prefix").alias("token")), "prefixes")
 
     # Leaders of a shingle: the document with fewest shingles of its own, and three drawn by hash.
-    drawn = [F.min(F.struct(F.xxhash64("group", F.lit(i)), "group"))["group"] for i in range(3)]
-    leaders = tokens.groupBy("token").agg(F.array_distinct(F.array(F.min(F.struct("_rare", "group"))["group"], *drawn)).alias("_leaders"), F.count("*").alias("_rows"))
+    leaders = tokens.groupBy("token").agg(F.array_distinct(F.array(F.min(F.struct("_rare", "group"))["group"], *drawn_by_hash("group", 3))).alias("_leaders"), F.count("*").alias("_rows"))
     led = tokens.join(leaders.where("_rows > 1"), "token").select(F.col("group").alias("src"), "_leaders").distinct()
     stars = led.select("src", F.explode("_leaders").alias("dst")).where("src != dst").distinct()
     inside = members.where("doc_id != group").select(F.col("doc_id").alias("src"), F.col("group").alias("dst"))
     links = stored(verified(stars.unionByName(inside), sets, percent), "links")
 
-    # What is still apart: each document of the smaller component against the larger one's members.
+    # Documents still apart meet more members of the largest component that shares a shingle with them.
     names = sets.select(F.col("doc_id").alias("vertex"))
-    joined = stored(connected_components(names, links), "joined")
-    sizes = joined.groupBy("component").agg(F.count("*").alias("_size"))
-    placed = stored(members.join(joined.withColumnRenamed("vertex", "doc_id"), "doc_id").join(sizes, "component"), "placed")
-    where = tokens.select("group", "token").join(placed, "group").select("token", "group", F.struct("_size", "component").alias("at")).distinct()
-    mixed = where.groupBy("token").agg(F.min("at").alias("_low"), F.max("at").alias("_high")).where("_low != _high").select("token")
-    where = stored(where.join(mixed, "token"), "mixed")
+    placed, where = mixed_components(members, tokens, connected_components(names, links))
+    largest = where.groupBy("token").agg(F.max("at").alias("_largest"))
+    hosts = where.join(largest, "token").where("at = _largest").groupBy("token").agg(F.array_distinct(F.array(*drawn_by_hash("group", 12))).alias("_leaders"))
+    guests = where.join(largest, "token").where("at != _largest").select("token", "group").join(hosts, "token")
+    stars = guests.select(F.col("group").alias("src"), "_leaders").distinct().select("src", F.explode("_leaders").alias("dst")).distinct()
+    links = stored(links.unionByName(verified(stars, sets, percent)), "links")
+
+    # What is apart after that: each document of the smaller component against all members of the larger one.
+    placed, where = mixed_components(members, tokens, connected_components(names, links))
     others = where.select("token", F.col("at").alias("other")).distinct()
     visits = where.join(others, "token").where(F.col("at") < F.col("other")).select("group", "at", "other").distinct()
     visitors = placed.select(F.col("doc_id").alias("src"), "group", F.struct("_size", "component").alias("at"))
