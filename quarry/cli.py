@@ -22,8 +22,10 @@ from __future__ import annotations
 import argparse
 import os
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry import queries
 from quarry.operators.matching import DictionaryExtractor
@@ -31,8 +33,10 @@ from quarry.plans import films as film_plans
 from quarry.plans import games as game_plans
 from quarry.plans import sentiment
 from quarry.plans import markets as market_plans
-from quarry.session import build_session, scratch_path
+from quarry.session import build_session
 from quarry.sinks import files
+from quarry.plans.model import HttpChatClient, model_mentions
+from quarry.sinks.streams import jdbc_batch_writer
 from quarry.sources import schemas, text
 from quarry.sources.streams import line_stream, table_stream
 from quarry.sources.tables import read_table
@@ -87,19 +91,14 @@ class _Tables:
         return read_table(self.spark, self.root, name)
 
 
-def _staged_root(spark: SparkSession, tables: _Tables, names: list[str]) -> str:
-    """Land raw inputs as Parquet so that the named job can read them."""
-    root = scratch_path(spark, "staged-inputs")
-    for name in names:
-        files.write_table(tables(name), os.path.join(root, f"{name}.parquet"))
-    return root
-
-
 def run_batch(spark: SparkSession, job: str, tables: _Tables, out: str, model_path: str | None = None) -> None:
     if job == "ingest_quotes":
         typed, rejects = market_plans.ingest_quotes(tables("quotes"))
         files.write_partitioned(typed, os.path.join(out, "quotes"), "year")
         files.write_table(rejects, os.path.join(out, "quarantine"))
+        if "quotes" in tables.raw:
+            short = text.rejected_lines(text.read_lines(spark, tables.raw["quotes"]), ",", len(schemas.QUOTES.fields))
+            files.write_table(short, os.path.join(out, "quarantine_lines"))
         return
     if job == "ingest_games":
         typed, rejects = game_plans.ingest_games(tables("games"))
@@ -125,19 +124,18 @@ def run_batch(spark: SparkSession, job: str, tables: _Tables, out: str, model_pa
         df = market_plans.growth_report_lines(tables("quotes"), tables("companies"))
         files.write_lines(df, out)
         return
-    fn = getattr(queries, job)
-    root = tables.root
-    if tables.raw:
-        root = _staged_root(spark, tables, sorted(set(tables.raw) | _tables_in(root)))
-    df = fn(spark, root)
+    df = getattr(queries, job)(spark, tables)
     SINKS.get(job, files.write_table)(df, out)
 
 
-def _tables_in(root: str | None) -> set[str]:
-    if not root:
-        return set()
-    return {f[: -len(".parquet")] for f in os.listdir(root) if f.endswith(".parquet")}
-
+#: Streaming jobs that can also read raw feed lines.
+LINE_JOBS = {
+    "likes_per_minute_stream",
+    "likes_per_sliding_window",
+    "likes_per_window_watermarked",
+    "stream_game_mentions",
+    "approx_top_mentioned_games_stream",
+}
 
 STREAM_JOBS = {
     "likes_per_minute_stream",
@@ -160,7 +158,11 @@ def run_stream(
     trigger: str | None,
     lines: bool = False,
     available_now: bool = False,
+    tables: str | None = None,
+    jdbc: tuple[str, str] | None = None,
 ) -> None:
+    if lines and job not in LINE_JOBS:
+        raise SystemExit(f"{job} needs columns that feed lines do not have; give Parquet tables")
     ckpt = os.path.join(out, "_checkpoints")
     if available_now:
         trig = {"available_now": True}
@@ -187,10 +189,15 @@ def run_stream(
             q, _ = stream_tweets.start_snapshots(result, os.path.join(out, "snapshots"), ckpt, **trig)
             queries_ = [q]
     else:
-        extractor = DictionaryExtractor(read_table(spark, root, "game_aliases"))
-        posts = table_stream(spark, root, "posts")
+        extractor = DictionaryExtractor(read_table(spark, tables or root, "game_aliases"))
+        if lines:
+            posts = text.parse_post_lines(line_stream(spark, "text", path=root)).withColumn("created_at", F.lit(None).cast("timestamp"))
+        else:
+            posts = table_stream(spark, root, "posts")
         kw = {"available_now": True} if available_now else {"processing_time": trigger or "10 seconds"}
-        if job == "stream_game_mentions":
+        if job == "stream_game_mentions" and jdbc:
+            queries_ = [stream_mentions.start_mention_log(posts, extractor, None, ckpt, sink=partial(jdbc_batch_writer, *jdbc), **kw)]
+        elif job == "stream_game_mentions":
             queries_ = [stream_mentions.start_mention_log(posts, extractor, os.path.join(out, "mentions"), ckpt, **kw)]
         elif job == "mention_counts_per_hour_stream":
             queries_ = [stream_mentions.start_hourly_counts(posts, extractor, os.path.join(out, "partials"), ckpt, **kw)]
@@ -213,7 +220,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--run-seconds", type=float)
     parser.add_argument("--trigger", help='processing-time trigger such as "10 seconds"')
     parser.add_argument("--model", help="saved sentiment model for score_tweets")
-    parser.add_argument("--lines", action="store_true", help="the tweet feed folder holds raw text lines")
+    parser.add_argument("--lines", action="store_true", help="the feed folder holds raw text lines")
+    parser.add_argument("--tables", help="folder of the other tables a stream needs, if not --input")
+    parser.add_argument("--jdbc", nargs=2, metavar=("URL", "TABLE"), help="append stream_game_mentions to a database table")
+    parser.add_argument("--chat", nargs=2, metavar=("URL", "MODEL"), help="chat endpoint for extract_game_mentions_model; CHAT_API_KEY may hold its key")
     parser.add_argument("--available-now", action="store_true", help="process what the folder holds, then stop")
     args = parser.parse_args(argv)
     spark = build_session(f"quarry-{args.job}", args.master)
@@ -222,8 +232,13 @@ def main(argv: list[str] | None = None) -> None:
         if not args.input:
             raise SystemExit("streaming jobs watch --input")
         run_stream(
-            spark, args.job, args.input, args.output, args.run_seconds, args.trigger, args.lines, args.available_now
+            spark, args.job, args.input, args.output, args.run_seconds, args.trigger, args.lines, args.available_now, args.tables, args.jdbc
         )
+    elif args.job == "extract_game_mentions_model":
+        if not args.chat:
+            raise SystemExit("extract_game_mentions_model needs --chat URL MODEL")
+        client = partial(HttpChatClient, *args.chat, api_key=os.environ.get("CHAT_API_KEY"))
+        files.write_table(model_mentions(_Tables(spark, args.input, raw)("posts"), client), args.output)
     else:
         run_batch(spark, args.job, _Tables(spark, args.input, raw), args.output, args.model)
 

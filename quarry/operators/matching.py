@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import words
-from quarry.operators.ranking import broadcast_if_small, spread
+from quarry.operators.ranking import broadcast_if_small
 
 MENTION_STRUCT = "array<struct<start:int,entity:string,alias:string>>"
 
@@ -149,7 +149,7 @@ class DictionaryExtractor:
         """Every alias occurrence: ``id, carry..., pos, n, alias, entity``."""
         # The words are materialised as a column first: referenced from inside
         # the per-position lambda, an expression would be re-evaluated each time.
-        tokenised = spread(docs.filter(F.col(text_col).isNotNull())).select(
+        tokenised = docs.filter(F.col(text_col).isNotNull()).select(
             id_col, *carry, words(text_col).alias("_words")
         )
         exploded = tokenised.select(id_col, *carry, F.explode(word_windows(F.col("_words"), max(self.max_n, 1))).alias("g"))

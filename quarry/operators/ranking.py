@@ -28,16 +28,6 @@ def broadcast_if_small(
     return F.broadcast(df) if n <= max_rows else df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism when its input has
-    fewer partitions than that (one large file, say), so heavy per-row work
-    uses every core.  Inputs already split finer are left as they are."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def first_row_per_group(
     df: DataFrame,
     keys: Sequence[str],

@@ -173,12 +173,11 @@ def user_activity_summary(ratings: DataFrame) -> DataFrame:
 def rating_distribution(ratings: DataFrame) -> DataFrame:
     """Rows per star value and their share of all non-null ratings.
 
-    The grand total is a scalar subquery, evaluated once and used as a value,
-    so the per-value counts are never funnelled through one task.
+    The total is summed from the counts, one row for each star value, so the
+    ratings are read once.
     """
-    r = rated(ratings)
-    total = r.agg(F.count("*")).scalar()
-    counts = r.groupBy("rating").agg(F.count("*").alias("n_ratings"))
+    counts = rated(ratings).groupBy("rating").agg(F.count("*").alias("n_ratings"))
+    total = F.sum("n_ratings").over(Window.partitionBy())
     return counts.select("rating", "n_ratings", (F.col("n_ratings") / total).alias("share"))
 
 

@@ -17,7 +17,7 @@ struct, so each hot group is reduced map-side; nothing gathers a group's rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import compact_number, parse_list_literal, split_stripped_list, strip_list_chars
@@ -70,10 +70,10 @@ def top_games_per_genre_with_ties(games: DataFrame) -> DataFrame:
 
 def genre_review_summary(games: DataFrame) -> DataFrame:
     """Mean rating and mean stripped review-cell length per genre."""
-    rows = exploded(games, "genres", "genre")
-    return rows.groupBy("genre").agg(
+    measured = games.select("genres", "rating", F.length(strip_list_chars("reviews")).alias("review_length"))
+    return exploded(measured, "genres", "genre").groupBy("genre").agg(
         F.avg("rating").alias("avg_rating"),
-        F.avg(F.length(strip_list_chars("reviews"))).alias("avg_review_length"),
+        F.avg("review_length").alias("avg_review_length"),
     )
 
 
@@ -87,14 +87,19 @@ def team_summary(games: DataFrame) -> DataFrame:
     )
 
 
-def distinct_catalog_rows(games: DataFrame) -> DataFrame:
-    """Catalog rows that differ in more than their ``game_id``."""
-    return games.dropDuplicates(NON_ID_COLUMNS)
+def row_hash() -> Column:
+    """SHA-256 of everything in a catalog row but its ``game_id``; long texts are not shuffled to compare rows."""
+    return F.sha2(F.to_json(F.struct(*NON_ID_COLUMNS)).cast("binary"), 256)
+
+
+def distinct_catalog_rows(games: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of catalog rows that differ in more than their ``game_id``."""
+    return games.select(row_hash().alias("_row"), *columns).dropDuplicates(["_row"]).drop("_row")
 
 
 def game_genre_counts(games: DataFrame) -> DataFrame:
     """Distinct games, total players and mean rating per genre."""
-    rows = exploded(popularity(distinct_catalog_rows(games)), "genres", "genre")
+    rows = exploded(popularity(distinct_catalog_rows(games, "genres", "playing", "rating")), "genres", "genre")
     return rows.groupBy("genre").agg(
         F.count("*").alias("n_games"),
         F.sum("popularity").alias("total_playing"),
@@ -108,7 +113,7 @@ def duplicate_game_titles(games: DataFrame) -> DataFrame:
         games.groupBy("title")
         .agg(
             F.count("*").alias("n_rows"),
-            F.count_distinct(F.struct(*NON_ID_COLUMNS)).alias("n_versions"),
+            F.count_distinct(row_hash()).alias("n_versions"),
             F.min("game_id").alias("min_game_id"),
         )
         .filter(F.col("n_rows") > 1)
@@ -118,7 +123,7 @@ def duplicate_game_titles(games: DataFrame) -> DataFrame:
 def game_release_year_summary(games: DataFrame) -> DataFrame:
     """Distinct games and mean rating per release year."""
     year = F.regexp_extract("release_date", RELEASE_DATE_PATTERN, 2)
-    rows = distinct_catalog_rows(games).withColumn("year", year).filter(F.col("year") != "")
+    rows = distinct_catalog_rows(games, "release_date", "rating").withColumn("year", year).filter(F.col("year") != "")
     return rows.groupBy(F.col("year").cast("int").alias("year")).agg(
         F.count("*").alias("n_games"), F.avg("rating").alias("avg_rating")
     )

@@ -7,13 +7,8 @@ to reliable storage before they are parsed, so a retried or repeated stage
 never calls the model twice for the same post.  Model failures and replies
 that are not a list of quoted names are kept in an ``error`` column.
 
-Clients:
-
-* ``HttpChatClient`` posts to a chat-completions endpoint supplied by the
+``HttpChatClient`` posts to a chat-completions endpoint supplied by the
   caller (URL, model name and key are arguments; nothing is built in).
-* ``DictionaryResponder`` is an offline stand-in that answers the prompt the
-  way the fine-tuned model is trained to, from an alias dictionary; it lets
-  the whole model path run without an endpoint.
 """
 
 from __future__ import annotations
@@ -24,13 +19,12 @@ from collections.abc import Callable, Iterator
 from typing import Protocol
 
 import pandas as pd
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import parse_list_literal
 from quarry.session import ensure_spark_checkpoint_dir
-from quarry.plans.mentions import INPUT_MARKER, INSTRUCTION, SYSTEM_TEXT, mention_prompts
+from quarry.plans.mentions import INSTRUCTION, SYSTEM_TEXT, mention_prompts
 
 REPLY_SCHEMA = "post_id string, reply string, error string"
 
@@ -78,59 +72,15 @@ class HttpChatClient:
         return payload["choices"][0]["message"]["content"]
 
 
-_WORD = regex.compile(r"[\p{L}\p{N}]+")
-
-
-class DictionaryResponder:
-    """Offline client answering with the dictionary's longest-match names as
-    a list literal, e.g. ``['star miner', 'kart rally']``."""
-
-    def __init__(self, alias_rows: list[tuple[str, str]]):
-        table: dict[tuple[str, ...], str] = {}
-        for alias, game in sorted(alias_rows):
-            key = tuple(_WORD.findall(alias.lower()))
-            if key and key not in table:
-                table[key] = game
-        self.table = table
-        self.longest = max((len(k) for k in table), default=0)
-
-    def complete(self, system: str, user: str) -> str:
-        text = user.split(INPUT_MARKER, 1)[1] if INPUT_MARKER in user else user
-        toks = _WORD.findall(text.lower())
-        names, i = [], 0
-        while i < len(toks):
-            for n in range(min(self.longest, len(toks) - i), 0, -1):
-                game = self.table.get(tuple(toks[i : i + n]))
-                if game is not None:
-                    names.append(game)
-                    i += n
-                    break
-            else:
-                i += 1
-        quoted = [f'"{g}"' if "'" in g else f"'{g}'" for g in names]
-        return "[" + ", ".join(quoted) + "]"
-
-
-def dictionary_responder_factory(aliases: DataFrame, max_rows: int = 200_000) -> Callable[[], ChatClient]:
-    """A factory building the responder in each task from a broadcast copy of
-    the alias dictionary, after checking that it is small enough to ship."""
-    n = aliases.count()
-    if n > max_rows:
-        raise ValueError(f"alias dictionary has {n} rows, over the {max_rows} that may be broadcast")
-    rows = [(r["alias"], r["game"]) for r in aliases.select("alias", "game").collect()]
-    shared = aliases.sparkSession.sparkContext.broadcast(rows)
-    return lambda: DictionaryResponder(shared.value)
-
-
 def call_model(
     prompts: DataFrame,
     client_factory: Callable[[], ChatClient],
     system: str = SYSTEM_TEXT,
     max_parallel_calls: int | None = None,
 ) -> DataFrame:
-    """``post_id, reply, error`` for ``post_id, prompt`` rows: one call each."""
-    if max_parallel_calls:
-        prompts = prompts.repartition(max_parallel_calls)
+    """``post_id, reply, error`` for ``post_id, prompt`` rows: one call each,
+    spread over ``max_parallel_calls`` tasks (by default one for each core)."""
+    prompts = prompts.repartition(max_parallel_calls or prompts.sparkSession.sparkContext.defaultParallelism)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 
 def _files(df: DataFrame, n_files: int | None) -> DataFrame:
-    """Fix the file count only when asked; otherwise keep the plan's layout."""
-    return df.coalesce(n_files) if n_files else df
+    """Fix the file count only when asked, without narrowing the work before it."""
+    return df.repartition(n_files) if n_files else df
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", n_files: int | None = None, header: bool = False) -> None:
@@ -39,9 +39,9 @@ def write_table(df: DataFrame, path: str) -> None:
 
 
 def write_partitioned(df: DataFrame, path: str, *columns: str) -> None:
-    """A Parquet table partitioned by ``columns``; each partition's files are
-    written by the tasks holding its rows, so nothing is gathered."""
-    df.write.mode("overwrite").partitionBy(*columns).parquet(path)
+    """A Parquet table partitioned by ``columns``.  Rows are dealt by these
+    columns first, so each partition has few files; large ones are split."""
+    df.hint("rebalance", *columns).write.mode("overwrite").partitionBy(*columns).parquet(path)
 
 
 def preview(df: DataFrame, n: int = 20, truncate: bool | int = False) -> None:

@@ -21,7 +21,7 @@ def snapshot_writer(base_path: str, fmt: str = "parquet", n_files: int | None =
     overwriting, e.g. the full result so far of a complete-mode aggregate."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        out = df.coalesce(n_files) if n_files else df
+        out = df.repartition(n_files) if n_files else df
         writer = out.write.mode("overwrite").format(fmt)
         if fmt == "csv":
             writer = writer.option("header", False)
@@ -50,6 +50,32 @@ def keyed_log_writer(path: str, transform: Callable[[DataFrame], DataFrame] | No
     return write
 
 
+def first_arrivals(write: BatchWriter, seen_path: str, key: str, time: str) -> BatchWriter:
+    """Hand on each row the first time its ``key`` arrives, however late.
+
+    Copies of a row share its ``time``, so a batch is compared only with the
+    keys that earlier batches stored for the days it holds itself.  Keys are
+    stored by day and batch id; a replayed batch ignores and rewrites its own.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.dropDuplicates([key]).withColumn("_day", F.coalesce(F.to_date(time), F.lit("1970-01-01").cast("date"))).persist()
+        try:
+            days = [r["_day"] for r in rows.select("_day").distinct().collect()]
+            kind = batch.schema[key].dataType.simpleString()
+            keys = rows.select(key, "_day", F.lit(batch_id).cast("bigint").alias("_batch"))
+            keys.limit(0).write.mode("append").partitionBy("_day", "_batch").parquet(seen_path)
+            seen = spark.read.schema(f"{key} {kind}, _day date, _batch bigint").parquet(seen_path)
+            earlier = seen.where(F.col("_day").isin(days) & (F.col("_batch") < batch_id)) if days else seen.limit(0)
+            write(rows.join(earlier.select(key), key, "left_anti").select(*batch.columns), batch_id)
+            keys.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_day", "_batch").parquet(seen_path)
+        finally:
+            rows.unpersist()
+
+    return run
+
+
 def jdbc_batch_writer(
     url: str,
     table: str,

@@ -16,16 +16,13 @@ def table_stream(
 ) -> DataFrame:
     """Stream the files of dataset ``name`` under ``root`` as they arrive.
 
-    New files named ``<name>.parquet`` or ``<name>-*.parquet`` dropped into
-    ``root`` are picked up by later micro-batches.
+    ``<name>.parquet`` and ``<name>-*.parquet`` may be files or folders of
+    part files; new ones are picked up by later micro-batches.
     """
-    reader = (
-        spark.readStream.schema(schemas.BY_NAME[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-    )
+    reader = spark.readStream.schema(schemas.BY_NAME[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    return reader.parquet(f"{root.rstrip('/')}/{name}{{,-*}}.parquet")
 
 
 def line_stream(spark: SparkSession, fmt: str = "text", path: str | None = None, **options) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.sources import schemas
@@ -11,9 +13,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, root: str | Callable[[str], DataFrame], name: str) -> DataFrame:
     """Read a dataset with its declared schema, so column pruning and filter
-    pushdown reach the Parquet scan and no footer sampling is needed."""
+    pushdown reach the Parquet scan and no footer sampling is needed.
+
+    ``root`` may also be a function that gives the dataset of a name.
+    """
+    if callable(root):
+        return root(name)
     schema = schemas.BY_NAME.get(name)
     reader = spark.read
     if schema is not None:

@@ -39,6 +39,11 @@ def typed_fields(lines: DataFrame, sep: str, schema: T.StructType) -> DataFrame:
     return lines.filter(has_field_count("value", sep, n)).select(*cols)
 
 
+def rejected_lines(lines: DataFrame, sep: str, n: int) -> DataFrame:
+    """Lines that do not have exactly ``n`` fields, with a ``reason``."""
+    return lines.where(~has_field_count("value", sep, n)).select("value", F.lit("field_count").alias("reason"))
+
+
 def read_quote_lines(spark: SparkSession, path: str) -> DataFrame:
     """Exchange quote lines: nine unquoted comma fields per line."""
     return typed_fields(read_lines(spark, path), ",", schemas.QUOTES)
@@ -52,14 +57,15 @@ def read_company_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_header_csv(
     spark: SparkSession, path: str, schema: T.StructType, sep: str = ","
 ) -> DataFrame:
-    """A CSV file with a header row, read with a declared schema."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("sep", sep)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    """A CSV file with a header row, read with a declared schema.
+
+    Times may be written as timestamps or as whole seconds since 1970.
+    """
+    times = [f.name for f in schema.fields if isinstance(f.dataType, T.TimestampType)]
+    as_read = T.StructType([T.StructField(f.name, T.StringType() if f.name in times else f.dataType) for f in schema.fields])
+    rows = spark.read.schema(as_read).option("header", True).option("sep", sep).option("mode", "PERMISSIVE").csv(path)
+    seconds = {name: F.when(F.col(name).rlike(r"^-?[0-9]+\z"), F.timestamp_seconds(F.col(name).try_cast("bigint"))) for name in times}
+    return rows.withColumns({name: F.coalesce(value, F.when(value.isNull(), F.col(name).try_cast("timestamp"))) for name, value in seconds.items()})
 
 
 def read_multiline_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

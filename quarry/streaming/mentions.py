@@ -1,7 +1,6 @@
 """Streaming mention jobs over a feed of forum posts.
 
-Posts are de-duplicated by ``post_id`` in the stream (state kept only until
-the watermark passes the post time plus ``dedup_delay``), and each
+Each post counts the first time its ``post_id`` arrives, however late, and each
 micro-batch is handed to ``foreachBatch``, where the batch extractor runs as
 an ordinary Spark job.  Everything a batch writes is keyed by its batch id
 and overwritten on replay, so a restarted query neither loses nor repeats
@@ -17,6 +16,8 @@ rows.  Write errors are not caught: they fail the batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,38 +26,40 @@ from quarry.operators.matching import DictionaryExtractor
 from quarry.plans import model as model_plans
 from quarry.plans.mentions import mention_rows
 from quarry.session import scratch_path
-from quarry.sinks.streams import keyed_log_writer
+from quarry.sinks.streams import BatchWriter, first_arrivals, keyed_log_writer
 from quarry.sources.streams import table_stream
 from quarry.sources.tables import read_table
 from quarry.streaming.runner import run_available, start
 
 
-def distinct_post_stream(posts: DataFrame, dedup_delay: str = "6 hours") -> DataFrame:
-    """Posts with content, each ``post_id`` once within the watermark."""
-    return (
-        posts.filter(F.col("content").isNotNull() & (F.col("content") != ""))
-        .withWatermark("created_at", dedup_delay)
-        .dropDuplicatesWithinWatermark(["post_id"])
-    )
+def posts_with_content(posts: DataFrame) -> DataFrame:
+    return posts.filter(F.col("content").isNotNull() & (F.col("content") != ""))
+
+
+def each_post_once(write: BatchWriter, checkpoint: str) -> BatchWriter:
+    return first_arrivals(write, f"{checkpoint}-seen", "post_id", "created_at")
 
 
 def start_mention_log(
     posts: DataFrame,
     extractor: DictionaryExtractor,
-    log_path: str,
+    log_path: str | None,
     checkpoint: str,
-    dedup_delay: str = "6 hours",
+    sink: Callable[..., BatchWriter] | None = None,
     processing_time: str | None = "10 seconds",
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Append each batch's mentions to the log under ``batch_id=<id>``."""
-    writer = keyed_log_writer(
-        log_path, lambda batch: mention_rows(batch, extractor).select("post_id", "position", "game")
-    )
+    """Append each batch's mentions to the log under ``batch_id=<id>``, or to
+    the writer that ``sink`` makes of the extraction."""
+
+    def extract(batch: DataFrame) -> DataFrame:
+        return mention_rows(batch, extractor).select("post_id", "position", "game")
+
+    writer = sink(transform=extract) if sink else keyed_log_writer(log_path, extract)
     return start(
-        distinct_post_stream(posts, dedup_delay),
+        posts_with_content(posts),
         checkpoint,
-        writer=writer,
+        writer=each_post_once(writer, checkpoint),
         processing_time=None if available_now else processing_time,
         available_now=available_now,
     )
@@ -79,7 +82,6 @@ def start_model_mention_log(
     client_factory,
     log_path: str,
     checkpoint: str,
-    dedup_delay: str = "6 hours",
     processing_time: str | None = "10 seconds",
     available_now: bool = False,
 ) -> StreamingQuery:
@@ -103,18 +105,16 @@ def start_model_mention_log(
         keyed_log_writer(f"{log_path}/mentions")(model_plans.parse_replies(stored), batch_id)
 
     return start(
-        distinct_post_stream(posts, dedup_delay),
+        posts_with_content(posts),
         checkpoint,
-        writer=write,
+        writer=each_post_once(write, checkpoint),
         processing_time=None if available_now else processing_time,
         available_now=available_now,
     )
 
 
-def stream_game_mentions_model_final(spark: SparkSession, root: str, client_factory=None) -> DataFrame:
+def stream_game_mentions_model_final(spark: SparkSession, root: str, client_factory) -> DataFrame:
     base = scratch_path(spark, "model_mention_log")
-    if client_factory is None:
-        client_factory = model_plans.dictionary_responder_factory(read_table(spark, root, "game_aliases"))
     q = start_model_mention_log(
         table_stream(spark, root, "posts"), client_factory, f"{base}/log", f"{base}/ckpt", available_now=True
     )
@@ -138,15 +138,14 @@ def start_hourly_counts(
     extractor: DictionaryExtractor,
     partials_path: str,
     checkpoint: str,
-    dedup_delay: str = "6 hours",
     processing_time: str | None = "10 seconds",
     available_now: bool = False,
 ) -> StreamingQuery:
     writer = keyed_log_writer(partials_path, lambda batch: hourly_partials(batch, extractor))
     return start(
-        distinct_post_stream(posts, dedup_delay),
+        posts_with_content(posts),
         checkpoint,
-        writer=writer,
+        writer=each_post_once(writer, checkpoint),
         processing_time=None if available_now else processing_time,
         available_now=available_now,
     )
@@ -225,7 +224,6 @@ def start_top_mentions(
     summary_path: str,
     checkpoint: str,
     capacity: int = 1000,
-    dedup_delay: str = "6 hours",
     processing_time: str | None = "10 seconds",
     available_now: bool = False,
 ) -> StreamingQuery:
@@ -243,14 +241,14 @@ def start_top_mentions(
         counts = mention_rows(batch, extractor).groupBy("game").agg(F.count("*").alias("cnt")).cache()
         try:
             summary = merge_summary(previous, counts, capacity)
-            summary.coalesce(1).write.mode("overwrite").parquet(f"{summary_path}/batch_{batch_id}")
+            summary.repartition(1).write.mode("overwrite").parquet(f"{summary_path}/batch_{batch_id}")
         finally:
             counts.unpersist()
 
     return start(
-        distinct_post_stream(posts, dedup_delay),
+        posts_with_content(posts),
         checkpoint,
-        writer=write,
+        writer=each_post_once(write, checkpoint),
         processing_time=None if available_now else processing_time,
         available_now=available_now,
     )

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.plans import tweets as plans
 from quarry.session import scratch_path
-from quarry.sinks.streams import snapshot_writer
+from quarry.sinks.streams import first_arrivals, keyed_log_writer, snapshot_writer
 from quarry.sources.streams import table_stream
 from quarry.sources.text import parse_tweet_lines
 from quarry.streaming.runner import run_available, start
@@ -104,24 +104,19 @@ def likes_per_window_watermarked_final(spark: SparkSession, root: str, delay: st
 
 
 def start_ingest(
-    stream: DataFrame, out_dir: str, checkpoint_dir: str, dedup_delay: str = "24 hours", **trigger
+    stream: DataFrame, out_dir: str, checkpoint_dir: str, **trigger
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Land the feed: distinct tweets to ``<out>/tweets``, rows whose time does
     not parse to ``<out>/quarantine``.
 
-    De-duplication keeps a tweet id in state only until the watermark passes
-    its event time plus ``dedup_delay``, so state stays bounded; the file
-    sink's commit log makes each row land exactly once across restarts.
+    A tweet lands the first time its id arrives, however late.  Batches are
+    keyed by their id and overwritten on replay, so each row lands exactly once.
     """
     typed = plans.typed_tweets(stream)
-    good = (
-        typed.filter(F.col("created_ts").isNotNull())
-        .withWatermark("created_ts", dedup_delay)
-        .dropDuplicatesWithinWatermark(["tweet_id"])
-        .select(*plans.TYPED_COLUMNS)
-    )
+    good = typed.filter(F.col("created_ts").isNotNull()).select(*plans.TYPED_COLUMNS)
+    land = first_arrivals(keyed_log_writer(f"{out_dir}/tweets"), f"{checkpoint_dir}/seen", "tweet_id", "created_ts")
     bad = typed.filter(F.col("created_ts").isNull()).select(*[c for c in stream.columns])
-    q1 = start(good, f"{checkpoint_dir}/tweets", fmt="parquet", path=f"{out_dir}/tweets", **trigger)
+    q1 = start(good, f"{checkpoint_dir}/tweets", writer=land, **trigger)
     q2 = start(bad, f"{checkpoint_dir}/quarantine", fmt="parquet", path=f"{out_dir}/quarantine", **trigger)
     return q1, q2
 
@@ -131,6 +126,7 @@ def ingest_tweets_final(spark: SparkSession, root: str) -> DataFrame:
     q1, q2 = start_ingest(table_stream(spark, root, "tweets"), f"{base}/out", f"{base}/checkpoint", available_now=True)
     run_available(q1)
     run_available(q2)
-    return spark.read.schema(
-        "tweet_id bigint, created_ts timestamp, likes bigint, source string, tweet string, sentiment string"
+    landed = spark.read.schema(
+        "tweet_id bigint, created_ts timestamp, likes bigint, source string, tweet string, sentiment string, batch_id bigint"
     ).parquet(f"{base}/out/tweets")
+    return landed.drop("batch_id")

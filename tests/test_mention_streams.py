@@ -15,6 +15,7 @@ from quarry.sources.streams import table_stream
 from quarry.streaming import mentions as sm
 from quarry.streaming.runner import run_available
 from tests import mentionref
+from tests.responder import dictionary_responder_factory
 
 
 def _found(root):
@@ -125,8 +126,9 @@ def test_model_path_keeps_failures(spark):
 @pytest.mark.parametrize("which", ["sf", "odd"])
 def test_offline_model_agrees_with_dictionary(spark, request, which):
     root = request.getfixturevalue(which)
-    got = {(r.post_id, r.position, r.game) for r in queries.extract_game_mentions_model(spark, root).collect() if r.error is None}
+    factory = dictionary_responder_factory(spark.read.parquet(f"{root}/game_aliases.parquet"))
+    got = {(r.post_id, r.position, r.game) for r in model.model_mentions(spark.read.parquet(f"{root}/posts.parquet"), factory).collect() if r.error is None}
     exp = {tuple(r) for r in queries.extract_game_mentions(spark, root).collect()}
     assert got == exp
-    streamed = {(r.post_id, r.position, r.game) for r in queries.stream_game_mentions_model(spark, root).collect() if r.error is None}
+    streamed = {(r.post_id, r.position, r.game) for r in sm.stream_game_mentions_model_final(spark, root, factory).collect() if r.error is None}
     assert streamed == exp

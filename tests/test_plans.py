@@ -15,7 +15,7 @@ JOBS = sorted(
 
 # Jobs that may evaluate Python: report formatting, the packing scan and
 # the model client.
-PYTHON_ALLOWED = {"growth_report_lines", "prompt_packing", "extract_game_mentions_model", "stream_game_mentions_model"}
+PYTHON_ALLOWED = {"growth_report_lines", "prompt_packing"}
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 BAD_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
