@@ -70,7 +70,7 @@ FOUND = "n_licences long, licence string, score double, passages array<struct<li
 
 def bigrams(text: str) -> np.ndarray:
     cut = words.split(pa.array([text]), words.ALPHANUMERIC_WORDS)
-    return np.unique(words.windows(cut, 2)[0])
+    return words.windows(cut, 2)[0]
 
 
 def best_passages(places: np.ndarray, size: int, least: float) -> Iterator[tuple[int, int, float]]:

@@ -42,11 +42,15 @@ def parcels(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds, strict=True)], ["bucket", "segment", "kind", "data"])
 
 
+def prefix_sizes(window: int) -> list[int]:
+    return [size for size in PREFIXES if size < window]
+
+
 def suffix_prefixes(cut: words.Words, window: int, bins: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """For each suffix of at least `window` words: its first words' hash, and the bin of its prefix of each length."""
     hashes, starts = words.windows(cut, window)
     found = []
-    for size in PREFIXES:
+    for size in prefix_sizes(window):
         every = cut.hashes if size == 1 else words.runs_of(cut, size)
         found.append((words.mix(every[starts]) % np.uint64(bins)).astype(np.int64) if len(starts) else np.zeros(0, dtype=np.int64))
     return hashes, found
@@ -55,8 +59,10 @@ def suffix_prefixes(cut: words.Words, window: int, bins: int) -> tuple[np.ndarra
 def common_prefixes(documents: DataFrame, window: int, bins: int, most: int) -> list[np.ndarray]:
     """For each prefix length, which bins hold more than `most` suffixes of the whole corpus."""
 
+    levels = len(prefix_sizes(window))
+
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(PREFIXES), bins), dtype=np.int64)
+        counts = np.zeros((levels, bins), dtype=np.int64)
         for batch in batches:
             for some in words.slices(batch, "text"):
                 _, prefixes = suffix_prefixes(words.split(some["text"], words.PLAIN_WORDS), window, bins)
@@ -66,16 +72,16 @@ def common_prefixes(documents: DataFrame, window: int, bins: int, most: int) ->
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts.ravel()[cells])], ["cell", "suffixes"])
 
     counts = documents.select("text").mapInArrow(tally, "cell long, suffixes long").groupBy("cell").agg(F.sum("suffixes").alias("suffixes"))
-    common = np.zeros(len(PREFIXES) * bins, dtype=bool)
-    # No more than len(PREFIXES) * suffixes / most cells can be so common.
+    common = np.zeros(levels * bins, dtype=bool)
+    # No more than levels * suffixes / most cells can be so common.
     common[[r["cell"] for r in counts.where(F.col("suffixes") > most).select("cell").collect()]] = True
-    return list(common.reshape(len(PREFIXES), bins))
+    return list(common.reshape(levels, bins))
 
 
 def subtree_of(hashes: np.ndarray, prefixes: list[np.ndarray], common: list[np.ndarray], bins: int) -> np.ndarray:
     """The subtree of each suffix: that of its shortest prefix that is not too common."""
-    tree = len(PREFIXES) * bins + (words.mix(hashes) % np.uint64(bins)).astype(np.int64)
-    for level in range(len(PREFIXES) - 1, -1, -1):
+    tree = len(prefixes) * bins + (words.mix(hashes) % np.uint64(bins)).astype(np.int64)
+    for level in range(len(prefixes) - 1, -1, -1):
         which = prefixes[level]
         tree = np.where(common[level][which], tree, level * bins + which)
     return tree
