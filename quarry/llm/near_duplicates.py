@@ -73,7 +73,8 @@ def send_shingles(documents: DataFrame, size: int, buckets: int) -> DataFrame:
     """Parcels of entries for the buckets, and one parcel with each segment's own data."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
+        own = TaskContext.get().partitionId()
+        number = own << 32
         for batch in batches:
             for at in range(0, len(batch), SEGMENT_ROWS):
                 for some in words.slices(batch.slice(at, SEGMENT_ROWS), "text", SEGMENT_BYTES):
@@ -82,7 +83,7 @@ def send_shingles(documents: DataFrame, size: int, buckets: int) -> DataFrame:
                     begins, lengths = runs(entries & HASH_BITS)
                     shared = np.repeat(lengths > 1, lengths)
                     docs = np.concatenate([some["doc_id"].to_numpy(), counts]).astype("<i8")
-                    rows = [(number % buckets, number, "documents", docs.tobytes(), None), (number % buckets, number, "shared", entries[shared].tobytes(), None)]
+                    rows = [(own % buckets, number, "documents", docs.tobytes(), None), (own % buckets, number, "shared", entries[shared].tobytes(), None)]
                     once = np.where(lengths > 1, entries[begins] | MANY, entries[begins])
                     edges = np.searchsorted(once, (np.arange(1, buckets) * ((1 << 64) // buckets)).astype(np.uint64))
                     for bucket, (a, b) in enumerate(zip([0, *edges], [*edges, len(once)], strict=True)):
@@ -90,7 +91,7 @@ def send_shingles(documents: DataFrame, size: int, buckets: int) -> DataFrame:
                             many = lengths[a:b][lengths[a:b] > 1].astype("<u4")
                             rows.append((bucket, number, "entries", once[a:b].tobytes(), many.tobytes()))
                     yield parcels(rows)
-                    number += 1
+                    number, own = number + 1, own + 1
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(send, PARCEL)
 

@@ -106,7 +106,8 @@ def send_suffixes(documents: DataFrame, window: int, buckets: int, common: list[
     shared = documents.sparkSession.sparkContext.broadcast(common)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
+        own = TaskContext.get().partitionId()
+        number = own << 32
         for batch in batches:
             for segment in words.slices(batch, "text", SEGMENT_BYTES):
                 found, homes = [], []
@@ -123,10 +124,10 @@ def send_suffixes(documents: DataFrame, window: int, buckets: int, common: list[
                 marked, home = hashes[begins] & ~np.uint64(1) | again.astype(np.uint64), home[begins]
                 order = np.argsort(home, kind="stable")
                 edges = np.searchsorted(home[order], np.arange(buckets + 1))
-                rows = [(number % buckets, number, "texts", packed(segment))]
+                rows = [(own % buckets, number, "texts", packed(segment))]
                 rows += [(b, number, "suffixes", marked[order[edges[b] : edges[b + 1]]].tobytes()) for b in range(buckets) if edges[b + 1] > edges[b]]
                 yield parcels(rows)
-                number += 1
+                number, own = number + 1, own + 1
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(send, PARCEL)
 
