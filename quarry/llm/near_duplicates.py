@@ -183,6 +183,19 @@ def drawn_by_hash(column: str, times: int) -> list[Column]:
     return [F.min(F.struct(F.xxhash64(column, F.lit(i)), column))[column] for i in range(times)]
 
 
+def first_common(heads: DataFrame) -> DataFrame:
+    """A row for each `token` of the prefixes, without those that bring no new pairs.
+
+    Where all groups with a shingle also have the same one before it, as in a
+    passage that many documents share, they already meet at that one.
+    """
+    before = F.transform("prefix", lambda x, i: F.struct(x.alias("token"), F.when(i > 0, F.get("prefix", i - 1)).alias("before")))
+    rows = stored(heads.select("group", "_rare", F.explode(before).alias("_t")).select("group", "_rare", "_t.*"), "ordered")
+    same = (F.count("before") == F.count("*")) & (F.min("before") == F.max("before"))
+    needed = rows.groupBy("token").agg(same.alias("_same"), F.count("*").alias("_rows")).where("_rows > 1 and not coalesce(_same, false)")
+    return rows.join(needed.select("token"), "token").drop("before")
+
+
 def mixed_components(members: DataFrame, tokens: DataFrame, components: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Documents with the component they are `at`, and the shingles that groups of several components share."""
     joined = stored(components.withColumnRenamed("vertex", "doc_id"), "joined")
@@ -219,7 +232,7 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     members = stored(sets.select("doc_id", prefix.alias("_prefix")).join(named, "_prefix").select("doc_id", "group"), "groups")
     rare = (F.col("n_shingles") - F.size("shingles")) / F.col("n_shingles")
     heads = sets.join(members.where("doc_id = group").select("doc_id"), "doc_id")
-    tokens = stored(heads.select(F.col("doc_id").alias("group"), "n_shingles", rare.alias("_rare"), F.explode("prefix").alias("token")), "prefixes")
+    tokens = stored(first_common(heads.select(F.col("doc_id").alias("group"), rare.alias("_rare"), "prefix")), "prefixes")
 
     # Leaders of a shingle: the document with fewest shingles of its own, and three drawn by hash.
     leaders = tokens.groupBy("token").agg(F.array_distinct(F.array(F.min(F.struct("_rare", "group"))["group"], *drawn_by_hash("group", 3))).alias("_leaders"), F.count("*").alias("_rows"))
