@@ -229,7 +229,7 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     # Documents with the same prefix and size are one group, named by its smallest document.
     prefix = F.struct("n_shingles", F.xxhash64("prefix"), F.hash("prefix"))
     named = sets.groupBy(prefix.alias("_prefix")).agg(F.min("doc_id").alias("group"))
-    members = stored(sets.select("doc_id", prefix.alias("_prefix")).join(named, "_prefix").select("doc_id", "group"), "groups")
+    members = stored(sets.select("doc_id", "n_shingles", prefix.alias("_prefix")).join(named, "_prefix").select("doc_id", "n_shingles", "group"), "groups")
     rare = (F.col("n_shingles") - F.size("shingles")) / F.col("n_shingles")
     heads = sets.join(members.where("doc_id = group").select("doc_id"), "doc_id")
     tokens = stored(first_common(heads.select(F.col("doc_id").alias("group"), rare.alias("_rare"), "prefix")), "prefixes")
@@ -254,13 +254,15 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     placed, where = mixed_components(members, tokens, connected_components(names, links))
     others = where.select("token", F.col("at").alias("other")).distinct()
     visits = where.join(others, "token").where(F.col("at") < F.col("other")).select("group", "at", "other").distinct()
-    visitors = placed.select(F.col("doc_id").alias("src"), "group", F.struct("_size", "component").alias("at"))
-    hosts = placed.select(F.col("doc_id").alias("dst"), F.col("component").alias("_host"))
+    visitors = placed.select(F.col("doc_id").alias("src"), F.col("n_shingles").alias("_n"), "group", F.struct("_size", "component").alias("at"))
+    hosts = placed.select(F.col("doc_id").alias("dst"), F.col("n_shingles").alias("_m"), F.col("component").alias("_host"))
     within = where.groupBy("group").agg(F.count_distinct("at").alias("_parts")).where("_parts > 1").select("group")
-    apart = placed.join(within, "group").select(F.col("doc_id").alias("src"), "group", F.struct("_size", "component").alias("at"))
-    same = apart.join(apart.select("group", F.col("at").alias("other")).distinct(), "group").where(F.col("at") < F.col("other")).select("src", "other")
-    visiting = visitors.join(visits, ["group", "at"]).select("src", "other").unionByName(same).distinct()
-    pairs = visiting.select("src", F.col("other.component").alias("_host")).join(hosts, "_host").select("src", "dst")
+    apart = placed.join(within, "group").select(F.col("doc_id").alias("src"), F.col("n_shingles").alias("_n"), "group", F.struct("_size", "component").alias("at"))
+    same = apart.join(apart.select("group", F.col("at").alias("other")).distinct(), "group").where(F.col("at") < F.col("other")).select("src", "_n", "other")
+    visiting = visitors.join(visits, ["group", "at"]).select("src", "_n", "other").unionByName(same).distinct()
+    guests = visiting.select("src", "_n", F.col("other.component").alias("_guest_of"))
+    alike = F.greatest("_n", "_m") * percent <= F.least("_n", "_m") * 100
+    pairs = guests.join(hosts, (F.col("_guest_of") == F.col("_host")) & alike).select("src", "dst")
     more = stored(verified(pairs, sets, percent), "links")
 
     linked = links.unionByName(more).unionByName(copies.where("src != dst"))
