@@ -270,7 +270,7 @@ def plan_sequences(counts: np.ndarray, capacity: int) -> Counter[tuple[int, ...]
     solution = solve_configurations(left, capacity)
     for config, amount in sorted(solution.items(), key=lambda x: (-x[1], x[0])):
         kinds, times = np.unique(config, return_counts=True)
-        whole = int(min(np.ceil(amount - 1e-9), (left[kinds] // times).min()))
+        whole = int(min(np.ceil(amount - 1e-9) - 1, (left[kinds] // times).min()))
         if whole > 0:
             plan[config] += whole
             left[kinds] -= whole * times
@@ -290,7 +290,7 @@ def places(plan: Counter[tuple[int, ...]]) -> pd.DataFrame:
             rows.append((length, times, sequence, offset))
             offset += length
         sequence += times
-    table = pd.DataFrame(rows, columns=["length", "times", "sequence_id", "offset"]).sort_values(["length", "sequence_id", "offset"])
+    table = pd.DataFrame(rows, columns=["length", "times", "sequence_id", "offset"], dtype="int64").sort_values(["length", "sequence_id", "offset"])
     table["rank"] = table.groupby("length")["times"].cumsum() - table["times"]
     return table[["length", "rank", "sequence_id", "offset"]].reset_index(drop=True)
 
