@@ -39,6 +39,8 @@ LEAST_BUCKETS = 256
 #: An entry holds 48 bits of a shingle's hash and 16 bits for the document within its segment.
 HASH_BITS = np.uint64(0xFFFF_FFFF_FFFF_0000)
 MANY = np.uint64(0xFFFF)
+#: Members of a component that a document apart from it meets before it meets all within reach.
+HOSTS = 64
 PARCEL = "bucket int, segment long, kind string, entries binary, counts binary"
 SETS = "doc_id long, n_shingles long, shingles array<long>, prefix array<long>"
 
@@ -169,6 +171,16 @@ def shingle_sets(documents: DataFrame, size: int, percent: int) -> DataFrame:
     return stored(returned.groupBy("segment").applyInArrow(ordered_sets(percent), SETS), "shingles")
 
 
+def reach(percent: int) -> Column:
+    """The most shingles that a similar document can have.
+
+    Only repeated shingles can be shared, so a document with many of its own
+    reaches only smaller ones.  Of two similar documents each reaches the
+    other, and the smaller one reaches its own size.
+    """
+    return F.floor(((100 + percent) * F.size("shingles") - percent * F.col("n_shingles")) / percent)
+
+
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those pairs (src, dst) whose sets are similar enough."""
     one = sets.select(F.col("doc_id").alias("src"), F.col("n_shingles").alias("_n"), F.col("shingles").alias("_s"))
@@ -197,11 +209,17 @@ def first_common(heads: DataFrame) -> DataFrame:
 
 
 def mixed_components(members: DataFrame, tokens: DataFrame, components: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Documents with the component they are `at`, and the shingles that groups of several components share."""
+    """Documents with the component they are `at`, and the shingles that groups of several components share.
+
+    The latter have a row for up to `HOSTS` documents (`doc`) of each group's part of a component, with the furthest
+    `reach` of those that it stands for.  Documents of one group share its prefix, so a group counts as a shingle too.
+    """
     joined = stored(components.withColumnRenamed("vertex", "doc_id"), "joined")
     sizes = joined.groupBy("component").agg(F.count("*").alias("_size"))
     placed = stored(members.join(joined, "doc_id").join(sizes, "component"), "placed")
-    where = tokens.select("group", "token").join(placed, "group").select("token", "group", F.struct("_size", "component").alias("at")).distinct()
+    parts = placed.groupBy("group", "n_shingles", F.struct("_size", "component").alias("at"), F.pmod(F.xxhash64("doc_id"), F.lit(HOSTS))).agg(F.max("reach").alias("reach"), F.min("doc_id").alias("doc"))
+    own = members.where("doc_id != group").select("group", (-1 - F.col("group")).alias("token")).distinct()
+    where = tokens.select("group", "token").unionByName(own).join(parts.select("group", "n_shingles", "at", "reach", "doc"), "group")
     mixed = where.groupBy("token").agg(F.min("at").alias("_low"), F.max("at").alias("_high")).where("_low != _high").select("token")
     return placed, stored(where.join(mixed, "token"), "mixed")
 
@@ -229,7 +247,8 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     # Documents with the same prefix and size are one group, named by its smallest document.
     prefix = F.struct("n_shingles", F.xxhash64("prefix"), F.hash("prefix"))
     named = sets.groupBy(prefix.alias("_prefix")).agg(F.min("doc_id").alias("group"))
-    members = stored(sets.select("doc_id", "n_shingles", prefix.alias("_prefix")).join(named, "_prefix").select("doc_id", "n_shingles", "group"), "groups")
+    sized = sets.select("doc_id", "n_shingles", reach(percent).alias("reach"), prefix.alias("_prefix"))
+    members = stored(sized.join(named, "_prefix").drop("_prefix"), "groups")
     rare = (F.col("n_shingles") - F.size("shingles")) / F.col("n_shingles")
     heads = sets.join(members.where("doc_id = group").select("doc_id"), "doc_id")
     tokens = stored(first_common(heads.select(F.col("doc_id").alias("group"), rare.alias("_rare"), "prefix")), "prefixes")
@@ -245,24 +264,26 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     names = sets.select(F.col("doc_id").alias("vertex"))
     placed, where = mixed_components(members, tokens, connected_components(names, links))
     largest = where.groupBy("token").agg(F.max("at").alias("_largest"))
-    hosts = where.join(largest, "token").where("at = _largest").groupBy("token").agg(F.array_distinct(F.array(*drawn_by_hash("group", 12))).alias("_leaders"))
-    guests = where.join(largest, "token").where("at != _largest").select("token", "group").join(hosts, "token")
-    stars = guests.select(F.col("group").alias("src"), "_leaders").distinct().select("src", F.explode("_leaders").alias("dst")).distinct()
+    drawn = where.join(largest, "token").where("at = _largest").groupBy("token", F.pmod(F.xxhash64("doc"), F.lit(HOSTS))).agg(F.min("doc").alias("_host"))
+    hosts = drawn.groupBy("token").agg(F.sort_array(F.collect_list("_host")).alias("_leaders"))
+    guests = where.join(largest, "token").where("at != _largest").select("token", "doc").join(hosts, "token")
+    stars = guests.select(F.col("doc").alias("src"), "_leaders").distinct().select("src", F.explode("_leaders").alias("dst")).distinct()
     links = stored(links.unionByName(verified(stars, sets, percent)), "links")
 
-    # What is apart after that: each document of the smaller component against all members of the larger one.
+    # What is apart after that: documents against the members of other components within reach.
+    # The smaller of two similar documents reaches its own size, so components without such a document need no visits
+    # but from those that have one; two documents that both do not are never compared.
     placed, where = mixed_components(members, tokens, connected_components(names, links))
-    others = where.select("token", F.col("at").alias("other")).distinct()
-    visits = where.join(others, "token").where(F.col("at") < F.col("other")).select("group", "at", "other").distinct()
-    visitors = placed.select(F.col("doc_id").alias("src"), F.col("n_shingles").alias("_n"), "group", F.struct("_size", "component").alias("at"))
-    hosts = placed.select(F.col("doc_id").alias("dst"), F.col("n_shingles").alias("_m"), F.col("component").alias("_host"))
-    within = where.groupBy("group").agg(F.count_distinct("at").alias("_parts")).where("_parts > 1").select("group")
-    apart = placed.join(within, "group").select(F.col("doc_id").alias("src"), F.col("n_shingles").alias("_n"), "group", F.struct("_size", "component").alias("at"))
-    same = apart.join(apart.select("group", F.col("at").alias("other")).distinct(), "group").where(F.col("at") < F.col("other")).select("src", "_n", "other")
-    visiting = visitors.join(visits, ["group", "at"]).select("src", "_n", "other").unionByName(same).distinct()
-    guests = visiting.select("src", "_n", F.col("other.component").alias("_guest_of"))
-    alike = F.greatest("_n", "_m") * percent <= F.least("_n", "_m") * 100
-    pairs = guests.join(hosts, (F.col("_guest_of") == F.col("_host")) & alike).select("src", "dst")
+    full = F.col("reach") >= F.col("n_shingles")
+    others = where.groupBy("token", F.col("at").alias("other")).agg(F.min("n_shingles").alias("_least"), F.max("reach").alias("_most"), F.max(full).alias("_full"))
+    near = (F.col("at") != F.col("other")) & (F.col("reach") >= F.col("_least")) & (F.col("n_shingles") <= F.col("_most"))
+    once = ~full | (F.col("at") < F.col("other"))
+    visits = where.join(others.where("_full").drop("_full"), "token").where(near & once).select("group", "at", "other").distinct()
+    visitors = placed.select("group", F.struct("_size", "component").alias("at"), F.col("doc_id").alias("src"), F.col("n_shingles").alias("_n"), F.col("reach").alias("_to"))
+    hosts = placed.select(F.col("doc_id").alias("dst"), F.col("n_shingles").alias("_m"), F.col("reach").alias("_back"), F.col("component").alias("_host"))
+    guests = visitors.join(visits, ["group", "at"]).select("src", "_n", "_to", F.col("other.component").alias("_guest_of")).distinct()
+    within = (F.col("_to") >= F.col("_m")) & (F.col("_back") >= F.col("_n"))
+    pairs = guests.join(hosts, (F.col("_guest_of") == F.col("_host")) & within).select("src", "dst")
     more = stored(verified(pairs, sets, percent), "links")
 
     linked = links.unionByName(more).unionByName(copies.where("src != dst"))
