@@ -56,15 +56,15 @@ SPELLED_DIGITS = (
 DIGIT_OF = {word: str(i) for line in SPELLED_DIGITS for i, word in enumerate(line.split())}
 
 SPELLED = "|".join(sorted(DIGIT_OF, key=len, reverse=True))
+#: Nothing here begins inside a word or a run of white space, so the first line skips these places.
 DISGUISE = re.compile(
+    r"(?!\B\w|(?<=\s)\s)(?:"
     rf"(?P<at>\s*[(\[{{<]\s*(?:at|@)\s*[)\]}}>]\s*|\s+at\s+(?=[\w-]+(?:\s+dot\s+|\s*[(\[{{<]\s*(?:dot|\.)\s*[)\]}}>])))"
     r"|(?P<dot>\s*[(\[{<]\s*(?:dot|\.)\s*[)\]}>]\s*|\s+dot\s+)"
     rf"|(?P<plus>\bplus\s+(?=[0-9]|(?:{SPELLED})\b))"
-    rf"|\b(?P<digit>{SPELLED})\b",
+    rf"|\b(?P<digit>{SPELLED})\b)",
     re.IGNORECASE,
 )
-BRACKETED = re.compile(r"[(\[{<]\s*(?:at|dot|@|\.)\s*[)\]}>]", re.IGNORECASE)
-DIGIT_RUN = re.compile(rf"\b(?:{SPELLED})[\s-]+(?:{SPELLED})[\s-]+(?:{SPELLED})\b")
 DIGIT = re.compile("[0-9]")
 NOT_ASCII = re.compile(r"[^\x00-\x7f]")
 
@@ -119,14 +119,6 @@ def plain_spans(text: str) -> dict[str, list[Span]]:
     }
 
 
-def is_disguised(text: str) -> bool:
-    """Cheap test for texts in which rewriting words could bring out an identifier."""
-    lower = text.lower()
-    if " dot " in lower or BRACKETED.search(lower):
-        return True
-    return not DIGIT_OF.keys().isdisjoint(lower.replace("-", " ").split()) and DIGIT_RUN.search(lower) is not None
-
-
 @dataclass
 class Normalised:
     """A text with replacements, each known by its place in the result and in the source."""
@@ -185,10 +177,8 @@ def find_spans(text: str) -> tuple[dict[str, list[Span]], dict[str, list[Span]]]
         found["card"].update(cards(text, CARD_SHAPE))
         found["phone"].update(phones(text, PHONE_SHAPE))
     letters = rewrite(text, plain_characters(text)) if not text.isascii() else Normalised(text, [])
-    copies = [letters] if letters.places else []
-    if is_disguised(letters.text):
-        copies.append(rewrite(letters.text, plain_words(letters.text)))
-    for copy in copies:
+    written_out = rewrite(letters.text, plain_words(letters.text))
+    for copy in (x for x in (letters, written_out) if x.places):
         more = plain_spans(copy.text)
         for kind, spans in more.items():
             for start, end in spans:

@@ -112,6 +112,9 @@ def test_personal_data_plain_and_disguised():
         "jоhn@exаmple.com": [("email", "jоhn@exаmple.com")],
         "host 192[.]168[.]1[.]10, not 300.1.1.1": [("ip", "192[.]168[.]1[.]10")],
         "plus one five five five one two three four five six seven": [("phone", "plus one five five five one two three four five six seven")],
+        "plus 49 171 2345678": [("phone", "plus 49 171 2345678")],
+        "+1 269 five five 5 3296": [("phone", "+1 269 five five 5 3296")],
+        "jo at example\ndot\ncom": [("email", "jo at example\ndot\ncom")],
         "4111 1111 1111 1111 but not 4111 1111 1111 1112": [("card", "4111 1111 1111 1111")],
         "+1 (269) 555-3296 4111111111111111": [("card", "4111111111111111"), ("phone", "+1 (269) 555-3296")],
         "I was at example.com at noon, one or two of us": [],
