@@ -32,11 +32,13 @@ def hashed_ngrams(texts: list[str], sizes: tuple[int, ...], buckets: int) -> Ite
     """For each n-gram size: the bucket of every n-gram in the texts, and where each text's begin.
 
     Letters count in lower case, anything else as a space; n-grams of spaces
-    alone are left out.  Each text is read with a space on either side.
+    alone are left out.  Each text is read with so many spaces on either side
+    that no n-gram holds letters of two texts.
     """
-    joined = "".join(f" {t} " for t in texts)
+    pad = " " * (max(sizes) - 1)
+    joined = "".join(f"{pad}{t}{pad}" for t in texts)
     codes = letters()[np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)].astype(np.uint64)
-    begins = np.concatenate([[0], np.cumsum([len(t) + 2 for t in texts])])
+    begins = np.concatenate([[0], np.cumsum([len(t) + 2 * len(pad) for t in texts])])
     filled = np.concatenate([[0], np.cumsum(codes != 0x20)])
     for size in sizes:
         n = max(0, len(codes) - size + 1)
@@ -44,7 +46,6 @@ def hashed_ngrams(texts: list[str], sizes: tuple[int, ...], buckets: int) -> Ite
         for k in range(size):
             mixed = mixed * np.uint64(0x100000001B3) + codes[k : n + k]
         at = np.flatnonzero(filled[size : n + size] > filled[:n])
-        # An n-gram over the seam of two texts has a space in it and counts for the text it begins in.
         yield (words.mix(mixed[at]) % np.uint64(buckets)).astype(np.int64), np.searchsorted(at, begins)
 
 

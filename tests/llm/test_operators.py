@@ -141,6 +141,10 @@ def test_language_of_held_out_texts(spark):
     assert all(r["lang"] == r["lang_pred"] and 0 <= r["score"] <= 1 for r in found)
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 !?")], "doc_id long, text string")
     assert {(r["lang_pred"], r["score"]) for r in languages.identify(odd, model).collect()} == {("und", 0.0)}
+    mixed = spark.createDataFrame([(1, None), (2, "the fox"), (3, ""), (4, "der Fuchs"), (5, "12 !?"), (6, "the fox")], "doc_id long, text string").coalesce(1)
+    found = {r["doc_id"]: (r["lang_pred"], r["score"]) for r in languages.identify(mixed, model).collect()}
+    assert found[1] == found[3] == found[5] == ("und", 0.0)
+    assert [found[i][0] for i in (2, 4, 6)] == ["en", "de", "en"] and found[2][1] == pytest.approx(found[6][1])
     assert languages.train(table.limit(0)).predict(["text"])[0] == ["und"]
 
 
