@@ -3,12 +3,18 @@
 Words are compared in lower case without punctuation.  A passage matches a
 template by the Dice coefficient of their bigrams, and two bigram lists can
 only be similar enough if their sizes are close: for each template, only
-passages within these bounds around its own bigrams are compared.
+passages within these bounds around its own bigrams are compared.  Close
+licences differ in a few words only, so a passage must also hold the same
+telling words as the template, such as "Lesser" or the version.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import lru_cache
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +26,39 @@ WARRANTY = (
     "The software is provided \"as is\", without warranty of any kind, express or implied, including but not limited to "
     "the warranties of merchantability, fitness for a particular purpose and noninfringement."
 )
-#: Notices by which texts state their licence, by SPDX identifier.
+BSD_OPENING = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+BSD_CLAUSES = (
+    ": Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+    "following disclaimer in the documentation and/or other materials provided with the distribution. "
+)
+BSD_ADVERTISING = (
+    "All advertising materials mentioning features or use of this software must display the following acknowledgement: This "
+    "product includes software developed by the organization. "
+)
+BSD_NAMES = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission. "
+)
+BSD_WARRANTY = (
+    "This software is provided by the copyright holders and contributors \"as is\" and any express or implied warranties, "
+    "including, but not limited to, the implied warranties of merchantability and fitness for a particular purpose are "
+    "disclaimed. In no event shall the copyright holder or contributors be liable for any direct, indirect, incidental, special, "
+    "exemplary, or consequential damages (including, but not limited to, procurement of substitute goods or services; loss of "
+    "use, data, or profits; or business interruption) however caused and on any theory of liability, whether in contract, strict "
+    "liability, or tort (including negligence or otherwise) arising in any way out of the use of this software, even if advised "
+    "of the possibility of such damage."
+)
+ISC_GRANT = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+ISC_WARRANTY = (
+    ". The software is provided \"as is\" and the author disclaims all warranties with regard to this software including all "
+    "implied warranties of merchantability and fitness. In no event shall the author be liable for any special, direct, indirect, "
+    "or consequential damages or any damages whatsoever resulting from loss of use, data or profits, whether in an action of "
+    "contract, negligence or other tortious action, arising out of or in connection with the use or performance of this software."
+)
+GNU = (("GPL-1.0", "", "1"), ("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"), ("LGPL-2.0", "Library ", "2"), ("LGPL-2.1", "Lesser ", "2.1"), ("LGPL-3.0", "Lesser ", "3"), ("AGPL-3.0", "Affero ", "3"))
+CREATIVE_COMMONS = (("", ""), ("-SA", "-ShareAlike"), ("-NC", "-NonCommercial"), ("-NC-SA", "-NonCommercial-ShareAlike"), ("-ND", "-NoDerivatives"), ("-NC-ND", "-NonCommercial-NoDerivatives"))
+#: Notices by which texts state their licence, by SPDX identifier.  List numbers are left out: a number is a version.
 TEMPLATES: tuple[tuple[str, str], ...] = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -38,32 +76,69 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with "
         "the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    (
-        "GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    ),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
     (
         "MPL-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
         "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
     ),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0."),
+    ("LicenseRef-BSD", BSD_OPENING),
+    ("BSD-2-Clause", BSD_OPENING + BSD_CLAUSES + BSD_WARRANTY),
+    ("BSD-3-Clause", BSD_OPENING + BSD_CLAUSES + BSD_NAMES + BSD_WARRANTY),
+    ("BSD-4-Clause", BSD_OPENING + BSD_CLAUSES + BSD_ADVERTISING + BSD_NAMES + BSD_WARRANTY),
+    ("ISC", "Released under the ISC License."),
+    ("ISC", "Licensed under the ISC License."),
+    ("ISC", ISC_GRANT + ", provided that the above copyright notice and this permission notice appear in all copies" + ISC_WARRANTY),
+    ("0BSD", ISC_GRANT + ISC_WARRANTY),
+    (
+        "MIT-0",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
+        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
+        "permit persons to whom the Software is furnished to do so. " + WARRANTY,
+    ),
+    (
+        "Zlib",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter "
+        "it and redistribute it freely, subject to the following restrictions",
+    ),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
     (
-        "BSD-3-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met",
+        "EPL-2.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
     ),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("OFL-1.1", "This Font Software is licensed under the SIL Open Font License, Version 1.1."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    *((name, f"This work is licensed under the GNU {kind}General Public License, version {version}.") for name, kind, version in GNU),
+    *(
+        (
+            name,
+            f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {kind}General Public "
+            f"License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.",
+        )
+        for name, kind, version in GNU
+    ),
+    *((f"CC-BY{short}-{v}", f"Licensed under CC BY{short} {v}.") for short, _ in CREATIVE_COMMONS for v in ("4.0", "3.0", "2.5", "2.0")),
+    *(
+        (f"CC-BY{short}-{v}", f"This work is licensed under a Creative Commons Attribution{long} {v} {where}License.")
+        for short, long in CREATIVE_COMMONS
+        for v, where in (("4.0", "International "), ("3.0", "Unported "), ("2.5", "Generic "), ("2.0", "Generic "))
+    ),
+)
+#: Words that tell close notices apart.
+TELLING = (
+    r"\b(?:no ?deriv|(?:lesser|library general|affero|non ?commercial|nc|share ?alike|sa|nd|shall be included|appear in all|endorse or promote|advertising materials)\b)"
+)
+VERSION = r"|\b[1-9]\b"
+#: Full texts in the folder licence_texts, with what tells close ones apart.
+FULL_TEXTS = (
+    *((name, name, "remote network interaction", "") for name in ("GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0")),
+    # But for the clause on use over a network, this text is that of the GPL.
+    ("AGPL-3.0", "GPL-3.0", "remote network interaction", "remote network interaction"),
+    *((name, name, "$^", "") for name in ("Apache-2.0", "MPL-2.0", "CC0-1.0", "OFL-1.1")),
+    # These share most clauses; each names only its own conditions.
+    *((f"CC-BY{short}-4.0", "CC-BY-SA-4.0", "noncommercial|sharealike|noderivatives", long[1:].replace("-", " ")) for short, long in CREATIVE_COMMONS),
 )
 FOUND = "n_licences long, licence string, score double, passages array<struct<licence:string,start:long,size:long,score:double>>"
 
@@ -73,6 +148,33 @@ def bigrams(text: str) -> np.ndarray:
     return words.windows(cut, 2)[0]
 
 
+def telling_words(pattern: str, text: str) -> frozenset[str]:
+    plain = re.sub(r"[\x00-/:-`{-\x7f]+", " ", text.lower())
+    return frozenset(x.replace(" ", "") for x in re.findall(pattern, plain))
+
+
+@dataclass(frozen=True)
+class Template:
+    """A licence's bigrams, and the words that a passage must share with it out of those that `pattern` finds."""
+
+    licence: str
+    bigrams: np.ndarray
+    pattern: str
+    telling: frozenset[str]
+
+    @staticmethod
+    def of_notice(licence: str, text: str) -> Template:
+        pattern = TELLING + VERSION if telling_words(VERSION[1:], text) else TELLING
+        return Template(licence, bigrams(text), pattern, telling_words(pattern, text))
+
+
+@lru_cache(maxsize=1)
+def full_texts() -> tuple[Template, ...]:
+    folder = resources.files("quarry.llm") / "licence_texts"
+    cut = {file: bigrams((folder / f"{file}.txt").read_text("utf-8")) for _, file, _, _ in FULL_TEXTS}
+    return tuple(Template(name, cut[file], pattern, telling_words(pattern, telling)) for name, file, pattern, telling in FULL_TEXTS)
+
+
 def best_passages(places: np.ndarray, size: int, least: float) -> Iterator[tuple[int, int, float]]:
     """Passages like a template of `size` bigrams, as (first bigram, bigrams, Dice coefficient).
 
@@ -83,7 +185,7 @@ def best_passages(places: np.ndarray, size: int, least: float) -> Iterator[tuple
     shortest = int(np.ceil(size * least / (2 - least)))
     ends = np.searchsorted(places, places + longest)
     found = []
-    for i in np.flatnonzero(ends - np.arange(len(places)) >= shortest * least).tolist():
+    for i in np.flatnonzero(ends - np.arange(len(places)) >= shortest).tolist():
         spans = places[i : ends[i]] - places[i] + 1
         dice = 2 * np.minimum(np.arange(1, len(spans) + 1), size) / (spans + size)
         at = int(dice.argmax())
@@ -114,16 +216,24 @@ def scan_licences(documents: DataFrame, templates: tuple[tuple[str, str], ...] =
     `passages` are the notices found, in words of the text, each with the
     template most like it; `licence` and `score` are those of the best one,
     the first if several are equal, and null where there is none.  A null text
-    has none.  Other columns are ignored.
+    has none.  Full texts of licences are found besides the templates; a
+    notice within one at least twice as long belongs to it.  Other columns are
+    ignored.
     """
-    known = [(name, bigrams(text)) for name, text in templates]
-    every = np.unique(np.concatenate([x for _, x in known]))
+    known = [*(Template.of_notice(name, text) for name, text in templates), *full_texts()]
+    every = np.unique(np.concatenate([x.bigrams for x in known]))
+    member = np.array([np.isin(every, x.bigrams) for x in known])
+    fewest = np.array([len(x.bigrams) * least / (2 - least) for x in known])
 
-    def passages(hashes: np.ndarray, starts: np.ndarray) -> list[tuple[str, int, int, float]]:
+    def passages(which: np.ndarray, starts: np.ndarray, text: Callable[[int, int], str]) -> list[tuple[str, int, int, float]]:
+        """Notices in one text, given its bigrams as places in `every`, where they stand, and its words from and to a bigram."""
         found = []
-        for name, own in known:
-            for start, size, score in best_passages(starts[np.isin(hashes, own)], len(own), least):
-                found.append((score, start, size, name))
+        held = member[:, which]
+        for k in np.flatnonzero(held.sum(axis=1) >= fewest).tolist():
+            for start, size, score in best_passages(starts[held[k]], len(known[k].bigrams), least):
+                if telling_words(known[k].pattern, text(start, size)) == known[k].telling:
+                    found.append((score, start, size, known[k].licence))
+        found = [x for x in found if not any(y[1] <= x[1] and x[1] + x[2] <= y[1] + y[2] and y[2] >= 2 * x[2] for y in found)]
         found.sort(key=lambda x: (-x[0], -x[2], x[1]))
         apart: list[tuple[str, int, int, float]] = []
         for score, start, size, name in found:
@@ -138,11 +248,12 @@ def scan_licences(documents: DataFrame, templates: tuple[tuple[str, str], ...] =
                 hashes, starts = words.windows(cut, 2)
                 at = np.minimum(np.searchsorted(every, hashes), len(every) - 1)
                 near = every[at] == hashes
-                hashes, starts = hashes[near], starts[near]
+                which, starts = at[near], starts[near]
                 edges = np.searchsorted(starts, cut.first)
                 rows = []
                 for a, b, first in zip(edges[:-1].tolist(), edges[1:].tolist(), cut.first.tolist(), strict=False):
-                    found = passages(hashes[a:b], starts[a:b] - first) if b > a else []
+                    text = lambda start, size, first=first: cut.data[cut.starts[first + start] : cut.ends[first + start + size]].tobytes().decode("utf-8", "replace")
+                    found = passages(which[a:b], starts[a:b] - first, text) if b > a else []
                     top = max(found, key=lambda x: x[3], default=(None, 0, 0, None))
                     each = [dict(zip(("licence", "start", "size", "score"), x, strict=True)) for x in found]
                     rows.append((len(found), top[0], top[3], each))

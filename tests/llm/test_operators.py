@@ -12,6 +12,7 @@ import os
 import random
 import re
 import string
+from importlib import resources
 
 import numpy as np
 import pytest
@@ -164,6 +165,29 @@ def test_licence_notices(spark, nothing):
     assert licences.scan_licences(nothing).count() == 0
 
 
+def test_close_licences_are_told_apart(spark):
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    gpl = (resources.files("quarry.llm") / "licence_texts" / "GPL-3.0.txt").read_text()
+    bsd = licences.BSD_OPENING + licences.BSD_CLAUSES
+    cases = [
+        ("GPL-2.0", gnu.format("program", "", "2")),
+        ("GPL-3.0", gnu.format("program", "", "3")),
+        ("LGPL-2.1", gnu.format("library", "Lesser ", "2.1")),
+        ("AGPL-3.0", gnu.format("program", "Affero ", "3")),
+        ("GPL-3.0", gpl),
+        ("AGPL-3.0", gpl.replace("13. Use with the GNU Affero General Public License", "13. Remote Network Interaction")),
+        ("BSD-2-Clause", bsd + licences.BSD_WARRANTY),
+        ("BSD-3-Clause", bsd + "3. " + licences.BSD_NAMES + licences.BSD_WARRANTY),
+        ("LicenseRef-BSD", licences.BSD_OPENING),
+        ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+        ("ISC", licences.ISC_GRANT + ", provided that the above copyright notice and this permission notice appear in all copies" + licences.ISC_WARRANTY),
+        (None, "Licensed under the Apache License, Version 1.1."),
+    ]
+    table = spark.createDataFrame([(i, f"Some words. {text} More words.") for i, (_, text) in enumerate(cases)], "doc_id long, text string")
+    found = {r["doc_id"]: r for r in licences.scan_licences(table).collect()}
+    assert [(found[i]["licence"], found[i]["n_licences"]) for i in range(len(cases))] == [(name, int(name is not None)) for name, _ in cases]
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(500, 8)).round(1)
