@@ -23,19 +23,29 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return found.where((F.col("_language") != languages.UNKNOWN) & (F.col("_language_score") >= 0.5)).select(*docs.columns)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Add `_row`, which names each row even where ids repeat or are null, in order of `doc_id`."""
+    unclear = stored(docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").select("doc_id"), "repeated")
+    if unclear.isEmpty():
+        return docs.withColumn("_row", F.col("doc_id"))
+    # The second sort column spreads the rows of a frequent id over many tasks.
+    ordered = docs.withColumn("_at", F.monotonically_increasing_id()).orderBy(F.asc_nulls_last("doc_id"), "_at")
+    return stored(ordered.withColumn("_row", F.monotonically_increasing_id()).drop("_at"), "keyed")
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates; of rows with equal ids one stays."""
-    again = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
-    if not again.isEmpty():
-        docs = stored(docs.dropDuplicates(["doc_id"]), "distinct")
-    groups = near_duplicates.similar_documents(docs)
-    return without(docs, groups.where("doc_id != component_id"), "doc_id").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates; different texts with equal ids all stay."""
+    keyed = with_row_keys(docs)
+    groups = near_duplicates.similar_documents(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    copies = groups.where("doc_id != component_id").withColumnRenamed("doc_id", "_row")
+    return without(keyed, copies, "_row").select(*docs.columns)
 
 
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in benchmark items."""
-    found = decontamination.contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return without(docs, found.where("contaminated"), "doc_id").select(*docs.columns)
+    keyed = with_row_keys(docs)
+    found = decontamination.contamination(keyed.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    return without(keyed, found.where("contaminated").withColumnRenamed("doc_id", "_row"), "_row").select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from quarry.llm import archives, decontamination, languages, licences, near_duplicates, packing, pii, repeats, search, sharding
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -266,6 +267,18 @@ def test_near_duplicates_equal_brute_force(documents, nothing, texts):
     assert near_duplicates.similar_documents(nothing).count() == 0
 
 
+def test_documents_with_equal_ids_are_kept_apart(spark, tmp_path):
+    rng = random.Random(4)
+    one, two, three, four, item = (" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(40)) for _ in range(5))
+    rows = [(1, one), (1, two), (1, one), (2, two), (None, three), (None, four), (3, four), (3, item)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    kept = corpus_pipeline.one_of_each(spark, docs, str(tmp_path))
+    assert {tuple(r) for r in kept.collect()} == {(1, one), (1, two), (None, three), (3, four), (3, item)} and kept.count() == 5
+    clean = corpus_pipeline.clean_of_benchmarks(spark, kept, str(tmp_path))
+    assert {tuple(r) for r in clean.collect()} == {(1, one), (1, two), (None, three), (3, four)}
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "<p>é</p>" * 400
     rows = [(1, "http://www.Example.org/a?b=1", long), (2, "https://example.org:8080/", long), (3, None, None), (4, "bad url \r\n[", "x"), (5, "http://example.org/a", "x"), (6, "http://www.example.org/a?b=1", long + "!")]
