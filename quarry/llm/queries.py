@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import archives, decontamination, languages, licences, near_duplicates, packing, pii, repeats, search, sharding
+from quarry.llm import archives, decontamination, filters, languages, licences, near_duplicates, packing, pii, repeats, search, sharding, tokens
 from quarry.sources.tables import read_table
 
 
@@ -82,3 +82,14 @@ def document_licences(spark: SparkSession, root: str) -> DataFrame:
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """All pages written to web archives and read back through their index."""
     return archives.archive_pages(read_table(spark, root, "pages"))
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Number and hash of every document's byte-level token ids, and the hash of their decoded text."""
+    ranks = tokens.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    return tokens.digests(read_table(spark, root, "documents"), ranks)
+
+
+def filter_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters remove in every order, by source."""
+    return filters.filter_interactions(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
