@@ -30,16 +30,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.words import slices
+
 #: Cuts texts into the words that are encoded one by one; goes with the vocabularies' rank files.
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: No word reaches over a place where white space follows something else.
 BETWEEN_WORDS = regex.compile(r"(?<=\S)(?=\s)")
-PIECE = 1 << 20
-MOST_STATES = 200_000
+PIECE = 1 << 18
+MOST_STATES = 100_000
 LONGEST_WAIT = 1 << 12
 BITS = 32
 BEGINNING = (1 << BITS) - 1
-MOST_WORDS = 300_000
+MOST_WORDS = 100_000
 LONG_WORD = 64
 IDS = np.dtype("<u4")
 
@@ -83,7 +85,7 @@ class Transducer(dict):
         self.length = {number: len(x) for x, number in beginnings.items()}
         self.ends = {beginnings[token]: rank for token, rank in ranks.items()}
         self.edge = lru_cache(None)(self._edge)
-        self.apart = lru_cache(1 << 18)(self._apart)
+        self.apart = lru_cache(1 << 16)(self._apart)
         self.restart()
 
     def restart(self) -> None:
@@ -227,8 +229,9 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         gc.disable()
         try:
             for batch in batches:
-                ids = [encoder.encode_text(text.as_py() or "") for text in batch["text"]]
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
+                for some in slices(batch, "text"):
+                    ids = [encoder.encode_text(text.as_py() or "") for text in some["text"]]
+                    yield pa.RecordBatch.from_arrays([some["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
         finally:
             gc.enable()
 
@@ -244,12 +247,12 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         vocabulary = [b""] * (max(shared.value.values()) + 1)
         for token, rank in shared.value.items():
             vocabulary[rank] = token
-        for batch in batches:
+        for some in (some for batch in batches for some in slices(batch, "ids")):
             texts = []
-            for row in batch["ids"]:
+            for row in some["ids"]:
                 ids = np.frombuffer(row.as_py() or b"", dtype=IDS)
                 texts.append("".join(decode_runs(vocabulary, (ids[i : i + PIECE] for i in range(0, len(ids), PIECE)))))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+            yield pa.RecordBatch.from_arrays([*some.columns, pa.array(texts, pa.string())], [*some.schema.names, "text"])
 
     kept = encoded.drop("text")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
