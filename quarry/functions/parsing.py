@@ -38,17 +38,17 @@ def strip_list_chars(c: Column | str) -> Column:
 
 
 def split_stripped_list(c: Column | str) -> Column:
-    """Strip list punctuation and split on comma-space.
+    """Strip list punctuation, split on comma-space and keep each item once.
 
     ``[]`` gives one empty-string item, a null cell gives null, and an item
     holding a comma is cut in two.
     """
-    return F.split(strip_list_chars(c), ", ")
+    return F.array_distinct(F.split(strip_list_chars(c), ", "))
 
 
 def split_pipe(c: Column | str) -> Column:
-    """A pipe-separated list such as ``Drama|Horror``."""
-    return F.split(_col(c), r"\|")
+    """The distinct values of a pipe-separated list such as ``Drama|Horror``."""
+    return F.array_distinct(F.split(_col(c), r"\|"))
 
 
 # One string literal in single or double quotes, backslash escapes allowed.

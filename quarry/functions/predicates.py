@@ -24,7 +24,7 @@ def has_year_prefix(c: Column | str) -> Column:
 
 def is_numeric_id(c: Column | str) -> Column:
     """True when the text is all digits (drops continuation lines and headers)."""
-    return _col(c).rlike("^[0-9]+$")
+    return _col(c).rlike(r"^[0-9]+\z")
 
 
 def is_non_empty(c: Column | str) -> Column:

@@ -240,6 +240,27 @@ def merge_latest_ratings(current: DataFrame | None, updates: DataFrame) -> DataF
     return latest_ratings(rows)
 
 
+def rating_sessions(ratings: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """A user's ratings less than ``gap_minutes`` apart as one session, on a table or a stream.
+
+    Without a watermark a row counts however late it comes, so it can extend a
+    session or join two; the state then holds every session.
+    """
+    # Session windows also join rows that are exactly their gap apart.
+    gap = f"{gap_minutes * 60_000_000 - 1} microseconds"
+    return (
+        rated(ratings)
+        .groupBy("user_id", F.session_window("rated_at", gap).alias("session"))
+        .agg(
+            F.min("rated_at").alias("session_start"),
+            F.max("rated_at").alias("session_end"),
+            F.count("*").alias("n_ratings"),
+            F.avg("rating").alias("mean_rating"),
+        )
+        .drop("session")
+    )
+
+
 LATEST_RATINGS_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at timestamp"
 
 
@@ -348,3 +369,12 @@ RATINGS_LATEST_SQL = """
 SELECT user_id, movie_id, arg_max(rating, (rated_at, rating)) AS rating, MAX(rated_at) AT TIME ZONE 'UTC' AS rated_at
 FROM ratings WHERE rating IS NOT NULL GROUP BY user_id, movie_id
 """
+
+RATING_SESSIONS_SQL = """
+WITH r AS (SELECT user_id, rating, rated_at AT TIME ZONE 'UTC' AS t FROM ratings WHERE rating IS NOT NULL),
+begun AS (
+  SELECT *, CASE WHEN t < lag(t) OVER (PARTITION BY user_id ORDER BY t) + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS begins FROM r),
+numbered AS (SELECT *, SUM(begins) OVER (PARTITION BY user_id ORDER BY t) AS session FROM begun)
+SELECT user_id, MIN(t) AS session_start, MAX(t) AS session_end, COUNT(*) AS n_ratings, AVG(rating) AS mean_rating
+FROM numbered GROUP BY user_id, session
+"""

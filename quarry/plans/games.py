@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from quarry.functions.parsing import compact_number, parse_list_literal, split_stripped_list, strip_list_chars
 from quarry.operators.graph import connected_components
 from quarry.session import ensure_spark_checkpoint_dir
-from quarry.operators.ranking import first_row_per_group, rows_at_group_max
+from quarry.functions.text import words
+from quarry.operators.ranking import first_row_per_group, rows_at_group_max, top_k_per_group
 
 NON_ID_COLUMNS = [
     "title", "release_date", "team", "rating", "times_listed", "n_reviews", "genres",
@@ -31,7 +32,7 @@ NON_ID_COLUMNS = [
 ]
 
 # Release dates look like "Mar 4, 1983": English three-letter month, day, year.
-RELEASE_DATE_PATTERN = r"^(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{1,2}, ([0-9]{4})$"
+RELEASE_DATE_PATTERN = r"^(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{1,2}, ([0-9]{4})\z"
 RELEASE_DATE_FORMAT = "MMM d, yyyy"
 
 
@@ -120,6 +121,28 @@ def duplicate_game_titles(games: DataFrame) -> DataFrame:
     )
 
 
+def genre_review_keywords(games: DataFrame, k: int = 10, least_games: int = 5) -> DataFrame:
+    """For each genre, the ``k`` words whose use is most its own.
+
+    ``share`` is the part of all games with the word in their reviews that
+    list the genre; words that fewer than ``least_games`` of its games use are
+    left out.  A game's words are distinct, and repeated catalog rows are one
+    game.  Each word is counted once for every genre of the game and once for
+    the game itself, so the reviews are read a single time.
+    """
+    rows = distinct_catalog_rows(games, "genres", "reviews")
+    own = F.array_distinct(words(F.regexp_replace("reviews", "'", "")))
+    genres = F.coalesce(split_stripped_list("genres"), F.array().cast("array<string>"))
+    used = rows.select(F.explode(own).alias("word"), F.array_append(genres, F.lit(None).cast("string")).alias("genres"))
+    counts = used.select("word", F.explode("genres").alias("genre")).groupBy("word", "genre").agg(F.count("*").alias("n_games"))
+    every = F.max(F.when(F.col("genre").isNull(), F.col("n_games")))
+    own_counts = F.collect_list(F.when(F.col("genre").isNotNull() & (F.col("n_games") >= least_games), F.struct("genre", "n_games")))
+    per_word = counts.groupBy("word").agg(every.alias("_all"), own_counts.alias("_genres"))
+    shares = per_word.select("word", "_all", F.inline("_genres")).withColumn("share", F.col("n_games") / F.col("_all"))
+    best = top_k_per_group(shares, ["genre"], [F.desc("share"), F.desc("n_games"), F.col("word")], k)
+    return best.select("genre", "rank", "word", "n_games", "share")
+
+
 def game_release_year_summary(games: DataFrame) -> DataFrame:
     """Distinct games and mean rating per release year."""
     year = F.regexp_extract("release_date", RELEASE_DATE_PATTERN, 2)
@@ -215,7 +238,7 @@ _POP = """CASE WHEN regexp_full_match({c}, '[0-9]+(\\.[0-9]+)?K?') THEN
 
 
 def _split(c: str) -> str:
-    return f"unnest(string_split(regexp_replace({c}, '[\\[\\]'']', '', 'g'), ', '))"
+    return f"unnest(list_distinct(string_split(regexp_replace({c}, '[\\[\\]'']', '', 'g'), ', ')))"
 
 
 TOP_GAME_PER_GENRE_SQL = f"""
@@ -280,3 +303,16 @@ SELECT game_id, {_POP.format(c='playing')} AS playing_count, {_POP.format(c='pla
   {_POP.format(c='backlogs')} AS backlog_count, {_POP.format(c='wishlist')} AS wishlist_count
 FROM games
 """
+
+GENRE_REVIEW_KEYWORDS_SQL = f"""
+WITH g AS (SELECT row_number() OVER () AS id, * FROM (SELECT DISTINCT * EXCLUDE (game_id) FROM games)),
+w AS (SELECT DISTINCT id, unnest(regexp_extract_all(lower(replace(reviews, '''', '')), '[\\p{{L}}\\p{{N}}]+')) AS word FROM g),
+used AS (SELECT word, COUNT(*) AS n FROM w GROUP BY word),
+per AS (
+  SELECT genre, word, COUNT(*) AS n_games
+  FROM w JOIN (SELECT id, {_split('genres')} AS genre FROM g) USING (id) GROUP BY 1, 2 HAVING COUNT(*) >= 5)
+SELECT genre, CAST(rank AS INTEGER) AS rank, word, n_games, share FROM (
+  SELECT *, n_games / n AS share, row_number() OVER (PARTITION BY genre ORDER BY n_games / n DESC, n_games DESC, word) AS rank
+  FROM per JOIN used USING (word))
+WHERE rank <= 10
+"""

@@ -15,7 +15,7 @@ broadcast threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.formatting import format_double_plain, tuple_line
@@ -262,6 +262,36 @@ def quote_rejects_report(quotes: DataFrame) -> DataFrame:
     )
 
 
+def sector_price_index(quotes: DataFrame, companies: DataFrame) -> DataFrame:
+    """Daily price index of each sector, starting from 100.
+
+    A symbol's price on a day is its highest positive close; its ratio is that
+    price over the one before, however long ago.  The index chains the plain
+    mean of the ratios of the sector's symbols.  A symbol counts for every
+    sector that lists it.  Prices are reduced to one row a symbol and day
+    before they are ordered, so the windows hold at most a row for each day.
+    """
+    priced = valid_quotes(quotes).where(F.col("close") > 0)
+    prices = priced.groupBy("symbol", "trade_date").agg(F.max("close").alias("price"))
+    before = F.lag("price").over(Window.partitionBy("symbol").orderBy("trade_date"))
+    ratios = prices.withColumn("ratio", F.col("price") / before).where(F.col("ratio").isNotNull())
+    means = (
+        ratios.join(company_sectors(companies).distinct(), "symbol")
+        .groupBy("sector", "trade_date")
+        .agg(F.count("*").alias("n_symbols"), F.avg("ratio").alias("mean_ratio"))
+    )
+    so_far = Window.partitionBy("sector").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return means.withColumn("index_value", 100 * F.product("mean_ratio").over(so_far))
+
+
+def volume_rollup(quotes: DataFrame, companies: DataFrame) -> DataFrame:
+    """Traded volume and distinct symbols by year and sector, with the totals
+    of each year (null sector), of each sector (null year) and of everything."""
+    per_symbol = _symbol_year_volume(quotes).join(company_sectors(companies), "symbol")
+    totals = per_symbol.cube("year", "sector").agg(F.sum("volume").alias("total_volume"), F.count_distinct("symbol").alias("n_symbols"))
+    return totals.select(F.col("year").cast("int").alias("year"), "sector", F.col("total_volume").cast("bigint").alias("total_volume"), "n_symbols")
+
+
 def quote_duplicate_days(quotes: DataFrame) -> DataFrame:
     """Symbol-days with several rows: how many, and how many distinct versions."""
     rows = quotes.withColumn("_d", iso_date("trade_date")).filter(F.col("_d").isNotNull())
@@ -277,7 +307,7 @@ def quote_duplicate_days(quotes: DataFrame) -> DataFrame:
 
 def ingest_companies(companies: DataFrame) -> DataFrame:
     """The company list typed: ``ipo_year`` as an integer, null for ``n/a``."""
-    ipo = F.when(F.col("ipo_year").rlike("^[0-9]+$"), F.col("ipo_year").try_cast("int"))
+    ipo = F.when(F.col("ipo_year").rlike(r"^[0-9]+\z"), F.col("ipo_year").try_cast("int"))
     return companies.select("symbol", "name", ipo.alias("ipo_year"), "sector", "industry")
 
 
@@ -446,3 +476,20 @@ SELECT symbol, COUNT(*) AS n_rows, COUNT(DISTINCT sector) AS n_sectors,
        list_sort(list_distinct(list(sector))) AS sectors
 FROM companies GROUP BY symbol HAVING COUNT(*) > 1
 """
+
+SECTOR_PRICE_INDEX_SQL = f"""
+WITH {VALID_QUOTES_CTE},
+prices AS (SELECT symbol, d AS trade_date, MAX(close) AS price FROM vq WHERE close > 0 GROUP BY 1, 2),
+ratios AS (SELECT *, price / lag(price) OVER (PARTITION BY symbol ORDER BY trade_date) AS ratio FROM prices),
+means AS (
+  SELECT sector, trade_date, COUNT(*) AS n_symbols, AVG(ratio) AS mean_ratio
+  FROM ratios JOIN (SELECT DISTINCT symbol, sector FROM companies) USING (symbol)
+  WHERE ratio IS NOT NULL GROUP BY 1, 2)
+SELECT *, 100 * product(mean_ratio) OVER (PARTITION BY sector ORDER BY trade_date) AS index_value FROM means
+"""
+
+VOLUME_ROLLUP_SQL = f"""
+WITH {VALID_QUOTES_CTE}
+SELECT CAST(year(d) AS INTEGER) AS year, sector, CAST(SUM(volume) AS BIGINT) AS total_volume, COUNT(DISTINCT vq.symbol) AS n_symbols
+FROM vq JOIN companies USING (symbol) WHERE volume IS NOT NULL GROUP BY CUBE(1, 2) HAVING COUNT(*) > 0
+"""

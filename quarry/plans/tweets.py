@@ -174,6 +174,55 @@ def approx_distinct_tweets_per_hour(tweets: DataFrame, lg_config_k: int = 16) ->
     )
 
 
+HOUR_SECONDS = 3600
+
+
+def tweets_per_hour(tweets: DataFrame) -> DataFrame:
+    """``hour_start, n_tweets``: distinct tweets of each whole UTC hour that has any."""
+    return timed(tweets).groupBy(utc_hour_start("ts").alias("hour_start")).agg(F.count_distinct("tweet_id").alias("n_tweets"))
+
+
+def bursting_hours(hours: DataFrame, before: int = 24, factor: float = 2.0) -> DataFrame:
+    """``hour_start, burst_start, burst_end, n_tweets`` for each hour in which the feed surges.
+
+    An hour bursts if its tweets exceed ``factor`` times the mean of the
+    ``before`` hours ahead of it, missing hours counting as 0; the first
+    ``before`` hours of the feed never do.  Adjacent bursting hours are one
+    burst.  The input has one row an hour, so its windows stay small however
+    many tweets there are.
+    """
+    number = (F.unix_seconds("hour_start") / HOUR_SECONDS).cast("long")
+    earlier = Window.orderBy("_hour").rangeBetween(-before, -1)
+    first = Window.orderBy("_hour").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    seen = hours.select("hour_start", "n_tweets", number.alias("_hour")).withColumns(
+        {"_before": F.coalesce(F.sum("n_tweets").over(earlier), F.lit(0)), "_first": F.min("_hour").over(first)}
+    )
+    surge = (F.col("n_tweets") * before > F.col("_before") * factor) & (F.col("_hour") - F.col("_first") >= before)
+    # Hours of one burst differ from their row number by the same amount.
+    runs = seen.where(surge).withColumn("_run", F.col("_hour") - F.row_number().over(Window.orderBy("_hour")))
+    run = Window.partitionBy("_run")
+    end = F.timestamp_seconds((F.max("_hour").over(run) + 1) * HOUR_SECONDS)
+    return runs.select("hour_start", F.min("hour_start").over(run).alias("burst_start"), end.alias("burst_end"), "n_tweets")
+
+
+def bursts(hours: DataFrame) -> DataFrame:
+    """One row per surge of the feed: its period, its tweets and its largest hourly count."""
+    return bursting_hours(hours).groupBy("burst_start", "burst_end").agg(
+        F.sum("n_tweets").alias("n_tweets"), F.max("n_tweets").alias("peak_tweets")
+    )
+
+
+def tweets_in_bursts(tweets: DataFrame) -> DataFrame:
+    """Each tweet posted while the feed surged, with its surge.
+
+    A surge is a set of whole hours, so tweets meet it by their hour and only
+    those that fall into one are compared for copies.
+    """
+    hours = bursting_hours(tweets_per_hour(tweets)).select("hour_start", "burst_start", "burst_end")
+    inside = timed(tweets, "created_ts").withColumn("hour_start", utc_hour_start("created_ts")).join(hours, "hour_start")
+    return inside.dropDuplicates(["tweet_id"]).select("burst_start", "burst_end", "tweet_id", "created_ts", "likes", "tweet")
+
+
 # ---------------------------------------------------------------------------
 # DuckDB SQL stating what each job returns, used by the tests.
 
@@ -234,3 +283,23 @@ h AS (SELECT tag AS hashtag, COUNT(*) AS n_tweets, SUM(likes) AS total_likes
 SELECT CAST(row_number() OVER (ORDER BY n_tweets DESC, hashtag) AS INTEGER) AS rank, hashtag, n_tweets, total_likes
 FROM h ORDER BY n_tweets DESC, hashtag LIMIT 10
 """
+
+_BURSTS = f"""
+t AS (SELECT DISTINCT ON (tweet_id) *, {_TS} AS ts FROM tweets WHERE {_TS} IS NOT NULL),
+per AS (SELECT date_trunc('hour', ts) AS h, COUNT(*) AS n FROM t GROUP BY 1),
+hours AS (
+  SELECT h, COALESCE(n, 0) AS n FROM (SELECT unnest(generate_series(MIN(h), MAX(h), INTERVAL 1 HOUR)) AS h FROM per) LEFT JOIN per USING (h)),
+surges AS (
+  SELECT h, n FROM (SELECT *, AVG(n) OVER w AS mean, COUNT(*) OVER w AS known FROM hours WINDOW w AS (ORDER BY h ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING))
+  WHERE known = 24 AND n > 2 * mean),
+runs AS (SELECT *, h - row_number() OVER (ORDER BY h) * INTERVAL 1 HOUR AS run FROM surges),
+b AS (
+  SELECT MIN(h) AS burst_start, MAX(h) + INTERVAL 1 HOUR AS burst_end, CAST(SUM(n) AS BIGINT) AS n_tweets, MAX(n) AS peak_tweets
+  FROM runs GROUP BY run)"""
+
+TWEET_BURSTS_SQL = f"WITH {_BURSTS} SELECT * FROM b"
+
+TWEETS_IN_BURSTS_SQL = f"""
+WITH {_BURSTS}
+SELECT burst_start, burst_end, tweet_id, ts AS created_ts, likes, tweet FROM t JOIN b ON ts >= burst_start AND ts < burst_end
+"""

@@ -12,9 +12,11 @@ Writing final results is left to ``quarry.sinks`` or ``quarry.cli``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quarry.plans import films, games, markets, mentions, sentiment, tweets
+from quarry.plans import events, films, games, markets, mentions, sentiment, tastes, tweets
 from quarry.session import scratch_path
+from quarry.streaming import events as stream_events
 from quarry.streaming import mentions as stream_mentions
 from quarry.streaming import tweets as stream_tweets
 from quarry.sources.tables import read_table
@@ -87,6 +89,14 @@ def company_listing_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return markets.company_listing_conflicts(_t(spark, root, "companies"))
 
 
+def sector_price_index(spark: SparkSession, root: str) -> DataFrame:
+    return markets.sector_price_index(_t(spark, root, "quotes"), _t(spark, root, "companies"))
+
+
+def volume_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return markets.volume_rollup(_t(spark, root, "quotes"), _t(spark, root, "companies"))
+
+
 # --- films -----------------------------------------------------------------
 
 def _mr(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -153,6 +163,27 @@ def ratings_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
     return films.merge_latest_ratings(None, _t(spark, root, "ratings"))
 
 
+def recommend_movies(spark: SparkSession, root: str) -> DataFrame:
+    """Learn tastes from four fifths of all current ratings, save the model and
+    ten recommendations for every user under the checkpoint root, and predict
+    the held-out fifth."""
+    rated = tastes.current_ratings(*_mr(spark, root))
+    held_out = (F.col("user_id") + F.col("movie_id")) % 5 == 0
+    model = tastes.fit_tastes(rated.where(~held_out))
+    base = scratch_path(spark, "tastes")
+    model.save(f"{base}/model")
+    tastes.recommend_films(model, rated).write.parquet(f"{base}/recommendations")
+    return tastes.predict_ratings(model, rated.where(held_out))
+
+
+def similar_movies(spark: SparkSession, root: str) -> DataFrame:
+    return tastes.similar_movies(*_mr(spark, root))
+
+
+def rating_sessions_stream(spark: SparkSession, root: str) -> DataFrame:
+    return stream_events.rating_sessions_final(spark, root)
+
+
 # --- games -----------------------------------------------------------------
 
 def top_game_per_genre(spark: SparkSession, root: str) -> DataFrame:
@@ -183,6 +214,10 @@ def duplicate_game_titles(spark: SparkSession, root: str) -> DataFrame:
     return games.duplicate_game_titles(_t(spark, root, "games"))
 
 
+def genre_review_keywords(spark: SparkSession, root: str) -> DataFrame:
+    return games.genre_review_keywords(_t(spark, root, "games"))
+
+
 def game_release_year_summary(spark: SparkSession, root: str) -> DataFrame:
     return games.game_release_year_summary(_t(spark, root, "games"))
 
@@ -247,6 +282,24 @@ def tweet_sentiment_classifier(spark: SparkSession, root: str) -> DataFrame:
     return sentiment.predict(model, sentiment.held_out(rows))
 
 
+def tweet_bursts_stream(spark: SparkSession, root: str) -> DataFrame:
+    return stream_tweets.tweet_bursts_final(spark, root)
+
+
+def tweets_in_bursts(spark: SparkSession, root: str) -> DataFrame:
+    return tweets.tweets_in_bursts(_t(spark, root, "tweets"))
+
+
+# --- events ----------------------------------------------------------------
+
+def last_click_before_error(spark: SparkSession, root: str) -> DataFrame:
+    return events.last_click_before_error(_t(spark, root, "events"))
+
+
+def purchases_after_views_stream(spark: SparkSession, root: str) -> DataFrame:
+    return stream_events.purchases_after_views_final(spark, root)
+
+
 # --- mentions --------------------------------------------------------------
 
 def _pa(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:

@@ -104,6 +104,17 @@ CHAT_EXAMPLES = T.StructType(
     ]
 )
 
+EVENTS = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("event_type", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("props", T.StringType()),
+    ]
+)
+
 BY_NAME = {
     "quotes": QUOTES,
     "companies": COMPANIES,
@@ -114,4 +125,5 @@ BY_NAME = {
     "posts": POSTS,
     "game_aliases": GAME_ALIASES,
     "chat_examples": CHAT_EXAMPLES,
+    "events": EVENTS,
 }

@@ -28,10 +28,10 @@ def tweet_rows_from_lines(lines: DataFrame) -> DataFrame:
 class SnapshotRun:
     """Complete-mode aggregate whose every batch rewrites ``batch_<id>``."""
 
-    def __init__(self, out_dir: str):
+    def __init__(self, out_dir: str, n_files: int | None = 1):
         self.out_dir = out_dir
         self.batches: list[int] = []
-        self._write = snapshot_writer(out_dir)
+        self._write = snapshot_writer(out_dir, n_files=n_files)
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         self._write(df, batch_id)
@@ -47,10 +47,11 @@ def start_snapshots(
     checkpoint: str,
     processing_time: str | None = None,
     available_now: bool = False,
+    n_files: int | None = 1,
 ) -> tuple[StreamingQuery, SnapshotRun]:
     """Run a windowed aggregate in complete mode: a late row always updates
     its window, and each batch writes the whole result so far."""
-    sink = SnapshotRun(out_dir)
+    sink = SnapshotRun(out_dir, n_files)
     query = start(
         result,
         checkpoint,
@@ -121,6 +122,36 @@ def start_ingest(
     return q1, q2
 
 
+def start_bursts(stream: DataFrame, out_dir: str, checkpoint_dir: str, **trigger) -> StreamingQuery:
+    """Watch the feed for surges.
+
+    Each batch adds the hourly counts of its new tweets to ``<out>/hours`` and
+    writes all surges as of then to ``<out>/bursts/batch_<id>``.  Late tweets
+    change the counts of past hours, so they can start, change or undo a surge.
+    """
+    spark = stream.sparkSession
+    count = first_arrivals(keyed_log_writer(f"{out_dir}/hours", plans.tweets_per_hour), f"{checkpoint_dir}/seen", "tweet_id", "ts")
+    snapshot = snapshot_writer(f"{out_dir}/bursts")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        count(batch, batch_id)
+        snapshot(current_bursts(spark, out_dir), batch_id)
+
+    return start(plans.timed(stream), f"{checkpoint_dir}/bursts", writer=write, **trigger)
+
+
+def current_bursts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The surges by all tweets that ``start_bursts`` has counted."""
+    counted = spark.read.schema("hour_start timestamp, n_tweets bigint, batch_id bigint").parquet(f"{out_dir}/hours")
+    return plans.bursts(counted.groupBy("hour_start").agg(F.sum("n_tweets").alias("n_tweets")))
+
+
+def tweet_bursts_final(spark: SparkSession, root: str) -> DataFrame:
+    base = scratch_path(spark, "tweet_bursts")
+    run_available(start_bursts(table_stream(spark, root, "tweets"), f"{base}/out", f"{base}/checkpoint", available_now=True))
+    return current_bursts(spark, f"{base}/out")
+
+
 def ingest_tweets_final(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "ingest_tweets")
     q1, q2 = start_ingest(table_stream(spark, root, "tweets"), f"{base}/out", f"{base}/checkpoint", available_now=True)

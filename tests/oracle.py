@@ -9,7 +9,7 @@ import duckdb
 
 TABLES = [
     "quotes", "companies", "movies", "ratings", "games", "tweets", "posts",
-    "game_aliases", "chat_examples",
+    "game_aliases", "chat_examples", "events",
 ]
 
 

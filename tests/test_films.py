@@ -22,6 +22,7 @@ CASES = [
     ("monthly_rating_volume", films.MONTHLY_RATING_VOLUME_SQL),
     ("movie_year_summary", films.MOVIE_YEAR_SUMMARY_SQL),
     ("genre_cooccurrence", films.GENRE_COOCCURRENCE_SQL),
+    ("rating_sessions_stream", films.RATING_SESSIONS_SQL),
     ("ratings_latest_upsert", films.RATINGS_LATEST_SQL),
 ]
 

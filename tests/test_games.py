@@ -17,6 +17,7 @@ CASES = [
     ("team_summary", games.TEAM_SUMMARY_SQL),
     ("game_genre_counts", games.GAME_GENRE_COUNTS_SQL),
     ("duplicate_game_titles", games.DUPLICATE_GAME_TITLES_SQL),
+    ("genre_review_keywords", games.GENRE_REVIEW_KEYWORDS_SQL),
     ("game_release_year_summary", games.GAME_RELEASE_YEAR_SUMMARY_SQL),
     ("game_popularity_parsed", games.GAME_POPULARITY_PARSED_SQL),
 ]

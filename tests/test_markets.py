@@ -15,6 +15,8 @@ CASES = [
     ("daily_sector_volume", markets.DAILY_SECTOR_VOLUME_SQL, False),
     ("symbol_monthly_returns", markets.SYMBOL_MONTHLY_RETURNS_SQL, False),
     ("top_volume_days_per_year", markets.TOP_VOLUME_DAYS_PER_YEAR_SQL, False),
+    ("sector_price_index", markets.SECTOR_PRICE_INDEX_SQL, False),
+    ("volume_rollup", markets.VOLUME_ROLLUP_SQL, False),
     ("quote_rejects_report", markets.QUOTE_REJECTS_REPORT_SQL, False),
     ("quote_duplicate_days", markets.QUOTE_DUPLICATE_DAYS_SQL, False),
     ("ingest_quotes", markets.INGEST_QUOTES_SQL, False),

@@ -4,11 +4,13 @@ batch form of each stream, and the error bounds of approximate results."""
 import os
 import tempfile
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from quarry import queries
 from quarry.plans import sentiment, tweets
+from quarry.sources import schemas
 from quarry.sources.streams import table_stream
 from quarry.streaming import tweets as stream_tweets
 from quarry.streaming.runner import run_available
@@ -22,6 +24,8 @@ CASES = [
     ("tweets_per_source", tweets.TWEETS_PER_SOURCE_SQL),
     ("hashtag_counts_per_hour", tweets.HASHTAG_COUNTS_PER_HOUR_SQL),
     ("top_hashtags", tweets.TOP_HASHTAGS_SQL),
+    ("tweet_bursts_stream", tweets.TWEET_BURSTS_SQL),
+    ("tweets_in_bursts", tweets.TWEETS_IN_BURSTS_SQL),
 ]
 
 
@@ -144,3 +148,28 @@ def test_watermark_drops_rows_later_than_the_delay(spark):
         run_available(q)
     rows = {str(r.window_start): (r.n_tweets, r.total_likes) for r in spark.read.parquet(f"{base}/out").collect()}
     assert rows["2024-01-01 00:00:00"] == (2, 3)
+
+
+def test_late_tweets_undo_a_burst_and_a_restart_goes_on(spark, tmp_path):
+    # made-up tweets for the test: two an hour, then a surge; later files bring copies and late tweets
+    feed, out, day = str(tmp_path / "feed"), str(tmp_path / "out"), pd.Timestamp("2022-11-20", tz="UTC")
+
+    def arrive(name, rows):
+        times = [(i, str(day + pd.Timedelta(hours=h))) for i, h in rows]
+        frame = spark.createDataFrame([(i, at, 1, "web", "x", "neutral") for i, at in times], schemas.TWEETS)
+        frame.coalesce(1).write.parquet(f"{feed}/tweets-{name}.parquet")
+
+    def run():
+        stream = table_stream(spark, feed, "tweets")
+        run_available(stream_tweets.start_bursts(stream, out, str(tmp_path / "checkpoint"), available_now=True))
+        return [(r.burst_start.hour, r.n_tweets, r.peak_tweets) for r in stream_tweets.current_bursts(spark, out).collect()]
+
+    steady = [(100 * h + n, h) for h in range(25) for n in range(2)]
+    arrive("a", [*steady, (9001, 25), (9002, 25), (9003, 25), (9004, 25), (9005, 25)])
+    assert run() == [(1, 5, 5)]
+    arrive("b", [(9001, 25), (9002, 25)])
+    assert run() == [(1, 5, 5)]
+    arrive("c", [(9100 + n, 20) for n in range(20)])
+    assert run() == []
+    latest = max(tmp_path.glob("out/bursts/batch_*"), key=lambda p: int(p.name[6:]))
+    assert spark.read.schema("n_tweets bigint").parquet(str(latest)).count() == 0
