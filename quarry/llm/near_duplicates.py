@@ -32,7 +32,7 @@ from quarry.llm import words
 from quarry.llm.tables import stored, utf8_size
 from quarry.operators.graph import connected_components
 
-SEGMENT_BYTES = 16 << 20
+SEGMENT_BYTES = 4 << 20
 SEGMENT_ROWS = 60_000
 ENTRIES_PER_BUCKET = 1_000_000
 LEAST_BUCKETS = 256
