@@ -42,7 +42,9 @@ MANY = np.uint64(0xFFFF)
 #: Members of a component that a document apart from it meets before it meets all within reach.
 HOSTS = 64
 PARCEL = "bucket int, segment long, kind string, entries binary, counts binary"
-SETS = "doc_id long, n_shingles long, shingles array<long>, prefix array<long>"
+SETS = "doc_id long, n_shingles long, shingles array<long>, prefix array<long>, parity array<long>"
+#: 64-bit words of a set's parity sketch.
+SKETCH_WORDS = 16
 
 
 def parcels(rows: list[tuple]) -> pa.RecordBatch:
@@ -158,7 +160,10 @@ def ordered_sets(percent: int):
         lists = []
         for chosen, sizes in ((use, np.where(paired, repeated, 0)), (head, np.where(paired, prefix, 0))):
             lists.append(pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(entries[chosen])))
-        return pa.table([pa.array(docs), pa.array(n), *lists], names=["doc_id", "n_shingles", "shingles", "prefix"])
+        parity = np.zeros((len(docs), SKETCH_WORDS), dtype=np.int64)
+        np.bitwise_xor.at(parity, (doc[use], entries[use] // 64 % SKETCH_WORDS), np.int64(1) << entries[use] % 64)
+        sketches = pa.ListArray.from_arrays(pa.array(np.arange(len(docs) + 1, dtype=np.int32) * SKETCH_WORDS), pa.array(parity.ravel()))
+        return pa.table([pa.array(docs), pa.array(n), *lists, sketches], names=["doc_id", "n_shingles", "shingles", "prefix", "parity"])
 
     return build
 
@@ -181,6 +186,17 @@ def reach(percent: int) -> Column:
     return F.floor(((100 + percent) * F.size("shingles") - percent * F.col("n_shingles")) / percent)
 
 
+def may_link(percent: int) -> Column:
+    """Whether sizes and parity sketches allow a link between a guest and a host.
+
+    A bit of a sketch tells whether an odd number of the set's shingles fall on
+    it, so two sets differ in at least as many shingles as bits.
+    """
+    differing = sum(F.bit_count(F.get("_parity", i).bitwiseXOR(F.get("_other_parity", i))) for i in range(SKETCH_WORDS))
+    most_shared_twice = F.col("_repeated") + F.col("_other_repeated") - differing
+    return most_shared_twice * (100 + percent) >= 2 * percent * (F.col("_n") + F.col("_m"))
+
+
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those pairs (src, dst) whose sets are similar enough."""
     one = sets.select(F.col("doc_id").alias("src"), F.col("n_shingles").alias("_n"), F.col("shingles").alias("_s"))
@@ -247,7 +263,7 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     # Documents with the same prefix and size are one group, named by its smallest document.
     prefix = F.struct("n_shingles", F.xxhash64("prefix"), F.hash("prefix"))
     named = sets.groupBy(prefix.alias("_prefix")).agg(F.min("doc_id").alias("group"))
-    sized = sets.select("doc_id", "n_shingles", reach(percent).alias("reach"), prefix.alias("_prefix"))
+    sized = sets.select("doc_id", "n_shingles", F.size("shingles").alias("repeated"), "parity", reach(percent).alias("reach"), prefix.alias("_prefix"))
     members = stored(sized.join(named, "_prefix").drop("_prefix"), "groups")
     rare = (F.col("n_shingles") - F.size("shingles")) / F.col("n_shingles")
     heads = sets.join(members.where("doc_id = group").select("doc_id"), "doc_id")
@@ -279,10 +295,10 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     near = (F.col("at") != F.col("other")) & (F.col("reach") >= F.col("_least")) & (F.col("n_shingles") <= F.col("_most"))
     once = ~full | (F.col("at") < F.col("other"))
     visits = where.join(others.where("_full").drop("_full"), "token").where(near & once).select("group", "at", "other").distinct()
-    visitors = placed.select("group", F.struct("_size", "component").alias("at"), F.col("doc_id").alias("src"), F.col("n_shingles").alias("_n"), F.col("reach").alias("_to"))
-    hosts = placed.select(F.col("doc_id").alias("dst"), F.col("n_shingles").alias("_m"), F.col("reach").alias("_back"), F.col("component").alias("_host"))
-    guests = visitors.join(visits, ["group", "at"]).select("src", "_n", "_to", F.col("other.component").alias("_guest_of")).distinct()
-    within = (F.col("_to") >= F.col("_m")) & (F.col("_back") >= F.col("_n"))
+    visitors = placed.select("group", F.struct("_size", "component").alias("at"), F.col("doc_id").alias("src"), F.col("n_shingles").alias("_n"), F.col("reach").alias("_to"), F.col("repeated").alias("_repeated"), F.col("parity").alias("_parity"))
+    hosts = placed.select(F.col("doc_id").alias("dst"), F.col("n_shingles").alias("_m"), F.col("reach").alias("_back"), F.col("component").alias("_host"), F.col("repeated").alias("_other_repeated"), F.col("parity").alias("_other_parity"))
+    guests = visitors.join(visits, ["group", "at"]).select("src", "_n", "_to", "_repeated", "_parity", F.col("other.component").alias("_guest_of")).distinct()
+    within = (F.col("_to") >= F.col("_m")) & (F.col("_back") >= F.col("_n")) & may_link(percent)
     pairs = guests.join(hosts, (F.col("_guest_of") == F.col("_host")) & within).select("src", "dst")
     more = stored(verified(pairs, sets, percent), "links")
 

@@ -37,11 +37,11 @@ WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 #: No word reaches over a place where white space follows something else.
 BETWEEN_WORDS = regex.compile(r"(?<=\S)(?=\s)")
 PIECE = 1 << 18
-MOST_STATES = 100_000
+MOST_STATES = 400_000
 LONGEST_WAIT = 1 << 12
 BITS = 32
 BEGINNING = (1 << BITS) - 1
-MOST_WORDS = 100_000
+MOST_WORDS = 200_000
 LONG_WORD = 64
 IDS = np.dtype("<u4")
 
