@@ -70,6 +70,10 @@ class Words:
         return np.diff(self.first)
 
 
+#: Tables of powers up to this many bits are kept by a worker; longer ones are only for single long texts.
+KEPT_BITS = 20
+
+
 @lru_cache(maxsize=4)
 def _powers(base: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = pow(base, -1, 1 << 64)
@@ -80,7 +84,8 @@ def _powers(base: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
     """Hash of values[start:end] for each pair, independent of where the run stands."""
-    up, down = _powers(base, max(16, int(len(values)).bit_length()))
+    bits = max(16, int(len(values)).bit_length())
+    up, down = (_powers if bits <= KEPT_BITS else _powers.__wrapped__)(base, bits)
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum(values * up[: len(values)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts])
@@ -140,7 +145,7 @@ def sequence_hashes(words: Words) -> np.ndarray:
     return _runs(words.hashes, words.first[:-1], words.first[1:], WORD_BASE)
 
 
-def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, max_bytes: int = (1 << 20) - 1) -> Iterator[pa.RecordBatch]:
     """Consecutive rows of a batch with about max_bytes of text at a time; a longer text comes alone."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     total = np.cumsum(sizes, dtype=np.int64)
