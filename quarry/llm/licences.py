@@ -175,19 +175,33 @@ def full_texts() -> tuple[Template, ...]:
     return tuple(Template(name, cut[file], pattern, telling_words(pattern, telling)) for name, file, pattern, telling in FULL_TEXTS)
 
 
-def best_passages(places: np.ndarray, size: int, least: float) -> Iterator[tuple[int, int, float]]:
-    """Passages like a template of `size` bigrams, as (first bigram, bigrams, Dice coefficient).
+def used_up(kinds: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """For each bigram of a text, the one from which on it is one more than the template holds; -1 if there is none."""
+    order = np.argsort(kinds, kind="stable")
+    ordered = kinds[order]
+    before = np.arange(len(kinds)) - most[ordered]
+    more = (before >= 0) & (ordered[np.maximum(before, 0)] == ordered)
+    found = np.full(len(kinds), -1)
+    found[order[more]] = order[before[more]]
+    return found
 
-    `places` are where the template's bigrams stand in a text.  Passages begin
-    and end with one of them; of overlapping ones the most similar is kept.
+
+def best_passages(places: np.ndarray, kinds: np.ndarray, most: np.ndarray, least: float) -> Iterator[tuple[int, int, float]]:
+    """Passages like a template, as (first bigram, bigrams, Dice coefficient).
+
+    `places` are where the template's bigrams stand in a text, `kinds` which
+    ones they are, and `most` is how often the template holds each kind; more
+    of a kind are not shared.  Passages begin and end with one of them; of
+    overlapping ones the most similar is kept.
     """
+    size, full = int(most.sum()), used_up(kinds, most)
     longest = int(size * (2 - least) / least)
     shortest = int(np.ceil(size * least / (2 - least)))
     ends = np.searchsorted(places, places + longest)
     found = []
     for i in np.flatnonzero(ends - np.arange(len(places)) >= shortest).tolist():
         spans = places[i : ends[i]] - places[i] + 1
-        dice = 2 * np.minimum(np.arange(1, len(spans) + 1), size) / (spans + size)
+        dice = 2 * np.cumsum(full[i : ends[i]] < i) / (spans + size)
         at = int(dice.argmax())
         if spans[at] >= shortest and dice[at] >= least:
             found.append((float(dice[at]), int(places[i]), int(spans[at])))
@@ -222,7 +236,8 @@ def scan_licences(documents: DataFrame, templates: tuple[tuple[str, str], ...] =
     """
     known = [*(Template.of_notice(name, text) for name, text in templates), *full_texts()]
     every = np.unique(np.concatenate([x.bigrams for x in known]))
-    member = np.array([np.isin(every, x.bigrams) for x in known])
+    held_by = np.array([np.bincount(np.searchsorted(every, x.bigrams), minlength=len(every)) for x in known])
+    member = held_by > 0
     fewest = np.array([len(x.bigrams) * least / (2 - least) for x in known])
 
     def passages(which: np.ndarray, starts: np.ndarray, text: Callable[[int, int], str]) -> list[tuple[str, int, int, float]]:
@@ -230,7 +245,7 @@ def scan_licences(documents: DataFrame, templates: tuple[tuple[str, str], ...] =
         found = []
         held = member[:, which]
         for k in np.flatnonzero(held.sum(axis=1) >= fewest).tolist():
-            for start, size, score in best_passages(starts[held[k]], len(known[k].bigrams), least):
+            for start, size, score in best_passages(starts[held[k]], which[held[k]], held_by[k], least):
                 if telling_words(known[k].pattern, text(start, size)) == known[k].telling:
                     found.append((score, start, size, known[k].licence))
         found = [x for x in found if not any(y[1] <= x[1] and x[1] + x[2] <= y[1] + y[2] and y[2] >= 2 * x[2] for y in found)]

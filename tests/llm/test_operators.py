@@ -166,6 +166,31 @@ def test_licence_notices(spark, nothing):
     assert licences.scan_licences(nothing).count() == 0
 
 
+def test_licence_scores_are_dice_coefficients(spark):
+    # Made-up damage to notices: words dropped, repeated and put in between.
+    rng = random.Random(4)
+    pairs_of = lambda text: collections.Counter(itertools.pairwise(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.translate(LOWER))))
+    rows = [(0, "of the work " * 1200, "")]
+    for i, (_, notice) in enumerate(licences.TEMPLATES * 3, 1):
+        parts = notice.split()
+        for _ in range(len(parts) // 25):
+            at = rng.randrange(1, len(parts) - 1)
+            parts[at:at + 1] = rng.choice([[], [parts[at]] * 3, ["zebra", parts[at]]])
+        rows.append((i, "Zebra zebra. " + " ".join(parts) + " zebra", notice))
+    found = {r["doc_id"]: r for r in licences.scan_licences(spark.createDataFrame([x[:2] for x in rows], "doc_id long, text string")).collect()}
+    assert found[0]["n_licences"] == 0
+    checked = 0
+    for i, text, _ in rows[1:]:
+        cut = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.translate(LOWER))
+        for passage in found[i]["passages"]:
+            own = pairs_of(" ".join(cut[passage["start"] : passage["start"] + passage["size"]]))
+            known = [pairs_of(notice) for name, notice in licences.TEMPLATES if name == passage["licence"]]
+            dice = [2 * sum((own & x).values()) / (sum(own.values()) + sum(x.values())) for x in known]
+            assert any(abs(d - passage["score"]) < 1e-9 for d in dice), (i, passage, dice)
+            checked += 1
+    assert checked > len(licences.TEMPLATES)
+
+
 def test_close_licences_are_told_apart(spark):
     gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
     gpl = (resources.files("quarry.llm") / "licence_texts" / "GPL-3.0.txt").read_text()
