@@ -100,10 +100,11 @@ def with_originals(pages: DataFrame, least_bytes: int) -> DataFrame:
     """`page_id, url, html, digest, original`: the largest page with the same payload, null for that page itself and for small payloads."""
     html = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select(F.col("page_id").cast("long"), "url", html.alias("html"), F.sha1(html).alias("digest"))
-    large = pages.where(F.octet_length("html") >= least_bytes).select("page_id", F.unhex("digest").alias("_digest"))
-    newest = large.groupBy("_digest").agg(F.max("page_id").alias("original"), F.count("*").alias("_pages")).where("_pages > 1")
-    repeats = large.join(newest, "_digest").where("page_id != original").select("page_id", "original").distinct()
-    return pages.join(repeats, "page_id", "left")
+    large = pages.where(F.octet_length("html") >= least_bytes).select("page_id", "digest")
+    newest = large.groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("_pages")).where("_pages > 1")
+    repeats = large.join(newest, "digest").where("page_id != original").select("page_id", "digest", "original").distinct()
+    # One page may stand there with several payloads, of which only some are repeats.
+    return pages.join(repeats, ["page_id", "digest"], "left").select("page_id", "url", "html", "digest", "original")
 
 
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = 1000, archive_bytes: int = 1 << 30, level: int = 4) -> DataFrame:

@@ -2,16 +2,18 @@
 
 The index is kept by segments of documents.  A segment numbers the words of
 its documents in a row and lists, for every word, the places where it stands.
-A phrase is found by taking the places of its rarest word, moving each list by
-the word's offset in the phrase and intersecting them, so most phrases are
-given up after two short lists.  Segments are searched on their own: no word's
-list ever spans the corpus and nothing is shuffled by word.
+Phrases are found by taking the places of each one's rarest word, moving them
+back by the word's offset in the phrase, and keeping those that the other
+words' lists hold at their own offsets; all phrases are looked up together.
+Segments are searched on their own: no word's list ever spans the corpus and
+nothing is shuffled by word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,8 @@ from quarry.llm import words
 from quarry.llm.tables import stored
 
 SEGMENT_BYTES = 16 << 20
+#: Places of rarest words that are compared with their phrases at a time.
+PLACES_AT_ONCE = 500_000
 
 
 def build_index(documents: DataFrame) -> DataFrame:
@@ -81,21 +85,48 @@ class Segment:
         there = self.terms[at] == terms
         return np.where(there, self.begins[at], 0), np.where(there, self.begins[at + 1], 0)
 
-    def phrase(self, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Places where a phrase starts, given the lists of its words."""
-        sizes = ends - begins
-        if not sizes.all():
-            return np.zeros(0, dtype=np.int64)
-        order = np.argsort(sizes, kind="stable").tolist()
-        found = self.places[begins[order[0]] : ends[order[0]]] - order[0]
-        for offset in order[1:]:
-            if not len(found):
-                return found
-            places = self.places[begins[offset] : ends[offset]]
-            at = np.minimum(np.searchsorted(places, found + offset), len(places) - 1)
-            found = found[places[at] == found + offset]
-        doc = np.searchsorted(self.first, found, side="right")
-        return found[(found >= 0) & (found + len(sizes) <= self.first[np.minimum(doc, len(self.first) - 1)])]
+    @cached_property
+    def word_at(self) -> np.ndarray:
+        """Number of the word at each place, which tells whether a word's list holds a place."""
+        found = np.empty(len(self.places), dtype=np.int32)
+        found[self.places] = np.repeat(np.arange(len(self.terms), dtype=np.int32), np.diff(self.begins))
+        return found
+
+    def phrases(self, terms: np.ndarray, first: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+        """Items and places where `window` consecutive words of an item start, in order and each once.
+
+        The words of item i are `terms[first[i] : first[i + 1]]`; an item of fewer than `window` is one phrase.
+        """
+        begins, ends = self.lists(terms)
+        counts, number = ends - begins, np.searchsorted(self.terms, terms)
+        lengths = np.diff(first)
+        several = np.maximum(lengths - window, 0) + 1
+        item = np.repeat(np.arange(len(lengths)), several)
+        start = np.arange(len(item)) - np.repeat(np.cumsum(several) - several, several) + first[item]
+        size = np.minimum(lengths, window)[item]
+        fewest, rarest = counts[start], np.zeros(len(start), dtype=np.int64)
+        for offset in range(1, window):
+            count = counts[np.minimum(start + offset, len(terms) - 1)]
+            rarer = (offset < size) & (count < fewest)
+            fewest, rarest = np.where(rarer, count, fewest), np.where(rarer, offset, rarest)
+        there = np.flatnonzero(fewest)
+        load = np.cumsum(fewest[there])
+        items, places = [], []
+        for part in np.split(there, np.flatnonzero(np.diff(load // PLACES_AT_ONCE)) + 1):
+            times = fewest[part]
+            phrase = np.repeat(part, times)
+            step = np.arange(len(phrase)) - np.repeat(np.cumsum(times) - times, times)
+            place = self.places[begins[start[phrase] + rarest[phrase]] + step] - rarest[phrase]
+            inside = (place >= 0) & (place + size[phrase] <= len(self.places))
+            phrase, place = phrase[inside], place[inside]
+            for offset in range(window):
+                at = np.minimum(offset, size[phrase] - 1)
+                same = self.word_at[place + at] == number[start[phrase] + at]
+                phrase, place = phrase[same], place[same]
+            whole = place + size[phrase] <= self.first[np.searchsorted(self.first, place, side="right")]
+            items.append(item[phrase[whole]])
+            places.append(place[whole])
+        return np.divmod(np.unique(np.concatenate(items) * (len(self.places) + 1) + np.concatenate(places)), len(self.places) + 1)
 
     def near(self, begins: np.ndarray, ends: np.ndarray, within: int) -> np.ndarray:
         """First places of runs of at most `within` words of one document that hold all the words, in any order."""
@@ -111,56 +142,81 @@ class Segment:
         return starts[(last - starts < within) & (last < self.first[np.minimum(doc, len(self.first) - 1)])]
 
 
-def item_words(items: DataFrame, items_at_once: int) -> Iterator[list[tuple[str, np.ndarray]]]:
-    """Items with any word, as word hashes, so many at a time."""
-    run: list[tuple[str, np.ndarray]] = []
+def item_words(items: DataFrame, words_at_once: int) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
+    """Ids of items with any word, the hashes of their words and where each item's begin; about so many words at a time."""
+    names, hashes, first = [], [], [0]
     for row in items.select(F.col("item_id").cast("string"), "text").toLocalIterator():
-        hashes = words.split(pa.array([row["text"]], pa.string()), words.ALPHANUMERIC_WORDS).hashes
-        if len(hashes):
-            run.append((row["item_id"], hashes))
-        if len(run) == items_at_once:
-            yield run
-            run = []
-    if run:
-        yield run
+        found = words.split(pa.array([row["text"]], pa.string()), words.ALPHANUMERIC_WORDS).hashes
+        if len(found):
+            names.append(row["item_id"])
+            hashes.append(found)
+            first.append(first[-1] + len(found))
+        if first[-1] >= words_at_once:
+            yield names, np.concatenate(hashes), np.array(first)
+            names, hashes, first = [], [], [0]
+    if names:
+        yield names, np.concatenate(hashes), np.array(first)
 
 
-OVERLAPS = "doc_id long, item_id string, size int, starts array<long>"
+MATCHES = "doc_id long, item_id string, size int, starts array<long>"
 
 
-def find_overlaps(index: DataFrame, items: DataFrame, window: int = 13, items_at_once: int = 10_000) -> DataFrame:
-    """`doc_id, item_id, size, starts`: where `window` consecutive words of an item stand in a document.
+def search_index(
+    index: DataFrame, items: DataFrame, look: Callable[[Segment, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]], words_at_once: int
+) -> DataFrame:
+    """`doc_id, item_id, size, starts` of what `look` finds in each segment: items in order, places in order, sizes by item.
 
-    `starts` counts words of the document from 0; `size` words from each are
-    shared.  An item of fewer words than `window` is looked up whole; one
-    without words is never found.  Items are broadcast in runs of
-    `items_at_once`, and every run is looked up in all segments.
+    Items are broadcast about `words_at_once` words at a time, and every run of them is looked up in all segments.
     """
-    result = index.sparkSession.createDataFrame([], OVERLAPS)
-    for run in item_words(items, items_at_once):
+    result = index.sparkSession.createDataFrame([], MATCHES)
+    for run in item_words(items, words_at_once):
         shared = index.sparkSession.sparkContext.broadcast(run)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            names, terms, first = shared.value
             for batch in batches:
                 for i in range(len(batch)):
                     segment = Segment.read(batch.slice(i, 1).to_pylist()[0])
-                    rows = []
-                    for item, terms in shared.value:
-                        size = min(window, len(terms))
-                        begins, ends = segment.lists(terms)
-                        found = [segment.phrase(begins[at : at + size], ends[at : at + size]) for at in range(len(terms) - size + 1)]
-                        places = np.unique(np.concatenate(found))
-                        doc = np.searchsorted(segment.first, places, side="right") - 1
-                        for d in np.unique(doc).tolist():
-                            rows.append((int(segment.docs[d]), item, size, (places[doc == d] - segment.first[d]).tolist()))
-                    columns = list(zip(*rows, strict=True)) or [[]] * 4
-                    kinds = [pa.int64(), pa.string(), pa.int32(), pa.list_(pa.int64())]
-                    yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds, strict=True)], ["doc_id", "item_id", "size", "starts"])
-
-        result = result.unionByName(index.mapInArrow(search, OVERLAPS))
+                    item, places, sizes = look(segment, terms, first)
+                    doc = np.searchsorted(segment.first, places, side="right") - 1
+                    new = np.flatnonzero((np.diff(item, prepend=-1) != 0) | (np.diff(doc, prepend=-1) != 0))
+                    starts = pa.ListArray.from_arrays(pa.array(np.append(new, len(item)).astype(np.int32)), pa.array(places - segment.first[doc]))
+                    columns = [pa.array(segment.docs[doc[new]]), pa.array([names[k] for k in item[new]], pa.string()), pa.array(sizes[item[new]].astype(np.int32)), starts]
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "size", "starts"])
+
+        result = result.unionByName(index.mapInArrow(search, MATCHES))
     return result
 
 
+def find_overlaps(index: DataFrame, items: DataFrame, window: int = 13, words_at_once: int = 1_000_000) -> DataFrame:
+    """`doc_id, item_id, size, starts`: where `window` consecutive words of an item stand in a document.
+
+    `starts` counts words of the document from 0; `size` words from each are
+    shared.  An item of fewer words than `window` is looked up whole; one
+    without words is never found.
+    """
+
+    def look(segment: Segment, terms: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return *segment.phrases(terms, first, window), np.minimum(np.diff(first), window)
+
+    return search_index(index, items, look, words_at_once)
+
+
+def find_near(index: DataFrame, items: DataFrame, within: int, words_at_once: int = 1_000_000) -> DataFrame:
+    """`doc_id, item_id, size, starts`: where all words of an item stand within so many words of a document, in any order.
+
+    A start is the first of these words, counted from 0, and `size` is
+    `within`.  A word that an item repeats needs to stand there only once.
+    """
+
+    def look(segment: Segment, terms: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        begins, ends = segment.lists(terms)
+        found = [segment.near(begins[a:b], ends[a:b], within) for a, b in zip(first[:-1], first[1:], strict=True)]
+        return np.repeat(np.arange(len(found)), [len(x) for x in found]), np.concatenate(found), np.full(len(found), within)
+
+    return search_index(index, items, look, words_at_once)
+
+
 def document_sizes(index: DataFrame) -> DataFrame:
     """`doc_id, n_words` of every document in the index."""
 
@@ -180,6 +236,7 @@ def contamination(documents: DataFrame, items: DataFrame, window: int = 13, leas
     an item, `items` are the ids of these items, sorted as strings.  A
     document is contaminated if at least `least_share` of its words are hit.
     Null texts have no words.  Items are known by `item_id`; equal ids count once.
+    `doc_id` names a document: rows that repeat it share their hits.
     """
     index = build_index(documents)
     words_hit = F.flatten(F.transform("starts", lambda s: F.sequence(s, s + F.col("size") - 1)))

@@ -182,8 +182,32 @@ def price_configurations(lengths: np.ndarray, prices: np.ndarray, capacity: int)
     return found
 
 
+def price_all(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
+    """The most valuable set of any of the lengths that fits `capacity`, each taken as often as it pays."""
+    worth = np.ceil(prices * (1 << 40)).astype(np.int64)  # whole numbers, so that sums can be traced back exactly
+    value = np.zeros(capacity + 1, dtype=np.int64)
+    for length, gain in zip(lengths.tolist(), worth.tolist(), strict=True):
+        while length <= capacity:
+            np.maximum(value[length:], value[:-length] + gain, out=value[length:])
+            length, gain = 2 * length, 2 * gain
+    taken, room = [], capacity
+    while value[room] > 0:
+        fitting = lengths <= room
+        at = np.flatnonzero(value[room - lengths[fitting]] + worth[fitting] == value[room])[0]
+        taken.append(lengths[fitting][at])
+        room -= taken[-1]
+    return np.array(taken, dtype=np.int64)
+
+
 def solve_configurations(
-    counts: np.ndarray, capacity: int, step: float = 0.75, decay: float = 1.0, width: int = 16, slack: float = 0.002, least: float = 0.03
+    counts: np.ndarray,
+    capacity: int,
+    step: float = 0.75,
+    decay: float = 1.0,
+    width: int = 16,
+    slack: float = 0.002,
+    least: float = 0.03,
+    least_alone: float = 0.002,
 ) -> dict[tuple[int, ...], float]:
     """How often to use each configuration, as fractions, by multiplicative weights.
 
@@ -191,35 +215,47 @@ def solve_configurations(
     random to knapsacks of `width` lengths; every knapsack finds its most
     valuable configuration, which takes the share `step` of what its scarcest
     length has left.  A length's price is its size, times exp(-`decay`) for
-    the share of it that has been served.  Only configurations that fill all
-    but `slack` of a sequence are used.  Rounds end when one serves less than
-    the share `least` of what is left; the rest is for rounding to place.
+    the share of it that has been served.  These rounds only use
+    configurations that fill all but `slack` of a sequence, and end when one
+    serves less than the share `least` of what is left.
+
+    Where few lengths dominate, no set of them may fill a sequence so well.
+    So the rounds after these price all lengths in one knapsack and use its
+    best configuration, whatever room it leaves, until one serves less than
+    the share `least_alone` of all there was.  The rest is for rounding to place.
     """
     rng = np.random.default_rng(0)
     left = counts.astype(float)
     use: dict[tuple[int, ...], float] = {}
     sizes = np.arange(len(counts))
-    while True:
-        open_ = np.flatnonzero(left >= 0.5)
-        if not len(open_):
-            return use
+
+    def price(lengths: np.ndarray) -> np.ndarray:
+        return sizes[lengths] / capacity * np.exp(-decay * (1 - left[lengths] / counts[lengths]))
+
+    def take(chosen: np.ndarray) -> None:
+        kinds, times = np.unique(chosen, return_counts=True)
+        most = float((left[kinds] / times).min())
+        amount = most if most <= 1 else max(1.0, most * step)
+        if amount > 0:
+            key = tuple(sorted(chosen.tolist(), reverse=True))
+            use[key] = use.get(key, 0.0) + amount
+            left[kinds] -= amount * times
+
+    while len(open_ := np.flatnonzero(left >= 0.5)):
         deal = rng.permutation(open_)
         grid = np.resize(deal, (-(-len(deal) // width), width))
-        served = 1 - left[grid] / counts[grid]
-        prices = sizes[grid] / capacity * np.exp(-decay * served)
         before = left @ sizes
-        for chosen in price_configurations(grid, prices, capacity):
-            if chosen.sum() < capacity * (1 - slack):
-                continue
-            kinds, times = np.unique(chosen, return_counts=True)
-            most = float((left[kinds] / times).min())
-            amount = most if most <= 1 else max(1.0, most * step)
-            if amount > 0:
-                key = tuple(sorted(chosen.tolist(), reverse=True))
-                use[key] = use.get(key, 0.0) + amount
-                left[kinds] -= amount * times
+        for chosen in price_configurations(grid, price(grid), capacity):
+            if chosen.sum() >= capacity * (1 - slack):
+                take(chosen)
         if before - left @ sizes < least * before:
-            return use
+            break
+    while len(open_ := np.flatnonzero(left >= 0.5)):
+        before = left @ sizes
+        take(price_all(open_, price(open_), capacity))
+        if before - left @ sizes < least_alone * (counts @ sizes):
+            break
+    return use
 
 
 def best_fit(counts: np.ndarray, capacity: int) -> Counter[tuple[int, ...]]:
@@ -261,21 +297,27 @@ def best_fit(counts: np.ndarray, capacity: int) -> Counter[tuple[int, ...]]:
     return sum(rooms.values(), Counter())
 
 
-def plan_sequences(counts: np.ndarray, capacity: int) -> Counter[tuple[int, ...]]:
-    """Whole numbers of configurations that together hold exactly the pieces counted."""
-    left = counts.astype(np.int64)
-    plan: Counter[tuple[int, ...]] = Counter()
-    plan[(capacity,)] = int(left[capacity])
-    left[capacity] = 0
-    solution = solve_configurations(left, capacity)
+def rounded(solution: dict[tuple[int, ...], float], counts: np.ndarray, capacity: int, spare: int) -> Counter[tuple[int, ...]]:
+    """Whole numbers of configurations, each `spare` below its amount rounded up, and what is left placed by best fit."""
+    left, plan = counts.copy(), Counter()
     for config, amount in sorted(solution.items(), key=lambda x: (-x[1], x[0])):
         kinds, times = np.unique(config, return_counts=True)
-        whole = int(min(np.ceil(amount - 1e-9) - 1, (left[kinds] // times).min()))
+        whole = int(min(np.ceil(amount - 1e-9) - spare, (left[kinds] // times).min()))
         if whole > 0:
             plan[config] += whole
             left[kinds] -= whole * times
-    plan += best_fit(left, capacity)
-    return +plan
+    return plan + best_fit(left, capacity)
+
+
+def plan_sequences(counts: np.ndarray, capacity: int) -> Counter[tuple[int, ...]]:
+    """Whole numbers of configurations that together hold exactly the pieces counted."""
+    left = counts.astype(np.int64)
+    full = Counter({(capacity,): int(left[capacity])})
+    left[capacity] = 0
+    solution = solve_configurations(left, capacity)
+    # Rounding down leaves best fit pieces of every kind; rounding up suits small numbers.
+    plans = [rounded(solution, left, capacity, 1), rounded(solution, left, capacity, 0), best_fit(left, capacity)]
+    return +(full + min(plans, key=lambda plan: plan.total()))
 
 
 def places(plan: Counter[tuple[int, ...]]) -> pd.DataFrame:

@@ -109,9 +109,12 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, queries_at_once:
     Both tables have `vec_id` and an integer `vector`; a query never finds its
     own id.  Queries are read in runs of `queries_at_once`, which bounds what
     is broadcast; every run is searched over all blocks.  Scores are exact
-    while they stay below 2**53.  Without vectors the result is empty.
+    while they stay below 2**53.  Without vectors the result is empty.  Rows
+    that repeat a `vec_id` count as one vector, the smallest of theirs in array
+    order; rows without an id take no part.
     """
     spark = vectors.sparkSession
+    vectors, queries = (rows.where("vec_id is not null").groupBy("vec_id").agg(F.min("vector").alias("vector")) for rows in (vectors, queries))
     width = max(vectors.agg(F.max(F.size("vector"))).first()[0] or 0, queries.agg(F.max(F.size("vector"))).first()[0] or 0)
     blocks = build_blocks(vectors, width)
     # Scores within a few blocks are a floor for the k-th best score of all.

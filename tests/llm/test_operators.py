@@ -251,12 +251,43 @@ def test_benchmark_overlap_equals_brute_force(spark, documents, nothing, texts):
     assert decontamination.contamination(documents, items.limit(0)).where("contaminated").count() == 0
 
 
-def test_words_near_each_other(spark):
-    rows = spark.createDataFrame([(1, "red b c green"), (2, "green x red"), (3, "red"), (4, "green")], "doc_id long, text string").coalesce(1)
-    segment = decontamination.Segment.read(decontamination.build_index(rows).first().asDict())
-    terms = next(decontamination.item_words(spark.createDataFrame([(1, "red green")], "item_id long, text string"), 9))[0][1]
-    place = lambda within: segment.docs[np.searchsorted(segment.first, segment.near(*segment.lists(terms), within), side="right") - 1].tolist()
-    assert (place(4), place(3), place(2)) == ([1, 2], [2], [])
+def test_words_near_each_other(spark, documents, nothing, texts):
+    cut = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").translate(LOWER))
+    rows = [(1, " ".join(texts[0].split()[:6:2])), (2, "b a a"), (3, None), (4, "absentword a")]
+    items = spark.createDataFrame(rows, "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]): r["starts"] for r in decontamination.find_near(decontamination.build_index(documents), items, 8, words_at_once=3).collect()}
+    want = {}
+    for i, text in enumerate(texts):
+        found = cut(text)
+        for item, sought in rows:
+            sought = set(cut(sought))
+            starts = [k for k, w in enumerate(found) if w in sought and sought <= set(found[k : k + 8])]
+            if starts:
+                want[i, str(item)] = starts
+    assert got == want and len(want) > 2
+    assert decontamination.find_near(decontamination.build_index(nothing), items, 8).count() == 0
+
+
+def test_few_lengths_are_packed_as_tightly_as_many():
+    for lengths, most in [({1800: 1000, 1100: 1000, 900: 1000}, 1000), ({2066: 6, 1078: 6, 1048: 6, 958: 12}, 9), ({1400: 10}, 5), ({4096: 3, 1: 5}, 4), ({}, 0)]:
+        counts = np.bincount(list(lengths) or [0], list(lengths.values()) or [0], minlength=4097).astype(np.int64)
+        plan = packing.plan_sequences(counts, 4096)
+        held = collections.Counter()
+        for config, times in plan.items():
+            assert sum(config) <= 4096
+            for length in config:
+                held[length] += times
+        assert held == lengths and plan.total() <= most
+
+
+def test_repeated_ids(spark):
+    rows = [(0, [2.0, 1.0]), (0, [2.0, 1.0]), (1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 1.0]), (None, [9.0, 9.0]), (3, [-1.0, 0.0]), (3, [5.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    vectors = table.selectExpr("vec_id", "transform(vector, x -> cast(x as bigint)) as vector")
+    assert [tuple(r) for r in search.top_k(vectors, vectors.where("vec_id = 0"), 3).orderBy("rank").collect()] == [(0, 1, 1, 2), (0, 2, 2, 1), (0, 3, 3, -2)]
+    pages = [(1, "u", "a" * 1000), (1, "u", "b" * 1000), (2, "v", "b" * 1000), (2, "v", "b" * 1000)]
+    got = archives.archive_pages(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert sorted((r["page_id"], r["record_type"], r["refers_to"] or 0) for r in got.collect()) == [(1, "response", 0), (1, "revisit", 2), (2, "response", 0), (2, "response", 0)]
 
 
 @pytest.mark.parametrize("window", [5, 35])
