@@ -72,6 +72,21 @@ def genre_rating_by_year(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     ).select("genre", F.col("year").cast("int").alias("year"), "n_ratings", "avg_rating")
 
 
+def genre_rating_trend_per_user_cohort(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per genre and UTC year of the rating, count and mean by the year in which the users first rated any film.
+
+    Ratings meet their user's first year once and are then reduced to a row
+    for each film and pair of years before they are spread over genres.
+    """
+    stars = rated(ratings).select("user_id", "movie_id", "rating", "rated_at")
+    first = stars.groupBy("user_id").agg(utc_year(F.min("rated_at")).alias("cohort_year"))
+    dated = stars.withColumn("rating_year", utc_year("rated_at")).join(first, "user_id")
+    keys = ["cohort_year", "rating_year"]
+    return _genre_totals(movies, per_movie(dated, *keys), *keys).agg(
+        F.sum("n").cast("bigint").alias("n_ratings"), (F.sum("s") / F.sum("n")).alias("avg_rating")
+    )
+
+
 def approx_distinct_raters_per_genre(movies: DataFrame, ratings: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Exact rating rows and approximate distinct users per genre.
 
@@ -298,6 +313,14 @@ SELECT genre, CAST(year(rated_at AT TIME ZONE 'UTC') AS INTEGER) AS year, COUNT(
 FROM rr JOIN mg USING (movie_id) GROUP BY 1, 2
 """
 
+GENRE_RATING_TREND_PER_USER_COHORT_SQL = f"""
+WITH {GENRES_CTE},
+first AS (SELECT user_id, year(MIN(rated_at) AT TIME ZONE 'UTC') AS cohort_year FROM ratings WHERE rating IS NOT NULL GROUP BY 1)
+SELECT genre, CAST(cohort_year AS INTEGER) AS cohort_year, CAST(year(rated_at AT TIME ZONE 'UTC') AS INTEGER) AS rating_year,
+  COUNT(*) AS n_ratings, AVG(rating) AS avg_rating
+FROM rr JOIN mg USING (movie_id) JOIN first USING (user_id) GROUP BY 1, 2, 3
+"""
+
 MOVIE_RATING_STATS_SQL = f"""
 WITH {GENRES_CTE}
 SELECT movie_id, COUNT(*) AS n_ratings, AVG(rating) AS mean_rating,

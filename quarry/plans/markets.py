@@ -292,6 +292,43 @@ def volume_rollup(quotes: DataFrame, companies: DataFrame) -> DataFrame:
     return totals.select(F.col("year").cast("int").alias("year"), "sector", F.col("total_volume").cast("bigint").alias("total_volume"), "n_symbols")
 
 
+def sector_rotation_per_year(quotes: DataFrame, companies: DataFrame) -> DataFrame:
+    """Rank of each sector by traded volume in every year, and how many ranks
+    it climbed since the year before (null if it was not traded then).  Ties
+    go to the smallest sector name."""
+    per_symbol = _symbol_year_volume(quotes).join(company_sectors(companies), "symbol")
+    totals = per_symbol.groupBy(F.col("year").cast("int").alias("year"), "sector").agg(F.sum("volume").cast("bigint").alias("total_volume"))
+    ranked = totals.withColumn("rank", F.row_number().over(Window.partitionBy("year").orderBy(F.desc("total_volume"), "sector")))
+    before = Window.partitionBy("sector").orderBy("year")
+    previous = F.when(F.lag("year").over(before) == F.col("year") - 1, F.lag("rank").over(before))
+    return ranked.withColumn("previous_rank", previous).withColumn("rank_change", F.col("previous_rank") - F.col("rank"))
+
+
+def sector_winners_backtest(quotes: DataFrame, companies: DataFrame) -> DataFrame:
+    """What holding each sector's best company of one year through the next would have earned.
+
+    A year's winners are the symbols that grew most in their sector; ties go
+    to the smallest symbol, and a symbol counts for every sector it won.
+    ``market_growth_pct`` is the mean over all listed symbols.  Both values
+    start from 100 and chain the yearly means.  Only one row for each symbol
+    and year is joined, and the last window holds one row for each year.
+    """
+    growth = symbol_year_growth(quotes).where(F.col("growth_pct").isNotNull()).select("symbol", "year", "growth_pct")
+    gainers = growth.where("growth_pct > 0").join(company_sectors(companies).distinct(), "symbol")
+    winners = first_row_per_group(gainers, ["sector", "year"], [-F.col("growth_pct"), F.col("symbol")], ["symbol"])
+    held = winners.select("symbol", (F.col("year") + 1).alias("year")).join(growth, ["symbol", "year"])
+    picks = held.groupBy("year").agg(F.count("*").alias("n_picks"), F.avg("growth_pct").alias("picks_growth_pct"))
+    listed = growth.join(companies.select("symbol"), "symbol", "left_semi")
+    market = listed.groupBy("year").agg(F.avg("growth_pct").alias("market_growth_pct"))
+    so_far = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    value = lambda mean: 100 * F.product(1 + F.col(mean) / 100).over(so_far)
+    return (
+        picks.join(market, "year")
+        .withColumn("picks_value", value("picks_growth_pct"))
+        .withColumn("market_value", value("market_growth_pct"))
+    )
+
+
 def quote_duplicate_days(quotes: DataFrame) -> DataFrame:
     """Symbol-days with several rows: how many, and how many distinct versions."""
     rows = quotes.withColumn("_d", iso_date("trade_date")).filter(F.col("_d").isNotNull())
@@ -493,3 +530,29 @@ WITH {VALID_QUOTES_CTE}
 SELECT CAST(year(d) AS INTEGER) AS year, sector, CAST(SUM(volume) AS BIGINT) AS total_volume, COUNT(DISTINCT vq.symbol) AS n_symbols
 FROM vq JOIN companies USING (symbol) WHERE volume IS NOT NULL GROUP BY CUBE(1, 2) HAVING COUNT(*) > 0
 """
+
+SECTOR_ROTATION_PER_YEAR_SQL = f"""
+WITH {VALID_QUOTES_CTE},
+totals AS (
+  SELECT CAST(year(d) AS INTEGER) AS year, sector, CAST(SUM(volume) AS BIGINT) AS total_volume
+  FROM vq JOIN companies USING (symbol) WHERE volume IS NOT NULL GROUP BY 1, 2),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY year ORDER BY total_volume DESC, sector) AS INTEGER) AS rank FROM totals)
+SELECT r.*, p.rank AS previous_rank, p.rank - r.rank AS rank_change
+FROM ranked r LEFT JOIN ranked p ON p.sector IS NOT DISTINCT FROM r.sector AND p.year = r.year - 1
+"""
+
+SECTOR_WINNERS_BACKTEST_SQL = f"""
+WITH {SYMBOL_YEAR_ENDPOINTS_CTE},
+growth AS (SELECT symbol, year, (last_close - first_open) / first_open * 100 AS g FROM ep WHERE first_open <> 0),
+winners AS (
+  SELECT sector, year, symbol FROM growth JOIN (SELECT DISTINCT symbol, sector FROM companies) USING (symbol)
+  WHERE g > 0 QUALIFY row_number() OVER (PARTITION BY sector, year ORDER BY g DESC, symbol) = 1),
+picks AS (
+  SELECT growth.year, COUNT(*) AS n_picks, AVG(g) AS picks_growth_pct
+  FROM winners w JOIN growth ON growth.symbol = w.symbol AND growth.year = w.year + 1 GROUP BY 1),
+market AS (SELECT year, AVG(g) AS market_growth_pct FROM growth WHERE symbol IN (SELECT symbol FROM companies) GROUP BY 1)
+SELECT CAST(year AS INTEGER) AS year, n_picks, picks_growth_pct, market_growth_pct,
+  100 * product(1 + picks_growth_pct / 100) OVER (ORDER BY year) AS picks_value,
+  100 * product(1 + market_growth_pct / 100) OVER (ORDER BY year) AS market_value
+FROM picks JOIN market USING (year)
+"""

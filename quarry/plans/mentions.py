@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from quarry.functions.formatting import list_literal
 from quarry.functions.parsing import compact_number, parse_list_literal
 from quarry.functions.predicates import is_non_empty
+from quarry.functions.time import utc_date
 from quarry.operators.graph import connected_components
 from quarry.session import ensure_spark_checkpoint_dir
 from quarry.operators.matching import DictionaryExtractor
@@ -70,6 +71,15 @@ def mentions_per_subreddit(posts: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
+def subreddit_game_share_per_week(posts: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Each game's share of a forum's mentions, by UTC week from Monday."""
+    found = mention_rows(posts, DictionaryExtractor(aliases), carry=("subreddit", "created_at"))
+    week = F.trunc(utc_date("created_at"), "week").alias("week_start")
+    counts = found.groupBy(week, "subreddit", "game").agg(F.count("*").alias("n_mentions"))
+    all_games = F.sum("n_mentions").over(Window.partitionBy("week_start", "subreddit"))
+    return counts.withColumn("share", F.col("n_mentions") / all_games)
+
+
 def alias_match_counts(posts: DataFrame, aliases: DataFrame) -> DataFrame:
     """How often each alias is the one that matched."""
     m = mention_rows(posts, DictionaryExtractor(aliases))

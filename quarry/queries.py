@@ -93,6 +93,14 @@ def sector_price_index(spark: SparkSession, root: str) -> DataFrame:
     return markets.sector_price_index(_t(spark, root, "quotes"), _t(spark, root, "companies"))
 
 
+def sector_rotation_per_year(spark: SparkSession, root: str) -> DataFrame:
+    return markets.sector_rotation_per_year(_t(spark, root, "quotes"), _t(spark, root, "companies"))
+
+
+def sector_winners_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return markets.sector_winners_backtest(_t(spark, root, "quotes"), _t(spark, root, "companies"))
+
+
 def volume_rollup(spark: SparkSession, root: str) -> DataFrame:
     return markets.volume_rollup(_t(spark, root, "quotes"), _t(spark, root, "companies"))
 
@@ -111,6 +119,10 @@ def genre_weighted_rating(spark: SparkSession, root: str) -> DataFrame:
     return films.genre_weighted_rating(*_mr(spark, root))
 
 
+def genre_rating_trend_per_user_cohort(spark: SparkSession, root: str) -> DataFrame:
+    return films.genre_rating_trend_per_user_cohort(*_mr(spark, root))
+
+
 def genre_rating_by_year(spark: SparkSession, root: str) -> DataFrame:
     return films.genre_rating_by_year(*_mr(spark, root))
 
@@ -314,6 +326,10 @@ def most_mentioned_games(spark: SparkSession, root: str) -> DataFrame:
     return mentions.most_mentioned_games(*_pa(spark, root))
 
 
+def subreddit_game_share_per_week(spark: SparkSession, root: str) -> DataFrame:
+    return mentions.subreddit_game_share_per_week(*_pa(spark, root))
+
+
 def mentions_per_subreddit(spark: SparkSession, root: str) -> DataFrame:
     return mentions.mentions_per_subreddit(*_pa(spark, root))
 

@@ -12,6 +12,7 @@ from tests.oracle import assert_matches_sql, duck
 CASES = [
     ("genre_rating_summary", films.GENRE_RATING_SUMMARY_SQL),
     ("genre_weighted_rating", films.GENRE_WEIGHTED_RATING_SQL),
+    ("genre_rating_trend_per_user_cohort", films.GENRE_RATING_TREND_PER_USER_COHORT_SQL),
     ("genre_rating_by_year", films.GENRE_RATING_BY_YEAR_SQL),
     ("movie_rating_stats", films.MOVIE_RATING_STATS_SQL),
     ("unrated_movies", films.UNRATED_MOVIES_SQL),

@@ -16,6 +16,8 @@ CASES = [
     ("symbol_monthly_returns", markets.SYMBOL_MONTHLY_RETURNS_SQL, False),
     ("top_volume_days_per_year", markets.TOP_VOLUME_DAYS_PER_YEAR_SQL, False),
     ("sector_price_index", markets.SECTOR_PRICE_INDEX_SQL, False),
+    ("sector_rotation_per_year", markets.SECTOR_ROTATION_PER_YEAR_SQL, False),
+    ("sector_winners_backtest", markets.SECTOR_WINNERS_BACKTEST_SQL, False),
     ("volume_rollup", markets.VOLUME_ROLLUP_SQL, False),
     ("quote_rejects_report", markets.QUOTE_REJECTS_REPORT_SQL, False),
     ("quote_duplicate_days", markets.QUOTE_DUPLICATE_DAYS_SQL, False),

@@ -1,6 +1,7 @@
 """Mention jobs checked against a brute-force Python extraction."""
 
 import collections
+import datetime
 
 import pandas as pd
 import pytest
@@ -55,6 +56,18 @@ def test_mentions_per_subreddit(spark, case):
     assert got == {k: (n[k], len(posts[k])) for k in n}
 
 
+def test_subreddit_game_share_per_week(spark, case):
+    root, (_, first, _, found) = case
+    n, total = collections.Counter(), collections.Counter()
+    for pid, at, sub in zip(first.post_id, first.created_at, first.subreddit):
+        week = (at - datetime.timedelta(days=at.weekday())).date()
+        for _, game in found.get(pid, []):
+            n[(week, sub, game)] += 1
+            total[(week, sub)] += 1
+    got = {(r.week_start, r.subreddit, r.game): (r.n_mentions, round(r.share, 9)) for r in queries.subreddit_game_share_per_week(spark, root).collect()}
+    assert got == {k: (n[k], round(n[k] / total[k[:2]], 9)) for k in n}
+
+
 def test_alias_match_counts(spark, case):
     root, (_, _, _, found) = case
     exp = collections.Counter(hit for hits in found.values() for hit in hits)

@@ -25,6 +25,7 @@ SCHEMAS = {
     "genre_cooccurrence": [('genre_a', 'string'), ('genre_b', 'string'), ('n_movies', 'bigint')],
     "genre_rating_by_year": [('genre', 'string'), ('year', 'int'), ('n_ratings', 'bigint'), ('avg_rating', 'double')],
     "genre_rating_summary": [('genre', 'string'), ('avg_rating', 'double'), ('n_movies', 'bigint')],
+    "genre_rating_trend_per_user_cohort": [('genre', 'string'), ('cohort_year', 'int'), ('rating_year', 'int'), ('n_ratings', 'bigint'), ('avg_rating', 'double')],
     "genre_review_summary": [('genre', 'string'), ('avg_rating', 'double'), ('avg_review_length', 'double')],
     "genre_weighted_rating": [('genre', 'string'), ('n_ratings', 'bigint'), ('avg_rating', 'double')],
     "growth_report_lines": [('line', 'string')],
@@ -53,9 +54,12 @@ SCHEMAS = {
     "quote_rejects_report": [('reason', 'string'), ('n_rows', 'bigint')],
     "rating_distribution": [('rating', 'double'), ('n_ratings', 'bigint'), ('share', 'double')],
     "ratings_latest_upsert": [('user_id', 'bigint'), ('movie_id', 'bigint'), ('rating', 'double'), ('rated_at', 'timestamp')],
+    "sector_rotation_per_year": [('year', 'int'), ('sector', 'string'), ('total_volume', 'bigint'), ('rank', 'int'), ('previous_rank', 'int'), ('rank_change', 'int')],
     "sector_volume_per_year": [('year', 'int'), ('sector', 'string'), ('total_volume', 'bigint'), ('n_quotes', 'bigint'), ('n_symbols', 'bigint')],
+    "sector_winners_backtest": [('year', 'int'), ('n_picks', 'bigint'), ('picks_growth_pct', 'double'), ('market_growth_pct', 'double'), ('picks_value', 'double'), ('market_value', 'double')],
     "sentiment_per_minute": [('window_start', 'timestamp'), ('window_end', 'timestamp'), ('sentiment', 'string'), ('n_tweets', 'bigint')],
     "stream_game_mentions": [('post_id', 'string'), ('position', 'int'), ('game', 'string')],
+    "subreddit_game_share_per_week": [('week_start', 'date'), ('subreddit', 'string'), ('game', 'string'), ('n_mentions', 'bigint'), ('share', 'double')],
     "symbol_monthly_returns": [('symbol', 'string'), ('month', 'date'), ('first_open', 'double'), ('last_close', 'double'), ('return_pct', 'double')],
     "symbol_year_growth": [('symbol', 'string'), ('year', 'int'), ('first_date', 'date'), ('last_date', 'date'), ('first_open', 'double'), ('last_close', 'double'), ('n_days', 'bigint'), ('growth_pct', 'double')],
     "team_collaboration_components": [('team', 'string'), ('component', 'string'), ('n_teams', 'bigint')],
