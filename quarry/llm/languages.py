@@ -49,6 +49,10 @@ def hashed_ngrams(texts: list[str], sizes: tuple[int, ...], buckets: int) -> Ite
         yield (words.mix(mixed[at]) % np.uint64(buckets)).astype(np.int64), np.searchsorted(at, begins)
 
 
+#: N-grams whose log-probabilities are summed at a time, however long a text is.
+GRAMS_AT_ONCE = 1 << 16
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Log-probabilities of n-gram buckets (rows) under each language (columns)."""
@@ -63,9 +67,12 @@ class LanguageModel:
         total = np.tile(self.prior, (len(texts), 1))
         seen = np.zeros(len(texts), dtype=np.int64)
         for grams, begins in hashed_ngrams(texts, self.sizes, len(self.weights)):
-            sums = np.zeros((len(grams) + 1, len(self.languages)))
-            np.cumsum(self.weights[grams], axis=0, out=sums[1:])
-            total += sums[begins[1:]] - sums[begins[:-1]]
+            for at in range(0, len(grams), GRAMS_AT_ONCE):
+                some = grams[at : at + GRAMS_AT_ONCE]
+                sums = np.zeros((len(some) + 1, len(self.languages)))
+                np.cumsum(self.weights[some], axis=0, out=sums[1:])
+                edges = np.clip(begins - at, 0, len(some))
+                total += sums[edges[1:]] - sums[edges[:-1]]
             seen += np.diff(begins)
         if not self.languages:
             return [UNKNOWN] * len(texts), np.zeros(len(texts))

@@ -71,7 +71,7 @@ class Words:
 
 
 #: Tables of powers up to this many bits are kept by a worker; longer ones are only for single long texts.
-KEPT_BITS = 20
+KEPT_BITS = 18
 
 
 @lru_cache(maxsize=4)
@@ -145,7 +145,7 @@ def sequence_hashes(words: Words) -> np.ndarray:
     return _runs(words.hashes, words.first[:-1], words.first[1:], WORD_BASE)
 
 
-def slices(batch: pa.RecordBatch, column: str, max_bytes: int = (1 << 20) - 1) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, max_bytes: int = (1 << 18) - 1) -> Iterator[pa.RecordBatch]:
     """Consecutive rows of a batch with about max_bytes of text at a time; a longer text comes alone."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     total = np.cumsum(sizes, dtype=np.int64)
