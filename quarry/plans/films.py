@@ -255,25 +255,40 @@ def merge_latest_ratings(current: DataFrame | None, updates: DataFrame) -> DataF
     return latest_ratings(rows)
 
 
-def rating_sessions(ratings: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """A user's ratings less than ``gap_minutes`` apart as one session, on a table or a stream.
+def single_sessions(ratings: DataFrame) -> DataFrame:
+    """Each non-null rating as a session of its own: ``user_id, session_start, session_end, n_ratings, total_rating``."""
+    return rated(ratings).where(F.col("rated_at").isNotNull()).select(
+        "user_id",
+        F.col("rated_at").alias("session_start"),
+        F.col("rated_at").alias("session_end"),
+        F.lit(1).cast("bigint").alias("n_ratings"),
+        F.col("rating").alias("total_rating"),
+    )
+
 
-    Without a watermark a row counts however late it comes, so it can extend a
-    session or join two; the state then holds every session.
+def join_sessions(parts: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Join a user's sessions that overlap or are less than ``gap_minutes`` apart.
+
+    Sessions of some of the ratings can be joined with those of others, in any
+    order, and give the sessions of all.
     """
-    # Session windows also join rows that are exactly their gap apart.
-    gap = f"{gap_minutes * 60_000_000 - 1} microseconds"
-    return (
-        rated(ratings)
-        .groupBy("user_id", F.session_window("rated_at", gap).alias("session"))
-        .agg(
-            F.min("rated_at").alias("session_start"),
-            F.max("rated_at").alias("session_end"),
-            F.count("*").alias("n_ratings"),
-            F.avg("rating").alias("mean_rating"),
-        )
-        .drop("session")
-    )
+    by_start = Window.partitionBy("user_id").orderBy("session_start")
+    before = by_start.rowsBetween(Window.unboundedPreceding, -1)
+    apart = F.col("session_start") >= F.max("session_end").over(before) + F.expr(f"interval {gap_minutes} minutes")
+    begun = parts.withColumn("_begins", F.when(apart, 1).otherwise(0))
+    numbered = begun.withColumn("_session", F.sum("_begins").over(by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy("user_id", "_session").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("n_ratings").alias("n_ratings"),
+        F.sum("total_rating").alias("total_rating"),
+    ).drop("_session")
+
+
+def rating_sessions(parts: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """A user's ratings less than ``gap_minutes`` apart as one session, from the sessions of any parts of the ratings."""
+    mean = F.col("total_rating") / F.col("n_ratings")
+    return join_sessions(parts, gap_minutes).select("user_id", "session_start", "session_end", "n_ratings", mean.alias("mean_rating"))
 
 
 LATEST_RATINGS_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at timestamp"

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.plans import events as plans
-from quarry.plans.films import rating_sessions
+from quarry.plans.films import join_sessions, rating_sessions, single_sessions
 from quarry.session import scratch_path
+from quarry.sinks.streams import keyed_log_writer
 from quarry.sources.streams import table_stream
 from quarry.streaming.runner import run_available, start
-from quarry.streaming.tweets import start_snapshots
 
 
 def start_purchases_after_views(stream: DataFrame, out_dir: str, checkpoint: str, **trigger) -> StreamingQuery:
@@ -26,9 +26,25 @@ def purchases_after_views_final(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(columns).parquet(f"{base}/out")
 
 
+def start_rating_sessions(stream: DataFrame, out_dir: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Add the sittings within each batch of ratings to a Parquet log.
+
+    A rating counts however late it comes, so no sitting is ever final.  They
+    are joined when the log is read, and none is held in memory meanwhile.
+    """
+    partitions = int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    writer = keyed_log_writer(out_dir, lambda batch: join_sessions(single_sessions(batch)))
+    return start(stream, checkpoint, writer=writer, state_partitions=partitions, **trigger)
+
+
+def current_rating_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The sittings by all ratings that ``start_rating_sessions`` has logged."""
+    columns = "user_id bigint, session_start timestamp, session_end timestamp, n_ratings bigint, total_rating double, batch_id bigint"
+    return rating_sessions(spark.read.schema(columns).parquet(out_dir))
+
+
 def rating_sessions_final(spark: SparkSession, root: str) -> DataFrame:
-    """The sittings in which users rate films, kept up to date as ratings arrive."""
+    """The sittings in which users rate films, however late the ratings arrive."""
     base = scratch_path(spark, "rating_sessions")
-    query, sink = start_snapshots(rating_sessions(table_stream(spark, root, "ratings")), f"{base}/out", f"{base}/checkpoint", available_now=True, n_files=None)
-    run_available(query)
-    return sink.latest(spark)
+    run_available(start_rating_sessions(table_stream(spark, root, "ratings"), f"{base}/out", f"{base}/checkpoint", available_now=True))
+    return current_rating_sessions(spark, f"{base}/out")

@@ -8,7 +8,7 @@ from quarry import queries
 from quarry.plans import events
 from quarry.sources import schemas
 from quarry.sources.streams import table_stream
-from quarry.streaming.events import start_purchases_after_views
+from quarry.streaming.events import current_rating_sessions, start_purchases_after_views, start_rating_sessions
 from quarry.streaming.runner import run_available
 from tests.oracle import assert_matches_sql
 
@@ -52,3 +52,16 @@ def test_matches_once_whichever_side_arrives_first(spark, tmp_path):
         run_available(start_purchases_after_views(stream, out, str(tmp_path / "checkpoint"), available_now=True))
     got = sorted((r.view_id, r.purchase_id) for r in spark.read.parquet(out).collect())
     assert got == [(2, 1), (3, 1), (3, 5), (4, 5)]
+
+
+def test_late_ratings_join_sittings_without_state_in_memory(spark, tmp_path):
+    # made-up ratings for the test: the second batch comes after a restart and holds a rating between two earlier ones
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    batches = [[(1, 1, 2.0, at(0)), (1, 2, 3.0, at(40)), (1, 3, 5.0, at(70)), (2, 1, None, at(0))], [(1, 4, 4.0, at(20)), (2, 2, 1.0, at(5))]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schemas.RATINGS).coalesce(1).write.parquet(f"{feed}/ratings-{i}.parquet")
+        query = start_rating_sessions(table_stream(spark, feed, "ratings"), out, str(tmp_path / "checkpoint"), available_now=True)
+        run_available(query)
+        assert not query.lastProgress["stateOperators"]
+    got = sorted((r.user_id, r.session_start.minute, r.session_end.minute, r.n_ratings, r.mean_rating) for r in current_rating_sessions(spark, out).collect())
+    assert got == [(1, 0, 40, 3, 3.0), (1, 10, 10, 1, 5.0), (2, 5, 5, 1, 1.0)]
