@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.numbering import dense_numbers
+from quarry.operators.overlap import SETS_PER_STRIP, most_overlapping
 from quarry.operators.ranking import top_k_per_group
 from quarry.plans.films import latest_ratings
+from quarry.session import ensure_spark_checkpoint_dir
 
 #: Number of the user who stands for all without training ratings; it rates each film as films are rated on average.
 TYPICAL_USER = 0
@@ -105,32 +107,21 @@ def recommend_films(model: TasteModel, rated: DataFrame, k: int = 10) -> DataFra
     return best.select("user_id", "rank", "movie_id", (F.col("rating") + model.mean).alias("predicted"))
 
 
-def similar_movies(movies: DataFrame, ratings: DataFrame, k: int = 10, least_both: int = 5, liked: float = 4.0, chunk: int = 128) -> DataFrame:
+def similar_movies(movies: DataFrame, ratings: DataFrame, k: int = 10, least_both: int = 5, liked: float = 4.0, chunk: int = SETS_PER_STRIP) -> DataFrame:
     """For each film, the ``k`` films whose fans overlap most with its own.
 
     Similarity is the number of users who like both films over those who like
-    at least one.  A user's films are cut into chunks, and pairs are formed for
-    two chunks at a time, so that the pairs of a very active user are spread
-    over many rows; they are counted before they are shuffled.  Films with too
-    few fans to share ``least_both`` are left out beforehand.
+    at least one.  Users are numbered, so that a film's fans are a list of
+    small numbers, and a task finds the matches of about ``chunk`` films.  Films
+    with too few fans to share ``least_both`` are left out beforehand.
     """
-    likes = current_ratings(movies, ratings).where(F.col("rating") >= liked).select("user_id", "movie_id")
-    fans = likes.groupBy("movie_id").agg(F.count("*").alias("fans")).where(F.col("fans") >= least_both)
-    films = likes.join(fans, "movie_id").groupBy("user_id").agg(F.array_sort(F.collect_list("movie_id")).alias("films"))
-    starts = F.sequence(F.lit(0), F.floor((F.size("films") - 1) / chunk).cast("int"))
-    chunks = films.select("user_id", F.posexplode(F.transform(starts, lambda i: F.slice("films", i * chunk + 1, F.lit(chunk)))).alias("at", "films"))
-    left, right = chunks.toDF("user_id", "i", "lefts"), chunks.toDF("user_id", "j", "rights")
-    lower = F.explode("lefts").alias("movie_id")
-    pairs = left.join(right, "user_id").where("i <= j").select(lower, "rights")
-    pairs = pairs.select("movie_id", F.explode("rights").alias("similar_movie_id")).where("movie_id < similar_movie_id")
-    both = pairs.groupBy("movie_id", "similar_movie_id").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= least_both)
-    one = fans.withColumnRenamed("fans", "_one")
-    other = fans.select(F.col("movie_id").alias("similar_movie_id"), F.col("fans").alias("_other"))
-    scored = both.join(one, "movie_id").join(other, "similar_movie_id").withColumn("similarity", F.col("n_both") / (F.col("_one") + F.col("_other") - F.col("n_both")))
-    turned = scored.select(F.col("similar_movie_id").alias("movie_id"), F.col("movie_id").alias("similar_movie_id"), "similarity", "n_both")
-    every = scored.select("movie_id", "similar_movie_id", "similarity", "n_both").unionByName(turned)
-    best = top_k_per_group(every, ["movie_id"], [F.desc("similarity"), F.col("similar_movie_id")], k)
-    return best.select("movie_id", "rank", "similar_movie_id", "similarity", "n_both")
+    ensure_spark_checkpoint_dir(movies.sparkSession)
+    likes = current_ratings(movies, ratings).where(F.col("rating") >= liked).select("user_id", "movie_id").checkpoint()
+    numbered = likes.join(dense_numbers(likes, "user_id", first=0), "user_id")
+    fans = numbered.groupBy(F.col("movie_id").alias("id")).agg(F.collect_list(F.col("number").cast("int")).alias("members"))
+    best = most_overlapping(fans.where(F.size("members") >= least_both).checkpoint(), k, least_both, chunk)
+    ranked = top_k_per_group(best, ["id"], [F.desc("similarity"), F.col("other")], k)
+    return ranked.select(F.col("id").alias("movie_id"), "rank", F.col("other").alias("similar_movie_id"), "similarity", "n_both")
 
 
 # ---------------------------------------------------------------------------
