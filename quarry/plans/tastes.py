@@ -7,7 +7,6 @@ several at that time the highest) and only films of the catalog.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.numbering import dense_numbers
 from quarry.operators.overlap import SETS_PER_STRIP, most_overlapping
+from quarry.operators.products import best_new_items
 from quarry.operators.ranking import top_k_per_group
 from quarry.plans.films import latest_ratings
 from quarry.session import ensure_spark_checkpoint_dir
@@ -87,24 +87,16 @@ def recommend_films(model: TasteModel, rated: DataFrame, k: int = 10) -> DataFra
     """``user_id, rank, movie_id, predicted``: for each user of ``rated``, the ``k`` films
     with the highest predicted rating that the user has not rated.
 
-    Films that nobody rated in training are not recommended.  To leave out a
-    user's own films, as many more are asked for as the user rated, rounded up
-    to a power of two: users are handled in groups of like activity, so a few
-    very active ones do not lengthen everybody's list.
+    Films that nobody rated in training are not recommended.
     """
-    activity = rated.groupBy("user_id").agg(F.ceil(F.log2(F.count("*"))).cast("int").alias("size"))
-    numbered = activity.join(model.users, "user_id", "left").select("user_id", "size", F.coalesce("number", F.lit(TYPICAL_USER)).cast("int").alias("user"))
-    found = []
-    for size in sorted(row["size"] for row in activity.select("size").distinct().collect()):
-        some = numbered.where(F.col("size") == size)
-        best = model.factors.recommendForUserSubset(some.select("user").distinct(), k + 2**size)
-        found.append(some.join(best, "user").select("user_id", F.explode("recommendations").alias("_r")).select("user_id", "_r.film", "_r.rating"))
-    if not found:
-        return rated.select("user_id", F.lit(0).alias("rank"), "movie_id", F.col("rating").alias("predicted"))
-    films = model.films.select(F.col("number").alias("film"), "movie_id")
-    unseen = reduce(DataFrame.unionByName, found).join(films, "film").join(rated.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
-    best = top_k_per_group(unseen, ["user_id"], [F.desc("rating"), F.col("movie_id")], k)
-    return best.select("user_id", "rank", "movie_id", (F.col("rating") + model.mean).alias("predicted"))
+    ensure_spark_checkpoint_dir(rated.sparkSession)
+    films = model.films.join(model.factors.itemFactors.withColumnRenamed("id", "number"), "number")
+    known = rated.join(model.films, "movie_id", "left").groupBy("user_id").agg(F.collect_set(F.col("number").cast("int")).alias("numbers"))
+    numbered = known.join(model.users, "user_id", "left").withColumn("id", F.coalesce("number", F.lit(TYPICAL_USER)).cast("int"))
+    users = numbered.join(model.factors.userFactors, "id").select(F.col("user_id").alias("id"), F.col("features").alias("vector"), "numbers")
+    found = best_new_items(users.checkpoint(), films.select(F.col("movie_id").alias("id"), F.col("features").alias("vector"), "number"), k)
+    best = top_k_per_group(found.withColumnRenamed("item_id", "movie_id"), ["user_id"], [F.desc("score"), F.col("movie_id")], k)
+    return best.select("user_id", "rank", "movie_id", (F.col("score") + model.mean).alias("predicted"))
 
 
 def similar_movies(movies: DataFrame, ratings: DataFrame, k: int = 10, least_both: int = 5, liked: float = 4.0, chunk: int = SETS_PER_STRIP) -> DataFrame:

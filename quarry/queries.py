@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans import events, films, games, markets, mentions, sentiment, tastes, tweets
-from quarry.session import scratch_path
+from quarry.session import ensure_spark_checkpoint_dir, scratch_path
 from quarry.streaming import events as stream_events
 from quarry.streaming import mentions as stream_mentions
 from quarry.streaming import tweets as stream_tweets
@@ -179,7 +179,8 @@ def recommend_movies(spark: SparkSession, root: str) -> DataFrame:
     """Learn tastes from four fifths of all current ratings, save the model and
     ten recommendations for every user under the checkpoint root, and predict
     the held-out fifth."""
-    rated = tastes.current_ratings(*_mr(spark, root))
+    ensure_spark_checkpoint_dir(spark)
+    rated = tastes.current_ratings(*_mr(spark, root)).checkpoint()
     held_out = (F.col("user_id") + F.col("movie_id")) % 5 == 0
     model = tastes.fit_tastes(rated.where(~held_out))
     base = scratch_path(spark, "tastes")
