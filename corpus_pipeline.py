@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import decontamination, languages, near_duplicates, packing, pii
 from quarry.llm.tables import stored, without
+from quarry.session import bound_batches
 from quarry.sources.tables import read_table
 
 
@@ -50,6 +51,7 @@ def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind, such as [EMAIL], and count the characters anew."""
+    bound_batches(spark)
     redacted = docs.withColumn("text", pii.redact(F.col("text")))
     return redacted.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 

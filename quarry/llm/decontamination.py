@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import words
 from quarry.llm.tables import stored
+from quarry.session import bound_batches
 
 SEGMENT_BYTES = 4 << 20
 #: Places of rarest words that are compared with their phrases at a time.
@@ -51,6 +52,7 @@ def build_index(documents: DataFrame) -> DataFrame:
                 row = [some["doc_id"].to_numpy().astype("<i8"), first.astype("<i4"), ranked[begins], begins.astype("<i4"), steps.astype("<i4")]
                 yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in row], ["docs", "first", "terms", "begins", "places"])
 
+    bound_batches(documents.sparkSession)
     schema = "docs binary, first binary, terms binary, begins binary, places binary"
     return stored(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(index, schema), "postings")
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm import words
+from quarry.session import bound_batches
 
 UNKNOWN = "und"
 
@@ -122,6 +123,7 @@ def identify(documents: DataFrame, model: LanguageModel, language: str = "lang_p
     A text that is null or has no letter gets `und` and 0.  Columns of the
     same names are replaced, others kept.
     """
+    bound_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
     kept = [c for c in documents.columns if c not in (language, score)]
 

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from quarry.llm import words
 from quarry.llm.tables import stored, utf8_size
 from quarry.operators.graph import connected_components
+from quarry.session import bound_batches
 
 SEGMENT_BYTES = 4 << 20
 SEGMENT_ROWS = 60_000
@@ -97,6 +98,7 @@ def send_shingles(documents: DataFrame, size: int, buckets: int) -> DataFrame:
                     yield parcels(rows)
                     number, own = number + 1, own + 1
 
+    bound_batches(documents.sparkSession)
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(send, PARCEL)
 
 

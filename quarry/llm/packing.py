@@ -29,6 +29,7 @@ from tokenizers import Tokenizer
 
 from quarry.llm import words
 from quarry.llm.tables import numbered, stored
+from quarry.session import bound_batches
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 WORDS = words.Splitter(words.WHITE_SPACE, lower=True, cut_before_punctuation=True)
@@ -147,6 +148,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, limit: int, end_id:
                 kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
                 yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
+    bound_batches(documents.sparkSession)
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
 
 

@@ -9,6 +9,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+BATCH_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
+#: A little less than 4 MB, so that a batch with its last text still fits one segment of that size.
+BATCH_BYTES = 15 << 18
 
 
 def build_session(app_name: str = "quarry", master: str | None = None) -> SparkSession:
@@ -26,6 +29,17 @@ def build_session(app_name: str = "quarry", master: str | None = None) -> SparkS
     )
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Send rows to Python workers in batches of a few MB, unless the session sets a size of its own.
+
+    Spark counts only rows otherwise, and 10000 long texts take an executor
+    and its workers many times their size.  The setting stays, because a frame
+    is computed after the function that returns it has ended.
+    """
+    if spark.conf.get(BATCH_CONF, None) is None:
+        spark.conf.set(BATCH_CONF, str(BATCH_BYTES))
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -15,11 +15,13 @@ import string
 from importlib import resources
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from quarry.llm import archives, decontamination, languages, licences, near_duplicates, packing, pii, repeats, search, sharding
+from quarry.session import BATCH_CONF
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -251,6 +253,24 @@ def test_benchmark_overlap_equals_brute_force(spark, documents, nothing, texts):
     assert decontamination.contamination(documents, items.limit(0)).where("contaminated").count() == 0
 
 
+@pytest.mark.parametrize("step", [decontamination.build_index, lambda docs: corpus_pipeline.without_personal_data(docs.sparkSession, docs, "")])
+def test_long_texts_reach_workers_a_few_at_a_time(spark, step):
+    session = spark.newSession()
+    docs = session.range(3000).selectExpr("id as doc_id", "repeat('word ', 1000) as text", "5000L as n_chars").coalesce(1)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    step(docs)
+    found = [row["size"] for row in docs.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) > 15_000_000
+    assert max(found) <= decontamination.SEGMENT_BYTES
+    session.conf.set(BATCH_CONF, "1m")
+    step(docs)
+    assert session.conf.get(BATCH_CONF) == "1m"
+
+
 def test_words_near_each_other(spark, documents, nothing, texts):
     cut = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").translate(LOWER))
     rows = [(1, " ".join(texts[0].split()[:6:2])), (2, "b a a"), (3, None), (4, "absentword a")]
