@@ -20,17 +20,18 @@ import codecs
 import gc
 import math
 import struct
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.words import slices
+from quarry.session import bound_batches
 
 #: Cuts texts into the words that are encoded one by one; goes with the vocabularies' rank files.
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -69,8 +70,9 @@ class Transducer(dict):
 
     Beginnings of tokens are numbered; a reading is the last token's id (one
     more, 0 for none) and the number of the next one's beginning, in one
-    integer.  Numbers of states are multiples of 256, so that adding a byte
-    gives the number of an arc.
+    integer.  A state keeps its readings as bytes, which take a third of the
+    memory of single integers.  Numbers of states are multiples of 256, so that
+    adding a byte gives the number of an arc.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
@@ -89,9 +91,10 @@ class Transducer(dict):
         self.restart()
 
     def restart(self) -> None:
-        self.readings = [(0,)]
+        beginning = array("Q", [0]).tobytes()
+        self.readings = [beginning]
         self.last = [0]
-        self.numbers = {(0,): 0}
+        self.numbers = {beginning: 0}
         self.arcs = Arcs(self.follow)
 
     def halves(self, token: bytes) -> tuple[bytes, bytes]:
@@ -130,7 +133,7 @@ class Transducer(dict):
     def follow(self, arc: int) -> int:
         """The state to which an arc leads."""
         byte, found, ended = arc & 0xFF, [], 0
-        for reading in self.readings[arc >> 8]:
+        for reading in array("Q", self.readings[arc >> 8]):
             grown = self.longer.get((reading & BEGINNING) << 8 | byte)
             if grown is not None:
                 last = reading >> BITS
@@ -138,7 +141,8 @@ class Transducer(dict):
                 token = self.ends.get(grown)
                 if token is not None and (not last or self.apart(last - 1, token)):
                     ended = token
-        key = (*found, ended + 1 << BITS)
+        found.append(ended + 1 << BITS)
+        key = array("Q", found).tobytes()
         number = self.numbers.get(key)
         if number is None:
             number = self.numbers[key] = len(self.readings) << 8
@@ -157,7 +161,7 @@ class Transducer(dict):
 
     def agreed(self, passed: list[int]) -> int:
         """The last place between tokens that all open readings passed."""
-        lengths = [self.length[reading & BEGINNING] for reading in self.readings[passed[-1] >> 8]]
+        lengths = [self.length[reading & BEGINNING] for reading in array("Q", self.readings[passed[-1] >> 8])]
         places = {len(passed) - n for n in lengths}
         while len(places) > 1:
             last = max(places)
@@ -201,10 +205,21 @@ class Transducer(dict):
         return b"".join(found)
 
 
-@lru_cache(1)
-def transducer(ranks: Broadcast) -> Transducer:
-    """The transducer of a vocabulary, kept for the tasks that a worker runs after another."""
-    return Transducer(ranks.value)
+#: The transducer that a worker used last.
+kept: list[Transducer] = []
+
+
+def transducer(ranks: dict[bytes, int]) -> Transducer:
+    """The transducer of a vocabulary, kept for all tasks of a worker, also those of later queries.
+
+    A worker holds one at a time: that of another vocabulary is given up first.
+    """
+    if kept and kept[0].ranks != ranks:
+        kept.clear()
+        gc.collect()  # It and its tables refer to each other, so nothing else frees them.
+    if not kept:
+        kept.append(Transducer(ranks))
+    return kept[0]
 
 
 def decode_runs(vocabulary: list[bytes], runs: Iterable[np.ndarray]) -> Iterator[str]:
@@ -221,10 +236,11 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     Special tokens are ordinary text.  Null and empty texts have no ids;
     repeated rows are encoded each; an empty table gives no rows.
     """
+    bound_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = transducer(shared)
+        encoder = transducer(shared.value)
         # The encoder's tables are large and without cycles; looking for some takes a third of the time.
         gc.disable()
         try:
@@ -241,6 +257,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Add `text`, which the `ids` of each row stand for; null ids give an empty text, unknown ones an error."""
+    bound_batches(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

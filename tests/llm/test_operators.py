@@ -20,7 +20,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from quarry.llm import archives, decontamination, languages, licences, near_duplicates, packing, pii, repeats, search, sharding
+from quarry.llm import archives, decontamination, languages, licences, near_duplicates, packing, pii, repeats, search, sharding, tokens
 from quarry.session import BATCH_CONF
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -253,7 +253,12 @@ def test_benchmark_overlap_equals_brute_force(spark, documents, nothing, texts):
     assert decontamination.contamination(documents, items.limit(0)).where("contaminated").count() == 0
 
 
-@pytest.mark.parametrize("step", [decontamination.build_index, lambda docs: corpus_pipeline.without_personal_data(docs.sparkSession, docs, "")])
+@pytest.mark.parametrize("step", [
+    decontamination.build_index,
+    lambda docs: corpus_pipeline.without_personal_data(docs.sparkSession, docs, ""),
+    lambda docs: tokens.encode(docs, {b"a": 0}),
+    lambda docs: tokens.decode(docs, {b"a": 0}),
+])
 def test_long_texts_reach_workers_a_few_at_a_time(spark, step):
     session = spark.newSession()
     docs = session.range(3000).selectExpr("id as doc_id", "repeat('word ', 1000) as text", "5000L as n_chars").coalesce(1)

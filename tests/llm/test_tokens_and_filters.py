@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import weakref
 from itertools import permutations
 
 import numpy as np
@@ -68,6 +69,15 @@ def test_long_texts_are_cut_between_words_and_tables_start_anew(ranks, library,
         assert np.frombuffer(encoder.encode_text(text), "<u4").tolist() == library.encode_ordinary(text)
 
 
+def test_one_encoder_is_kept_for_all_queries_with_a_vocabulary(ranks):
+    first = tokens.transducer(dict(ranks))
+    assert tokens.transducer(dict(ranks)) is first
+    gone = weakref.ref(first)
+    del first
+    assert tokens.transducer({bytes([b]): b for b in range(256)}).encode(b"ab") == [97, 98]
+    assert gone() is None
+
+
 def test_decoding_joins_characters_cut_between_runs(ranks):
     vocabulary = [token for token, _ in sorted(ranks.items(), key=lambda x: x[1])]
     ids = [ranks[bytes([b])] for b in "añ😀".encode()]
