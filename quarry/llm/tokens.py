@@ -19,6 +19,7 @@ import base64
 import codecs
 import gc
 import math
+import re
 import struct
 from array import array
 from collections.abc import Callable, Iterable, Iterator
@@ -53,6 +54,28 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+@lru_cache(1)
+def plain_words() -> re.Pattern[str]:
+    """`WORDS` for texts without characters beyond U+FFFF, in less than half the time.
+
+    Python's own expressions are faster but know no `\\p{L}`, so the characters are listed.
+    """
+    known = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
+    letters, digits, space = (
+        "".join(f"{run[0]}-{run[-1]}" for run in regex.findall(f"{kind}+", known)) for kind in (r"\p{L}", r"\p{N}", r"\s")
+    )
+    return re.compile(
+        f" [{letters}]+|[{letters}]+| ?[{digits}]+|'(?:[stmd]|re|ve|ll)"
+        f"| ?[^{space}{letters}{digits}]+|[{space}]+(?![^{space}])|[{space}]+"
+    )
+
+
+def words_of(text: str) -> list[str]:
+    """The words that are encoded one by one, as `WORDS` finds them."""
+    plain = len(text.encode("utf-16-le")) == 2 * len(text)
+    return (plain_words() if plain else WORDS).findall(text)
+
+
 class Arcs(dict):
     """The state after a state and a byte, worked out when it is first asked for."""
 
@@ -68,6 +91,9 @@ class Arcs(dict):
 class Transducer(dict):
     """Encodes words; as a dictionary it holds the ids of words met before, as bytes.
 
+    Once it is full, its words become the older ones and it starts anew.  Older
+    words return when they are met again, so that frequent ones are always held.
+
     Beginnings of tokens are numbered; a reading is the last token's id (one
     more, 0 for none) and the number of the next one's beginning, in one
     integer.  A state keeps its readings as bytes, which take a third of the
@@ -79,6 +105,8 @@ class Transducer(dict):
         super().__init__()
         self.ranks = ranks
         self.token = {rank: token for token, rank in ranks.items()}
+        self.size = {rank: len(token) for token, rank in ranks.items()}
+        self.older: dict[str, bytes] = {}
         beginnings = {b"": 0}
         for token in ranks:
             for n in range(1, len(token) + 1):
@@ -152,11 +180,11 @@ class Transducer(dict):
 
     def emit(self, passed: list[int], to: int) -> list[int]:
         """Ids of the tokens that lead to a place, back from the one that ends there."""
-        ids = []
+        ids, last, size = [], self.last, self.size
         while to:
-            rank = self.last[passed[to - 1] >> 8]
+            rank = last[passed[to - 1] >> 8]
             ids.append(rank)
-            to -= len(self.token[rank])
+            to -= size[rank]
         return ids[::-1]
 
     def agreed(self, passed: list[int]) -> int:
@@ -165,7 +193,7 @@ class Transducer(dict):
         places = {len(passed) - n for n in lengths}
         while len(places) > 1:
             last = max(places)
-            places = places - {last} | {last - len(self.token[self.last[passed[last - 1] >> 8]])}
+            places = places - {last} | {last - self.size[self.last[passed[last - 1] >> 8]]}
         return places.pop()
 
     def encode(self, word: bytes) -> list[int]:
@@ -180,16 +208,17 @@ class Transducer(dict):
                 settled = self.agreed(passed)
                 ids += self.emit(passed, settled)
                 del passed[:settled]
-            for byte in word[at : at + LONGEST_WAIT]:
-                state = arcs[state + byte]
-                passed.append(state)
+            passed += [state := arcs[state + byte] for byte in word[at : at + LONGEST_WAIT]]
         return ids + self.emit(passed, len(passed))
 
     def __missing__(self, word: str) -> bytes:
-        found = self.encode(word.encode())
-        ids = struct.pack(f"<{len(found)}I", *found)
+        ids = self.older.get(word)
+        if ids is None:
+            found = self.encode(word.encode())
+            ids = struct.pack(f"<{len(found)}I", *found)
         if len(word) <= LONG_WORD:
             if len(self) >= MOST_WORDS:
+                self.older = dict(self)
                 self.clear()
             self[word] = ids
         return ids
@@ -200,7 +229,7 @@ class Transducer(dict):
         while at < len(text):
             cut = BETWEEN_WORDS.search(text, at + PIECE) if len(text) - at > PIECE else None
             to = cut.start() if cut else len(text)
-            found.append(b"".join(map(self.__getitem__, WORDS.findall(text[at:to]))))
+            found.append(b"".join(map(self.__getitem__, words_of(text[at:to]))))
             at = to
         return b"".join(found)
 

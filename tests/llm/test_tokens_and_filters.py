@@ -69,6 +69,26 @@ def test_long_texts_are_cut_between_words_and_tables_start_anew(ranks, library,
         assert np.frombuffer(encoder.encode_text(text), "<u4").tolist() == library.encode_ordinary(text)
 
 
+def test_frequent_words_are_encoded_once_however_many_others_come(ranks, monkeypatch):
+    monkeypatch.setattr(tokens, "MOST_WORDS", 20)
+    encoder, encoded = tokens.Transducer(ranks), []
+    encode = encoder.encode
+    monkeypatch.setattr(encoder, "encode", lambda word: encoded.append(word) or encode(word))
+    for i in range(200):
+        encoder.encode_text(f"frequent {chr(0x4E00 + i)}")
+    assert encoded.count(b"frequent") == 1
+    assert len(encoded) == 201
+    assert len(encoder) + len(encoder.older) <= 40
+
+
+def test_words_are_the_same_with_every_character():
+    for sign in map(chr, [*range(0xD800), *range(0xE000, 0x10000), *range(0x10000, 0x110000, 97)]):
+        text = f"a{sign}{sign} {sign}1 {sign}. {sign}"
+        assert tokens.words_of(text) == tokens.WORDS.findall(text), hex(ord(sign))
+    text = "it's we're I'll 'Tis  \n x\r\n\t'd 've'm't ''s 7's "
+    assert tokens.words_of(text) == tokens.WORDS.findall(text)
+
+
 def test_one_encoder_is_kept_for_all_queries_with_a_vocabulary(ranks):
     first = tokens.transducer(dict(ranks))
     assert tokens.transducer(dict(ranks)) is first
